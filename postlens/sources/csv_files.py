@@ -39,10 +39,14 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the headerless ISO-8859-1 archive: double-quote quoting with
     doubled embedded quotes, six declared columns. Leading spaces and
-    backslashes are kept; an empty text field reads as null."""
+    backslashes are kept; an empty text field reads as null.
+
+    Quoted texts may hold line breaks, so records may span lines and each
+    file is parsed by one task: store a large archive as many files.
+    """
     df = (spark.read.schema(ARCHIVE_SCHEMA)
           .option("header", "false").option("encoding", "ISO-8859-1")
-          .option("quote", '"').option("escape", '"')
+          .option("quote", '"').option("escape", '"').option("multiLine", "true")
           .option("mode", "FAILFAST")
           .csv(path))
     return df.withColumn("text", F.nullif(F.col("text"), F.lit("")))
@@ -51,6 +55,7 @@ def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:
 def _write_csv(df: DataFrame, path: str, header: bool) -> None:
     (df.write.mode("overwrite").option("header", str(header).lower())
      .option("encoding", "UTF-8").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", TIMESTAMP_FORMAT)
      .csv(path))
 
