@@ -83,7 +83,8 @@ def _fold_step(st: Column, f: Column) -> Column:
     m = prev[0]["m"]
     boosted = F.when(m.isNotNull(), _acc(F.least(F.greatest(p * m, F.lit(-1)), F.lit(1)))).otherwise(p)
     negated = F.coalesce(F.when(m.isNotNull(), prev[1]["n"]).otherwise(prev[0]["n"]), F.lit(False))
-    value = _acc(boosted * F.when(negated, _d(POLARITY_NEGATION, 2, 1)).otherwise(_d(Decimal(1), 2, 1)))
+    value = F.when(p.isNotNull(), _acc(
+        boosted * F.when(negated, _d(POLARITY_NEGATION, 2, 1)).otherwise(_d(Decimal(1), 2, 1))))
     return F.struct(
         _acc(st["vs"] + F.coalesce(contribution, zero)).alias("vs"),
         _acc(st["ps"] + F.coalesce(value, zero)).alias("ps"),
