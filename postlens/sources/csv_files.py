@@ -34,6 +34,8 @@ POST_TABLE_SCHEMA = T.StructType([
 
 # Microsecond timestamps with an explicit offset survive a CSV round trip.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Written for a missing value, so that an empty string stays an empty string.
+NULL_MARK = r"\N"
 
 
 def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -56,6 +58,7 @@ def _write_csv(df: DataFrame, path: str, header: bool) -> None:
     (df.write.mode("overwrite").option("header", str(header).lower())
      .option("encoding", "UTF-8").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("nullValue", NULL_MARK).option("quoteAll", "true")
      .option("timestampFormat", TIMESTAMP_FORMAT)
      .csv(path))
 
@@ -63,6 +66,7 @@ def _write_csv(df: DataFrame, path: str, header: bool) -> None:
 def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).option("header", "true").option("encoding", "UTF-8")
             .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
+            .option("nullValue", NULL_MARK).option("multiLine", "true")
             .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
