@@ -27,14 +27,19 @@ ASCII_HASHTAG = "#[A-Za-z0-9_]*"
 ASCII_MENTION = "@[A-Za-z0-9_]*"
 
 URL_PREFIXED = r"(?:www\.|https?://)" + NON_WS + "+"
-URL_SCHEME = WORD + "+://" + NON_WS + "+"
+# Anchored at the start of a word and possessive, so a long word is scanned
+# once instead of once per starting position; the matches are unchanged.
+URL_SCHEME = f"(?<!{WORD}){WORD}++://{NON_WS}+"
 HTML_TAG = r"<[^\n]*?>"
-EMAIL = r"[A-Za-z0-9_.\-]+@[A-Za-z0-9_.\-]+"
+EMAIL = r"(?<![A-Za-z0-9_.\-])[A-Za-z0-9_.\-]++@[A-Za-z0-9_.\-]+"
 # A whole word followed by one or more copies of itself, each after one space.
 REPEATED_WORD = f"(?<!{WORD})({WORD}+)( \\1(?!{WORD}))+"
 SINGLE_LETTER = WS + "[a-zA-Z]" + WS
 LEADING_NON_LETTER = "^[^a-zA-Z]"
 NOT_ALNUM_SPACE_TAB = "[^0-9A-Za-z \t]"
+# ASCII characters other than letters, digits, space and tab.
+ASCII_SYMBOLS = "".join(chr(i) for i in range(128)
+                        if not (chr(i).isascii() and chr(i).isalnum()) and chr(i) not in " \t")
 
 # Contractions expanded by keyword cleaning, in the order they are applied.
 CONTRACTIONS = [
@@ -104,8 +109,7 @@ def stemmed_noise(col: Column) -> Column:
     c = rr(col, MENTION)
     c = rr(c, LEADING_NON_LETTER)
     c = rr(c, SINGLE_LETTER)
-    c = rr(c, URL_SCHEME + "|" + NOT_ALNUM_SPACE_TAB)
-    return F.lower(c)
+    return F.lower(blank_urls_and_symbols(c))
 
 
 def keyword_noise(col: Column) -> Column:
@@ -121,7 +125,22 @@ def keyword_noise(col: Column) -> Column:
     c = rr(c, LEADING_NON_LETTER)
     c = rr(c, REPEATED_WORD, "$1")
     c = rr(c, SINGLE_LETTER)
-    return rr(c, URL_SCHEME + "|" + NOT_ALNUM_SPACE_TAB)
+    return blank_urls_and_symbols(c)
+
+
+def blank_urls_and_symbols(col: Column) -> Column:
+    """Blank scheme URLs and every character other than ASCII letters,
+    digits, space and tab.
+
+    Same result as one left-to-right pass of ``URL_SCHEME|[^0-9A-Za-z \t]``:
+    a URL can only start at a word start, which a one-character match never
+    skips. URLs go first, then ASCII symbols through one ``translate`` and
+    the remaining non-ASCII characters through a rarely matching regex,
+    instead of a regex match per punctuation mark.
+    """
+    c = rr(col, URL_SCHEME)
+    c = F.translate(c, ASCII_SYMBOLS, " " * len(ASCII_SYMBOLS))
+    return rr(c, r"[^\x00-\x7F]")
 
 
 def location_label(col: Column) -> Column:

@@ -19,7 +19,11 @@ TOP_TERMS = 10
 
 
 def _documents(inputs: Inputs) -> DataFrame:
-    return labelled_posts(inputs).select("post_id", "sentiment", "tokens")
+    """Labelled posts with their tokens, written once to the checkpoint
+    folder: vocabularies, label sizes and weights all read this table, and
+    cleaning and scoring would otherwise run again for each of them."""
+    ensure_context_checkpoint(inputs.spark)
+    return labelled_posts(inputs).select("post_id", "sentiment", "tokens").checkpoint()
 
 
 def bounded_vocabulary(spark: SparkSession, folder: str,
