@@ -22,6 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EPS = 1e-9
+# Factors of dying topics shrink faster than geometrically; within a few
+# rounds their products (up to three factors deep) underflow into subnormal
+# doubles, where arithmetic is orders of magnitude slower. Values below this
+# floor are flushed to zero, which the updates then keep; next to weights of
+# order 1e-3..1 they carry no information.
+TINY = 1e-100
+
+
+def _flush(v):
+    return F.when(v < TINY, F.lit(0.0)).otherwise(v)
 
 
 def _gram(factor: DataFrame, key: str, value: str) -> DataFrame:
@@ -47,8 +57,8 @@ def update_h(x: DataFrame, w: DataFrame, h: DataFrame, eps: float = EPS) -> Data
     return (h.join(wtx, ["sentiment", "term", "topic"], "left")
             .join(wtwh, ["sentiment", "term", "topic"], "left")
             .select("sentiment", "term", "topic",
-                    (F.col("h") * F.coalesce(F.col("wtx"), F.lit(0.0))
-                     / (F.coalesce(F.col("wtwh"), F.lit(0.0)) + eps)).alias("h")))
+                    _flush(F.col("h") * F.coalesce(F.col("wtx"), F.lit(0.0))
+                           / (F.coalesce(F.col("wtwh"), F.lit(0.0)) + eps)).alias("h")))
 
 
 def update_w(x: DataFrame, w: DataFrame, h: DataFrame, eps: float = EPS) -> DataFrame:
@@ -62,8 +72,8 @@ def update_w(x: DataFrame, w: DataFrame, h: DataFrame, eps: float = EPS) -> Data
     return (w.join(xht, ["sentiment", "post_id", "topic"], "left")
             .join(whht, ["sentiment", "post_id", "topic"], "left")
             .select("sentiment", "post_id", "topic",
-                    (F.col("w") * F.coalesce(F.col("xht"), F.lit(0.0))
-                     / (F.coalesce(F.col("whht"), F.lit(0.0)) + eps)).alias("w")))
+                    _flush(F.col("w") * F.coalesce(F.col("xht"), F.lit(0.0))
+                           / (F.coalesce(F.col("whht"), F.lit(0.0)) + eps)).alias("w")))
 
 
 def topics(k: int):
@@ -92,20 +102,28 @@ def reconstruction_error(x: DataFrame, w: DataFrame, h: DataFrame) -> DataFrame:
         "sentiment", (F.col("xx") - 2 * F.col("xwh") + F.col("mm")).alias("error"))
 
 
-def factorise(x: DataFrame, k: int = 10, iterations: int = 6,
+def _table(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def factorise(x: DataFrame, work: str, k: int = 10, iterations: int = 20,
               seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Fit W and H for every label of X at once.
 
-    Each factor is read several times per round, so every new factor is cut
-    from its lineage with a reliable checkpoint as soon as it is computed:
-    plans stay small and a lost executor recomputes at most one update.
+    Each factor is read several times per round, so every new factor is
+    written as a table under ``work`` (shared storage) and read back: plans
+    stay small, a lost executor recomputes at most one update, and each
+    round is planned from the real size of its inputs. (Reliable
+    checkpoints would cut lineage too, but their carried size estimates
+    compound round after round and mislead the planner.)
     """
-    x = x.checkpoint()
+    x = _table(x, f"{work}/x")
     posts = x.select("sentiment", "post_id").distinct()
     terms = x.select("sentiment", "term").distinct()
-    w = hashed_start(posts, "post_id", k, seed, "w").checkpoint()
-    h = hashed_start(terms, "term", k, seed + 1, "h").checkpoint()
-    for _ in range(iterations):
-        h = update_h(x, w, h).checkpoint()
-        w = update_w(x, w, h).checkpoint()
+    w = _table(hashed_start(posts, "post_id", k, seed, "w"), f"{work}/w0")
+    h = _table(hashed_start(terms, "term", k, seed + 1, "h"), f"{work}/h0")
+    for i in range(1, iterations + 1):
+        h = _table(update_h(x, w, h), f"{work}/h{i}")
+        w = _table(update_w(x, w, h), f"{work}/w{i}")
     return w, h

@@ -13,6 +13,7 @@ from postlens.operators.indexing import dense_index, string_order_key
 from postlens.operators.snapshots import ensure_context_checkpoint
 from postlens.plans.inputs import Inputs
 from postlens.plans.sentiment import labelled_posts
+from postlens.session import work_folder
 
 N_TOPICS = 10
 TOP_TERMS = 10
@@ -72,13 +73,12 @@ def nmf_one_step(spark: SparkSession, folder: str, k: int = N_TOPICS) -> DataFra
 
 
 def _fitted(spark: SparkSession, folder: str, k: int, iterations: int):
-    ensure_context_checkpoint(spark)
     x = tfidf_table(Inputs(spark, folder)).select(
         "sentiment", "post_id", "term", F.col("weight").alias("x"))
-    return tp.factorise(x, k=k, iterations=iterations)
+    return tp.factorise(x, work_folder(spark, "topics"), k=k, iterations=iterations)
 
 
-def topic_model(spark: SparkSession, folder: str, k: int = N_TOPICS, iterations: int = 6) -> DataFrame:
+def topic_model(spark: SparkSession, folder: str, k: int = N_TOPICS, iterations: int = 20) -> DataFrame:
     """Ten topics per label: topic-term weights (factor 'term', item the
     term) and post-topic weights (factor 'post', item the post id), topics
     numbered from 1."""
@@ -91,7 +91,7 @@ def topic_model(spark: SparkSession, folder: str, k: int = N_TOPICS, iterations:
     return terms.unionByName(posts)
 
 
-def topic_terms(spark: SparkSession, folder: str, k: int = N_TOPICS, iterations: int = 6,
+def topic_terms(spark: SparkSession, folder: str, k: int = N_TOPICS, iterations: int = 20,
                 top: int = TOP_TERMS) -> DataFrame:
     """The ten heaviest terms of each topic, rank 1 the heaviest."""
     _, h = _fitted(spark, folder, k, iterations)

@@ -63,7 +63,7 @@ def test_nmf_one_step_matches_dense(spark, small):
                 assert got[(label, j + 1, term)] == pytest.approx(H2[j, s], rel=1e-9)
 
 
-def test_factorisation_recovers_planted_topics(spark):
+def test_factorisation_recovers_planted_topics(spark, scratch_dir):
     """Sixty made-up posts from three disjoint five-word vocabularies."""
     vocab = [[f"w{t}{i}" for i in range(5)] for t in range(3)]
     rows = []
@@ -72,7 +72,7 @@ def test_factorisation_recovers_planted_topics(spark):
         for i, w in enumerate(vocab[t]):
             rows.append(("Positive", p, w, 1.0 + ((p + i) % 3) / 10))
     x = spark.createDataFrame(rows, "sentiment string, post_id long, term string, x double")
-    w, h = tp.factorise(x, k=3, iterations=6)
+    w, h = tp.factorise(x, scratch_dir, k=3, iterations=6)
     assert h.where("h < 0").count() == 0 and w.where("w < 0").count() == 0
     top = {}
     for r in h.collect():
@@ -81,11 +81,11 @@ def test_factorisation_recovers_planted_topics(spark):
     assert groups == {frozenset(v) for v in vocab}
 
 
-def test_updates_do_not_raise_the_error(spark, small):
+def test_updates_do_not_raise_the_error(spark, small, scratch_dir):
     table = keywords.tfidf_table(Inputs(spark, small)).select("sentiment", "post_id", "term", F.col("weight").alias("x"))
     errors = []
     for it in (1, 3):
-        w, h = tp.factorise(table, k=4, iterations=it)
+        w, h = tp.factorise(table, f"{scratch_dir}/{it}", k=4, iterations=it)
         errors.append({r.sentiment: r.error for r in tp.reconstruction_error(table, w, h).collect()})
     for label in errors[0]:
         assert errors[1][label] <= errors[0][label] + 1e-6
