@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import utc_day, utc_wall
 from postlens.operators import entities as ent
 from postlens.operators import posts as ops
-from postlens.operators.posts import DEFAULT_TERMS
+from postlens.operators.posts import DEFAULT_TERMS, parse_terms
 from postlens.plans.inputs import Inputs
 from postlens.session import work_folder
 from postlens.sources.csv_files import read_post_table_csv, write_post_table_csv
@@ -50,6 +50,74 @@ ORDER BY n_reposts DESC, original_id LIMIT 10
 """
 
 
+_WS_SQL = r"[\t\n\x0B\f\r\x1C-\x1F ]"
+
+
+def ingest_clean_sql(expr: str) -> str:
+    """Ingest cleaning as a DuckDB expression over ``expr`` (text is ASCII
+    once the first step has run)."""
+    t = f"lower(regexp_replace({expr}, '[^\\x00-\\x7F]', '', 'g'))"
+    t = f"replace({t}, 'n''t', ' not')"
+    t = f"regexp_replace({t}, '(?:www\\.|https?://)[^\\t\\n\\x0B\\f\\r\\x1C-\\x1F ]+', ' ', 'g')"
+    t = f"regexp_replace({t}, '<[^\\n]*?>', ' ', 'g')"
+    t = f"regexp_replace({t}, '[A-Za-z0-9_.\\-]+@[A-Za-z0-9_.\\-]+', ' ', 'g')"
+    t = f"regexp_replace({t}, '{_WS_SQL}*[0-9]+{_WS_SQL}*', ' ', 'g')"
+    t = f"regexp_replace({t}, '{_WS_SQL}+', ' ', 'g')"
+    return f"replace({t}, '&amp', ' ')"
+
+
+_TERMS_SQL = ", ".join(f"'{t}'" for t in parse_terms(DEFAULT_TERMS))
+
+SEARCH_INGEST_SQL = f"""
+WITH r AS (SELECT * FROM raw_posts
+           WHERE search_term IN ({_TERMS_SQL}) AND lang = 'en'
+             AND retweeted_status IS NULL AND full_text IS NOT NULL),
+k AS (SELECT * FROM (SELECT *, dense_rank() OVER (PARTITION BY search_term
+                                                  ORDER BY created_at DESC, post_id DESC) AS rk FROM r)
+      WHERE rk <= 100000),
+f AS (SELECT post_id, {ingest_clean_sql('full_text')} AS text, source, source_url AS url, created_at,
+             CASE WHEN coalesce("user".location, '') = '' THEN 'Not specified'
+                  ELSE lower("user".location) END AS location,
+             "user".screen_name AS user_name, retweet_count AS retweets, favorite_count AS favourites
+      FROM k)
+SELECT min(post_id) AS post_id, text, source, url, created_at, location, user_name, retweets, favourites
+FROM f GROUP BY text, source, url, created_at, location, user_name, retweets, favourites
+"""
+
+KPI_SUMMARY_SQL = f"""
+WITH p AS ({SEARCH_INGEST_SQL}),
+a AS (SELECT user_name, count(*) AS n, count(DISTINCT text) AS t FROM p GROUP BY user_name)
+SELECT sum(n)::BIGINT AS n_posts, count(*) AS n_authors, sum(t) / count(*) AS avg_texts_per_author FROM a
+"""
+
+POSTS_BY_LOCATION_SQL = f"""
+SELECT location, count(DISTINCT text) AS n_texts FROM ({SEARCH_INGEST_SQL}) p GROUP BY location
+"""
+
+POSTS_PER_DAY_SQL = f"""
+SELECT strftime(created_at, '%Y/%m/%d') AS day, count(*) AS n FROM ({SEARCH_INGEST_SQL}) p GROUP BY 1
+"""
+
+
+def _related_sql(pattern: str, key: str, empty: str, exclude: str) -> str:
+    return f"""
+WITH p AS ({SEARCH_INGEST_SQL}),
+t AS (SELECT CASE WHEN len(m) = 0 THEN ['{empty}'] ELSE m END AS tags
+      FROM (SELECT list_distinct(regexp_extract_all(text, '{pattern}')) AS m FROM p)),
+c AS (SELECT tag AS {key}, count(*) AS n FROM t, unnest(tags) AS u(tag) GROUP BY tag),
+r AS (SELECT {key}, n, n / (SELECT min(n) FROM c) AS ratio FROM c WHERE {exclude})
+SELECT CAST(row_number() OVER (ORDER BY n DESC, {key}) AS INTEGER) AS rank, {key}, n, ratio
+FROM r ORDER BY n DESC, {key} LIMIT 7
+"""
+
+
+_CLEAN_TERMS_SQL = ", ".join(
+    f"trim({ingest_clean_sql(repr(t))})" for t in parse_terms(DEFAULT_TERMS))
+RELATED_HASHTAGS_SQL = _related_sql("#[A-Za-z0-9_]*", "hashtag", "no hashtag",
+                                    f"hashtag NOT IN ({_CLEAN_TERMS_SQL})")
+RELATED_MENTIONS_SQL = _related_sql("@[A-Za-z0-9_]*", "handle", "no user", "TRUE")
+
+
 def search_ingest(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS,
                   out: str | None = None) -> DataFrame:
     """Build the clean post table, write it as UTF-8 CSV with a header row

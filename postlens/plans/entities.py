@@ -53,6 +53,19 @@ GROUP BY a.tag, b.tag
 """
 
 
+HASHTAG_TRENDS_BY_DAY_SQL = r"""
+WITH posts AS (SELECT post_id, max(full_text) AS full_text, max(created_at) AS created_at
+               FROM raw_posts GROUP BY post_id),
+t AS (SELECT DISTINCT post_id, CAST(created_at AS DATE) AS day, lower(tag) AS hashtag
+      FROM posts, unnest(regexp_extract_all(full_text, '#[\p{L}\p{Nd}_]+')) AS u(tag)),
+d AS (SELECT day, hashtag, count(*) AS n_posts FROM t GROUP BY day, hashtag),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_posts DESC, hashtag) AS rank FROM d)
+SELECT r.day, CAST(r.rank AS INTEGER) AS rank, r.hashtag, r.n_posts, coalesce(p.n_posts, 0) AS prev_n
+FROM r LEFT JOIN d p ON p.hashtag = r.hashtag AND p.day = r.day - INTERVAL 1 DAY
+WHERE r.rank <= 10
+"""
+
+
 def hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every hashtag occurrence over distinct posts, case kept."""
     return ent.hashtag_counts(Inputs(spark, folder).posts)

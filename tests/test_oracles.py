@@ -20,6 +20,13 @@ CASES = [
     ("top_reposted", activity.top_reposted, activity.TOP_REPOSTED_SQL),
     ("clean_ingest", cleaning.clean_ingest, cleaning.CLEAN_INGEST_SQL),
     ("archive_daily_labels", archive.archive_daily_labels, archive.ARCHIVE_DAILY_LABELS_SQL),
+    ("hashtag_trends_by_day", entities.hashtag_trends_by_day, entities.HASHTAG_TRENDS_BY_DAY_SQL),
+    ("search_ingest", activity.search_ingest, activity.SEARCH_INGEST_SQL),
+    ("kpi_summary", activity.kpi_summary, activity.KPI_SUMMARY_SQL),
+    ("posts_by_location", activity.posts_by_location, activity.POSTS_BY_LOCATION_SQL),
+    ("posts_per_day", activity.posts_per_day, activity.POSTS_PER_DAY_SQL),
+    ("related_hashtags", entities.related_hashtags, activity.RELATED_HASHTAGS_SQL),
+    ("related_mentions", entities.related_mentions, activity.RELATED_MENTIONS_SQL),
 ]
 
 
