@@ -167,3 +167,32 @@ def lexicon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     tokens = rows.withColumn("tokens", clean.standard_tokens(F.col("text"), inputs.lex))
     scored = sent.score_tokens(tokens, "tokens", inputs.lex)
     return scored.groupBy("polarity", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+
+
+def term_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Mood of each search campaign over time: per search term and UTC day,
+    the distinct posts it returned by sentiment label and their mean score.
+
+    Each post is scored once; the (term, post) pairs join the scored posts on
+    post_id.
+    """
+    from postlens.functions.text import utc_day
+    inputs = Inputs(spark, folder)
+    found = inputs.raw.select("search_term", "post_id").distinct()
+    scored = labelled_posts(inputs).select("post_id", "created_at", "sentiment", "sentiment_score")
+    return (found.join(scored, "post_id")
+            .groupBy("search_term", utc_day(F.col("created_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_posts"), *_label_counts(),
+                 F.avg("sentiment_score").alias("mean_score")))
+
+
+def handle_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """How posts that mention an account feel: per mentioned handle
+    (lowercased, '@' kept, counted once per post), labelled posts mentioning
+    it by label and their mean sentiment score."""
+    from postlens.functions.text import mentions
+    inputs = Inputs(spark, folder)
+    handles = F.array_distinct(F.transform(mentions(F.col("full_text")), F.lower))
+    rows = labelled_posts(inputs).select(F.explode(handles).alias("handle"), "sentiment", "sentiment_score")
+    return rows.groupBy("handle").agg(F.count(F.lit(1)).alias("n_posts"), *_label_counts(),
+                                      F.avg("sentiment_score").alias("mean_score"))

@@ -45,3 +45,44 @@ def test_classifier_beats_the_bar(spark, medium, scratch_dir):
     n_posts = duckdb.connect().execute(
         f"SELECT count(DISTINCT post_id) FROM read_parquet('{medium}/raw_posts.parquet') WHERE full_text IS NOT NULL").fetchone()[0]
     assert preds.count() == n_posts
+
+
+def test_term_and_handle_sentiment_match_plain_python(spark, small):
+    import regex as re
+
+    import reference as ref
+    from words import load
+    w = load(small)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    posts = con.execute(
+        "SELECT post_id, max(full_text), CAST(max(created_at) AS DATE) "
+        f"FROM read_parquet('{small}/raw_posts.parquet') GROUP BY 1").fetchall()
+    terms = con.execute(f"SELECT DISTINCT search_term, post_id FROM read_parquet('{small}/raw_posts.parquet')").fetchall()
+    label = {}
+    for pid, text, day in posts:
+        toks = ref.standard(text, w["stop"], w["lemma"])
+        lab = ref.scores(toks, w["valence"], w["polarity"], w["boost"], w["intensity"], w["negators"])[3]
+        if lab is not None:
+            label[pid] = (lab, day, text)
+    want = Counter()
+    for term, pid in terms:
+        if pid in label:
+            want[(term, label[pid][1], label[pid][0])] += 1
+    got = Counter()
+    for r in sentiment.term_sentiment_by_day(spark, small).collect():
+        for lab in ("Positive", "Negative", "Neutral"):
+            if r[lab.lower()]:
+                got[(r.search_term, r.day, lab)] += r[lab.lower()]
+        assert r.n_posts == r.positive + r.negative + r.neutral
+    assert got == want
+    want_h = Counter()
+    for lab, _, text in label.values():
+        for h in {m.lower() for m in re.findall(r"@[\p{L}\p{Nd}_]+", text)}:
+            want_h[(h, lab)] += 1
+    got_h = Counter()
+    for r in sentiment.handle_sentiment(spark, small).collect():
+        for lab in ("Positive", "Negative", "Neutral"):
+            if r[lab.lower()]:
+                got_h[(r.handle, lab)] += r[lab.lower()]
+    assert got_h == want_h
