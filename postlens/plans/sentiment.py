@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,7 +40,12 @@ def scored_posts(inputs: Inputs) -> DataFrame:
 
 
 def labelled_posts(inputs: Inputs) -> DataFrame:
-    return scored_posts(inputs).where(F.col("sentiment").isNotNull())
+    """Scored posts that have a label, which is exactly those with text.
+
+    Filtering on the text rather than the label keeps the optimizer from
+    pushing a copy of the whole scoring expression into the filter.
+    """
+    return scored_posts(inputs).where(F.col("full_text").isNotNull())
 
 
 def valence_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +116,9 @@ def sentiment_totals(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_share(spark: SparkSession, folder: str) -> DataFrame:
     counts = (labelled_posts(Inputs(spark, folder)).groupBy("sentiment")
               .agg(F.count(F.lit(1)).alias("n")))
-    total = counts.select(F.sum("n")).scalar()
+    # One row per label (three at most), so the total is a window over that
+    # tiny table rather than a second pass over the posts.
+    total = F.sum("n").over(Window.partitionBy())
     return counts.withColumn("percent", (F.col("n") * 100 / total).cast("double"))
 
 
@@ -121,13 +128,13 @@ def _label_counts(label_col: str = "sentiment") -> list:
 
 
 def sentiment_by_hour(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:
-    rows = scored_post_table(Inputs(spark, folder), terms).where(F.col("sentiment").isNotNull())
+    rows = scored_post_table(Inputs(spark, folder), terms).where(F.col("text").isNotNull())
     hour = F.date_format(utc_wall(F.col("created_at")), "yyyy/MM/dd HH")
     return rows.groupBy(hour.alias("hour")).agg(*_label_counts())
 
 
 def sentiment_by_location(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:
-    rows = scored_post_table(Inputs(spark, folder), terms).where(F.col("sentiment").isNotNull())
+    rows = scored_post_table(Inputs(spark, folder), terms).where(F.col("text").isNotNull())
     place = F.trim(standard_noise(F.col("location")))
     return (rows.select(place.alias("place"), "sentiment")
             .where((F.col("place") != "not specified") & (F.col("place") != ""))
