@@ -62,18 +62,52 @@ class WordSet:
         return col.isin(self.words)
 
 
+# Entries per hash bucket of a literal map.
+BUCKET_SIZE = 8
+
+
+def hash_buckets(spark, keys: list[str], n: int) -> dict:
+    """Bucket of each key as Spark computes it: pmod(xxhash64(key), n)."""
+    if n <= 1 or not keys:
+        return {k: 0 for k in keys}
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    rows = df.select("k", F.pmod(F.xxhash64("k"), F.lit(n)).alias("b")).collect()
+    return {r.k: r.b for r in rows}
+
+
 class WordMap:
-    """Token -> value, with a hash-set guard so misses never scan the map."""
+    """Token -> value, with a hash-set guard so misses never touch the map.
 
-    def __init__(self, pairs: dict, value_type: T.DataType):
+    A literal map is searched key by key, so a large map is split into hash
+    buckets of about ``BUCKET_SIZE`` entries: a lookup hashes the token,
+    picks its bucket and compares against that bucket's keys only.
+    """
+
+    def __init__(self, pairs: dict, value_type: T.DataType, spark=None):
         self.pairs = pairs
         self.keys = WordSet(pairs)
         self.value_type = value_type
-        self._map = literal_map(pairs, value_type)
+        self.n_buckets = max(1, len(pairs) // BUCKET_SIZE) if spark is not None else 1
+        if self.n_buckets == 1:
+            self._map = literal_map(pairs, value_type)
+        else:
+            bucket_of = hash_buckets(spark, list(pairs), self.n_buckets)
+            buckets = [dict() for _ in range(self.n_buckets)]
+            for k, v in pairs.items():
+                buckets[bucket_of[k]][k] = v
+            self._maps = F.array(*[literal_map(b, value_type) for b in buckets])
 
     def get(self, col: Column) -> Column:
         """Value for ``col``; null when absent."""
-        return F.when(self.keys.contains(col), F.element_at(self._map, col))
+        if self.n_buckets == 1:
+            found = F.element_at(self._map, col)
+        else:
+            bucket = F.element_at(self._maps, (F.pmod(F.xxhash64(col), F.lit(self.n_buckets)) + 1).cast("int"))
+            found = F.element_at(bucket, col)
+        return F.when(self.keys.contains(col), found)
+
+    def rekeyed(self, mapping: dict, spark=None) -> "WordMap":
+        return WordMap({mapping[k]: v for k, v in self.pairs.items()}, self.value_type, spark)
 
 
 class Lexicons:
@@ -91,33 +125,33 @@ class Lexicons:
 
     @classmethod
     def from_tables(cls, words: WordTables) -> "Lexicons":
+        spark = words.lexicon.sparkSession
         stop = WordSet(r.word for r in bounded_rows(words.stop_words.where(F.col("word").isNotNull()), "stop_words"))
-        lemma = WordMap(lemma_pairs(words), T.StringType())
+        lemma = WordMap(lemma_pairs(words), T.StringType(), spark)
         lex = bounded_rows(words.lexicon.where(F.col("token").isNotNull()), "lexicon")
         mods = bounded_rows(words.modifiers.where(F.col("token").isNotNull()), "modifiers")
         return cls(
             stop_words=stop,
             lemma=lemma,
-            valence=WordMap({r.token: r.valence for r in lex if r.valence is not None}, SCORE_TYPE),
-            polarity=WordMap({r.token: r.polarity for r in lex if r.polarity is not None}, SCORE_TYPE),
+            valence=WordMap({r.token: r.valence for r in lex if r.valence is not None}, SCORE_TYPE, spark),
+            polarity=WordMap({r.token: r.polarity for r in lex if r.polarity is not None}, SCORE_TYPE, spark),
             boost=WordMap({r.token: r.boost for r in mods
-                           if r.kind in ("booster", "dampener") and r.boost is not None}, SCORE_TYPE),
-            intensity=WordMap({r.token: r.intensity for r in mods if r.intensity is not None}, SCORE_TYPE),
+                           if r.kind in ("booster", "dampener") and r.boost is not None}, SCORE_TYPE, spark),
+            intensity=WordMap({r.token: r.intensity for r in mods if r.intensity is not None},
+                              SCORE_TYPE, spark),
             negators=WordSet(r.token for r in mods if r.kind == "negator"),
         )
 
     def restemmed(self, stem_of: dict, stemmed_valence: dict, stemmed_polarity: dict,
-                  value_type: T.DataType) -> "Lexicons":
+                  value_type: T.DataType, spark=None) -> "Lexicons":
         """The same rules keyed by stems: scores come from the stemmed
         lexicon, and a token is a modifier or negator when it equals the stem
         of a modifier word."""
-        def by_stem(m: WordMap) -> WordMap:
-            return WordMap({stem_of[k]: v for k, v in m.pairs.items()}, m.value_type)
         return Lexicons(
             stop_words=self.stop_words, lemma=self.lemma,
-            valence=WordMap(stemmed_valence, value_type),
-            polarity=WordMap(stemmed_polarity, value_type),
-            boost=by_stem(self.boost), intensity=by_stem(self.intensity),
+            valence=WordMap(stemmed_valence, value_type, spark),
+            polarity=WordMap(stemmed_polarity, value_type, spark),
+            boost=self.boost.rekeyed(stem_of, spark), intensity=self.intensity.rekeyed(stem_of, spark),
             negators=WordSet(stem_of[w] for w in self.negators.words))
 
 

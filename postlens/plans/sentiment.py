@@ -82,7 +82,7 @@ def _stemmed_lexicons(inputs: Inputs) -> Lexicons:
     def mean(vals):
         return (sum(vals) / len(vals)).quantize(q)
     return inputs.lex.restemmed(stem_of, {s: mean(v) for s, v in valences.items()},
-                                {s: mean(v) for s, v in polarities.items()}, sent.ACC)
+                                {s: mean(v) for s, v in polarities.items()}, sent.ACC, inputs.spark)
 
 
 def stemmed_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
