@@ -43,9 +43,14 @@ def merge_increment(spark: SparkSession, increment: DataFrame, path: str) -> Non
         touched = [r[0] for r in inc.select(utc_day(F.col("created_at"))).distinct().collect()]
         current = current.where(F.col(PARTITION).isin(touched)).select(*SNAPSHOT_COLUMNS)
         inc = merge_snapshots(current, inc)
-    merged = inc.withColumn(PARTITION, utc_day(F.col("created_at"))).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
+    merged = inc.withColumn(PARTITION, utc_day(F.col("created_at"))).persist()
+    try:
+        # Persisted first, so the checkpoint writes what was computed once.
+        staged = merged.checkpoint()
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(path))
+    finally:
+        merged.unpersist()
 
 
 def upsert_increments(spark: SparkSession, raw: DataFrame, path: str) -> None:

@@ -49,11 +49,17 @@ class FeedRun:
     """Where one feed job keeps its checkpoint and sinks."""
 
     def __init__(self, spark: SparkSession, source: str, work: str,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, dedup_within: str | None = None):
+        """``dedup_within`` (for example "2 days") bounds the state kept to
+        drop repeated records: copies further apart in message time than this
+        are no longer recognised, and the watermark it sets also lets
+        windowed counts drop records that late. Unset, all records are
+        remembered and nothing is dropped."""
         self.spark = spark
         self.source = source
         self.work = work.rstrip("/")
         self.max_files = max_files_per_trigger
+        self.dedup_within = dedup_within
 
     def stream(self) -> DataFrame:
         """The feed as a stream of distinct, classified records."""
@@ -63,7 +69,13 @@ class FeedRun:
         folder, pattern = stream_location(self.spark, self.source)
         if pattern:
             reader = reader.option("pathGlobFilter", pattern)
-        return fd.decoded(fd.distinct_records(reader.parquet(folder)))
+        records = reader.parquet(folder)
+        if self.dedup_within:
+            distinct = (records.withWatermark("timestamp", self.dedup_within)
+                        .dropDuplicatesWithinWatermark(fd.RECORD_KEY))
+        else:
+            distinct = fd.distinct_records(records)
+        return fd.decoded(distinct)
 
     def sink(self, name: str) -> str:
         return f"{self.work}/sinks/{name}"

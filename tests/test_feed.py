@@ -127,3 +127,10 @@ def test_batch_report_top_five(spark, medium, scratch_dir, report):
     got = feed.stream_batch_report(spark, medium, work=scratch_dir).where(F.col("report") == report)
     assert got.groupBy("partition", "batch_no").count().where("count > 5").count() == 0
     assert got.where("rank < 1").count() == 0
+
+
+def test_bounded_dedup_state_keeps_the_totals(spark, medium, scratch_dir):
+    bounded = jobs.hashtag_totals(FeedRun(spark, f"{medium}/feed_messages.parquet", scratch_dir,
+                                          dedup_within="7 days"))
+    want = hashtag_counts(fd.accepted(_batch_decoded(spark, medium)), text="text")
+    assert as_bag(spark_rows(bounded)) == as_bag(spark_rows(want))
