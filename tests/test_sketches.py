@@ -52,7 +52,15 @@ STEMS = {"consign": "consign", "consigned": "consign", "consistency": "consist",
          "caresses": "caress", "generation": "generat", "communication": "communic", "arsenal": "arsenal",
          "hoping": "hope", "hopping": "hop", "kiwis": "kiwi", "gas": "gas", "this": "this", "cry": "cri",
          "by": "by", "say": "say", "innings": "inning", "proceeding": "proceed", "agreed": "agre",
-         "abilities": "abil", "relational": "relat", "hopefully": "hope", "mystify": "mystifi", "yay": "yay"}
+         "abilities": "abil", "relational": "relat", "hopefully": "hope", "mystify": "mystifi", "yay": "yay",
+         "abandonment": "abandon", "ability": "abil", "able": "abl", "abnormal": "abnorm", "above": "abov",
+         "absence": "absenc", "absolutely": "absolut", "abundance": "abund", "acceptable": "accept",
+         "accompanied": "accompani", "accordingly": "accord", "accurate": "accur", "ache": "ach",
+         "acquaintance": "acquaint", "activity": "activ", "actually": "actual", "admirable": "admir",
+         "agreeable": "agreeabl", "happily": "happili", "knitting": "knit", "kneeling": "kneel", "owed": "owe",
+         "exceedingly": "exceed", "succeeding": "succeed", "nationality": "nation", "sensational": "sensat",
+         "hopefulness": "hope", "goodness": "good", "electricity": "electr", "adjustment": "adjust",
+         "dependent": "depend", "adoption": "adopt"}
 
 
 def test_stemmer(spark):
