@@ -66,9 +66,10 @@ def related_entities(post_table: DataFrame, pattern: str, key: str, empty_label:
     return ranked(with_ratio, key, k).select("rank", key, "n", "ratio")
 
 
-def related_hashtags(post_table: DataFrame, search_terms: list[str], spark) -> DataFrame:
+def related_hashtags(post_table: DataFrame, search_terms: list[str]) -> DataFrame:
     """Tags used alongside the searched ones; the searched tags themselves,
     passed through ingest cleaning and trimmed, are removed."""
+    spark = post_table.sparkSession
     cleaned = [r[0] for r in spark.createDataFrame([(t,) for t in search_terms], "t string")
                .select(F.trim(ingest_clean(F.col("t")))).collect()] if search_terms else []
     return related_entities(post_table, ASCII_HASHTAG, "hashtag", "no hashtag", cleaned)

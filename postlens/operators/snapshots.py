@@ -15,18 +15,11 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import utc_day
 from postlens.operators.posts import SNAPSHOT_COLUMNS, merge_snapshots, snapshot_rows
-from postlens.session import checkpoint_root
+from postlens.session import ensure_context_checkpoint
 
 PARTITION = "created_day"
 
 
-def ensure_context_checkpoint(spark: SparkSession) -> None:
-    """Point the context's checkpoint folder at the session's shared one."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -85,7 +85,7 @@ def top_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_hashtags(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return ent.related_hashtags(inputs.post_table(terms), parse_terms(terms), spark)
+    return ent.related_hashtags(inputs.post_table(terms), parse_terms(terms))
 
 
 def related_mentions(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:

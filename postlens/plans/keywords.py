@@ -10,10 +10,9 @@ from postlens.operators import keywords as kw
 from postlens.operators import topics as tp
 from postlens.operators.cleaning import standard_tokens
 from postlens.operators.indexing import dense_index, string_order_key
-from postlens.operators.snapshots import ensure_context_checkpoint
 from postlens.plans.inputs import Inputs
 from postlens.plans.sentiment import labelled_posts
-from postlens.session import work_folder
+from postlens.session import ensure_context_checkpoint, work_folder
 
 N_TOPICS = 10
 TOP_TERMS = 10

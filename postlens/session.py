@@ -56,3 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/postlens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_context_checkpoint(spark: SparkSession) -> None:
+    """Point the context's checkpoint folder (used by ``DataFrame.checkpoint``)
+    at the session's shared one when it has none."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
