@@ -22,6 +22,8 @@ from postlens.sources.tables import WordTables
 
 # Upper bound on entries of a word table shipped inside a plan.
 MAX_LOOKUP_ENTRIES = 50_000
+# Bound for the lexicon and modifiers; over it, the scorer joins them instead.
+MAX_SCORING_ENTRIES = MAX_LOOKUP_ENTRIES
 SCORE_TYPE = T.DecimalType(6, 3)
 
 
@@ -29,12 +31,14 @@ class LookupTooLarge(ValueError):
     pass
 
 
-def bounded_rows(df: DataFrame, what: str, limit: int = MAX_LOOKUP_ENTRIES) -> list:
-    """Collect a small table, proving it holds at most ``limit`` rows.
+def bounded_rows(df: DataFrame, what: str, limit: int | None = None) -> list:
+    """Collect a small table, proving it holds at most ``limit`` rows
+    (``MAX_LOOKUP_ENTRIES`` by default).
 
     Only ``limit + 1`` rows are ever fetched, so an oversized table cannot
     flood the driver.
     """
+    limit = MAX_LOOKUP_ENTRIES if limit is None else limit
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise LookupTooLarge(f"{what} has more than {limit} rows; too large to ship as a lookup")
@@ -113,8 +117,9 @@ class WordMap:
 class Lexicons:
     """All lookups that cleaning and scoring need, built from WordTables."""
 
-    def __init__(self, stop_words: WordSet, lemma: WordMap, valence: WordMap,
-                 polarity: WordMap, boost: WordMap, intensity: WordMap, negators: WordSet):
+    def __init__(self, stop_words: WordSet, lemma: WordMap, valence: WordMap | None,
+                 polarity: WordMap | None, boost: WordMap | None, intensity: WordMap | None,
+                 negators: WordSet | None, scoring_table: DataFrame | None = None):
         self.stop_words = stop_words
         self.lemma = lemma
         self.valence = valence
@@ -122,14 +127,22 @@ class Lexicons:
         self.boost = boost
         self.intensity = intensity
         self.negators = negators
+        # Set instead of the four maps when the lexicon or modifiers are over
+        # the bound: (token, v, p, b, m, n), joined to tokens by the scorer.
+        self.scoring_table = scoring_table
 
     @classmethod
     def from_tables(cls, words: WordTables) -> "Lexicons":
         spark = words.lexicon.sparkSession
         stop = WordSet(r.word for r in bounded_rows(words.stop_words.where(F.col("word").isNotNull()), "stop_words"))
         lemma = WordMap(lemma_pairs(words), T.StringType(), spark)
-        lex = bounded_rows(words.lexicon.where(F.col("token").isNotNull()), "lexicon")
-        mods = bounded_rows(words.modifiers.where(F.col("token").isNotNull()), "modifiers")
+        try:
+            lex = bounded_rows(words.lexicon.where(F.col("token").isNotNull()), "lexicon",
+                               MAX_SCORING_ENTRIES)
+            mods = bounded_rows(words.modifiers.where(F.col("token").isNotNull()), "modifiers",
+                                MAX_SCORING_ENTRIES)
+        except LookupTooLarge:
+            return cls(stop, lemma, None, None, None, None, None, scoring_table(words))
         return cls(
             stop_words=stop,
             lemma=lemma,
@@ -155,6 +168,20 @@ class Lexicons:
             negators=WordSet(stem_of[w] for w in self.negators.words))
 
 
+def scoring_table(words: WordTables) -> DataFrame:
+    """Everything the scorer looks up, one row per token: valence v,
+    polarity p, booster or dampener boost b, intensity m, negator flag n."""
+    mods = words.modifiers.where(F.col("token").isNotNull()).select(
+        "token",
+        F.when(F.col("kind").isin("booster", "dampener"), F.col("boost")).alias("b"),
+        F.col("intensity").alias("m"),
+        (F.col("kind") == "negator").alias("n"))
+    lex = words.lexicon.where(F.col("token").isNotNull()).select(
+        "token", F.col("valence").alias("v"), F.col("polarity").alias("p"))
+    return (lex.join(mods, "token", "full_outer")
+            .select("token", "v", "p", "b", "m", F.coalesce("n", F.lit(False)).alias("n")))
+
+
 def lemma_pairs(words: WordTables) -> dict:
     """token -> lemma for tokens whose lemma differs by the word's own class.
 

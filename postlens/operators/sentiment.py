@@ -55,6 +55,9 @@ FEATURES = T.StructType([
 def token_features(tokens: Column, lex: Lexicons) -> Column:
     """Per token, every lookup the rules need, each evaluated once:
     valence v, polarity p, boost b, intensity m and negator flag n."""
+    if lex.scoring_table is not None:
+        raise ValueError("the lexicon is over the lookup bound; score through score_tokens, "
+                         "which joins it instead")
     return F.transform(tokens, lambda t: F.struct(
         _acc(lex.valence.get(t)).alias("v"),
         _acc(lex.polarity.get(t)).alias("p"),
@@ -63,6 +66,38 @@ def token_features(tokens: Column, lex: Lexicons) -> Column:
         lex.negators.contains(t).alias("n")))
 
 
+def joined_features(tokens: Column, row_map: Column) -> Column:
+    """Token features read from a per-row map built by ``attach_word_map``."""
+    def feat(t: Column) -> Column:
+        f = F.element_at(row_map, t)
+        return F.struct(_acc(f["v"]).alias("v"), _acc(f["p"]).alias("p"), f["b"].cast(SCALE6).alias("b"),
+                        f["m"].cast(SCALE6).alias("m"), F.coalesce(f["n"], F.lit(False)).alias("n"))
+    return F.transform(tokens, feat)
+
+
+def attach_word_map(df: DataFrame, tokens: str, table: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: a map from each distinct token of the row to its entry
+    in ``table`` (token, ...), built by a distributed join.
+
+    For word tables too large to ship as literals. Rows are numbered, their
+    distinct tokens exploded and joined to the table (Spark broadcasts it or
+    sorts both sides, as sizes dictate), and the matches are regrouped per
+    row number together with the row's own columns, all in one lineage, so
+    a retried task renumbers a row and its tokens together.
+    """
+    cols = df.columns
+    values = [c for c in table.columns if c != "token"]
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
+    exploded = numbered.select("*", F.explode_outer(F.array_distinct(F.col(tokens))).alias("_tok"))
+    entries = table.select(F.col("token").alias("_tok"), F.struct(*values).alias("_entry"))
+    matched = exploded.join(entries, "_tok", "left")
+    entry = F.when(F.col("_entry").isNotNull(), F.struct(F.col("_tok").alias("k"), F.col("_entry").alias("v")))
+    return (matched.groupBy("_row")
+            .agg(*[F.first(c).alias(c) for c in cols],
+                 F.map_from_entries(F.collect_list(entry)).alias(out))
+            .drop("_row"))
+
+
 def _fold_step(st: Column, f: Column) -> Column:
     """Consume one token: ``st`` holds the running sums and the features of
     the three previous tokens (f1 nearest)."""
@@ -107,14 +142,15 @@ def _finish(st: Column) -> Column:
                     mean.alias("score"), label(mean).alias("sentiment"))
 
 
-def score_struct(tokens: Column, lex: Lexicons) -> Column:
+def score_struct(tokens: Column, lex: Lexicons, features: Column | None = None) -> Column:
     """struct(valence, polarity, score, sentiment) for a token array, in one
     left-to-right fold; null for a null array."""
     no_features = F.lit(None).cast(FEATURES)
     start = F.struct(F.lit(0).cast(ACC).alias("vs"), F.lit(0).cast(ACC).alias("ps"),
                      F.lit(0).alias("pn"), no_features.alias("f1"), no_features.alias("f2"),
                      no_features.alias("f3"))
-    return F.aggregate(token_features(tokens, lex), start, _fold_step, _finish)
+    feats = features if features is not None else token_features(tokens, lex)
+    return F.aggregate(feats, start, _fold_step, _finish)
 
 
 def valence_score(tokens: Column, lex: Lexicons) -> Column:
@@ -135,7 +171,13 @@ def label(score: Column) -> Column:
 
 def score_tokens(df: DataFrame, tokens: str, lex: Lexicons) -> DataFrame:
     """Add valence_score, polarity_score, sentiment_score (doubles) and sentiment."""
-    return (df.withColumn("_r", score_struct(F.col(tokens), lex))
+    if lex.scoring_table is not None:
+        df = attach_word_map(df, tokens, lex.scoring_table, "_words")
+        struct = score_struct(F.col(tokens), lex, joined_features(F.col(tokens), F.col("_words")))
+        df = df.withColumn("_r", struct).drop("_words")
+    else:
+        df = df.withColumn("_r", score_struct(F.col(tokens), lex))
+    return (df
             .withColumn("valence_score", F.col("_r.valence").cast("double"))
             .withColumn("polarity_score", F.col("_r.polarity").cast("double"))
             .withColumn("sentiment_score", F.col("_r.score").cast("double"))

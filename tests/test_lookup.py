@@ -32,3 +32,25 @@ def test_size_bound(spark):
     assert len(bounded_rows(df, "words", limit=20)) == 20
     with pytest.raises(LookupTooLarge):
         bounded_rows(df, "words", limit=19)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_oversize_lexicon_is_joined_with_equal_scores(spark, request, which, monkeypatch):
+    small = request.getfixturevalue(which)
+    from postlens.functions import lookup
+    from postlens.functions.lookup import Lexicons
+    from postlens.operators.cleaning import standard_tokens
+    from postlens.operators.sentiment import score_tokens
+    from postlens.plans.inputs import Inputs
+    from postlens.sources.tables import WordTables
+    words = WordTables.read(spark, small)
+    literal = Lexicons.from_tables(words)
+    monkeypatch.setattr(lookup, "MAX_SCORING_ENTRIES", 10)
+    joined = Lexicons.from_tables(words)
+    assert literal.scoring_table is None and joined.scoring_table is not None
+    posts = Inputs(spark, small).posts.withColumn("tokens", standard_tokens(F.col("full_text"), literal))
+    cols = ["post_id", "valence_score", "polarity_score", "sentiment_score", "sentiment"]
+    a = score_tokens(posts, "tokens", literal).select(cols)
+    b = score_tokens(posts, "tokens", joined).select(cols)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
