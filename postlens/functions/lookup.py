@@ -22,8 +22,10 @@ from postlens.sources.tables import WordTables
 
 # Upper bound on entries of a word table shipped inside a plan.
 MAX_LOOKUP_ENTRIES = 50_000
-# Bound for the lexicon and modifiers; over it, the scorer joins them instead.
+# Bounds for the lexicon and modifiers, and for lemmas; over them, batch jobs
+# join these tables to each row's tokens instead of shipping them.
 MAX_SCORING_ENTRIES = MAX_LOOKUP_ENTRIES
+MAX_LEMMA_ENTRIES = MAX_LOOKUP_ENTRIES
 SCORE_TYPE = T.DecimalType(6, 3)
 
 
@@ -119,7 +121,8 @@ class Lexicons:
 
     def __init__(self, stop_words: WordSet, lemma: WordMap, valence: WordMap | None,
                  polarity: WordMap | None, boost: WordMap | None, intensity: WordMap | None,
-                 negators: WordSet | None, scoring_table: DataFrame | None = None):
+                 negators: WordSet | None, scoring_table: DataFrame | None = None,
+                 lemma_table: DataFrame | None = None):
         self.stop_words = stop_words
         self.lemma = lemma
         self.valence = valence
@@ -130,19 +133,26 @@ class Lexicons:
         # Set instead of the four maps when the lexicon or modifiers are over
         # the bound: (token, v, p, b, m, n), joined to tokens by the scorer.
         self.scoring_table = scoring_table
+        # Set instead of the lemma map when lemmas are over the bound:
+        # (token, lemma), joined to tokens by the cleaning jobs.
+        self.lemma_table = lemma_table
 
     @classmethod
     def from_tables(cls, words: WordTables) -> "Lexicons":
         spark = words.lexicon.sparkSession
         stop = WordSet(r.word for r in bounded_rows(words.stop_words.where(F.col("word").isNotNull()), "stop_words"))
-        lemma = WordMap(lemma_pairs(words), T.StringType(), spark)
+        lemma_table = None
+        try:
+            lemma = WordMap(lemma_pairs(words), T.StringType(), spark)
+        except LookupTooLarge:
+            lemma, lemma_table = WordMap({}, T.StringType()), lemma_frame(words)
         try:
             lex = bounded_rows(words.lexicon.where(F.col("token").isNotNull()), "lexicon",
                                MAX_SCORING_ENTRIES)
             mods = bounded_rows(words.modifiers.where(F.col("token").isNotNull()), "modifiers",
                                 MAX_SCORING_ENTRIES)
         except LookupTooLarge:
-            return cls(stop, lemma, None, None, None, None, None, scoring_table(words))
+            return cls(stop, lemma, None, None, None, None, None, scoring_table(words), lemma_table)
         return cls(
             stop_words=stop,
             lemma=lemma,
@@ -153,6 +163,7 @@ class Lexicons:
             intensity=WordMap({r.token: r.intensity for r in mods if r.intensity is not None},
                               SCORE_TYPE, spark),
             negators=WordSet(r.token for r in mods if r.kind == "negator"),
+            lemma_table=lemma_table,
         )
 
     def restemmed(self, stem_of: dict, stemmed_valence: dict, stemmed_polarity: dict,
@@ -165,6 +176,7 @@ class Lexicons:
             valence=WordMap(stemmed_valence, value_type, spark),
             polarity=WordMap(stemmed_polarity, value_type, spark),
             boost=self.boost.rekeyed(stem_of, spark), intensity=self.intensity.rekeyed(stem_of, spark),
+            lemma_table=self.lemma_table,
             negators=WordSet(stem_of[w] for w in self.negators.words))
 
 
@@ -182,18 +194,21 @@ def scoring_table(words: WordTables) -> DataFrame:
             .select("token", "v", "p", "b", "m", F.coalesce("n", F.lit(False)).alias("n")))
 
 
-def lemma_pairs(words: WordTables) -> dict:
-    """token -> lemma for tokens whose lemma differs by the word's own class.
+def lemma_frame(words: WordTables) -> DataFrame:
+    """(token, lemma) for each word whose own class has a lemma.
 
     A word is classed alone: its class comes from word_classes, else noun
     ('n'); the lemma is the lemmas row for (token, class) when there is one.
-    The small join runs in Spark; only its bounded result is collected.
     """
     classes = words.word_classes.select("token", F.col("pos_tag").alias("cls"))
-    lem = (words.lemmas.join(classes, "token", "left")
-           .where(F.col("pos_tag") == F.coalesce(F.col("cls"), F.lit("n")))
-           .select("token", "lemma").distinct())
-    rows = bounded_rows(lem, "lemmas")
+    return (words.lemmas.join(classes, "token", "left")
+            .where(F.col("pos_tag") == F.coalesce(F.col("cls"), F.lit("n")))
+            .select("token", "lemma").distinct())
+
+
+def lemma_pairs(words: WordTables) -> dict:
+    """``lemma_frame`` collected under the lemma bound."""
+    rows = bounded_rows(lemma_frame(words), "lemmas", MAX_LEMMA_ENTRIES)
     out: dict = {}
     for r in rows:
         if r.token in out and out[r.token] != r.lemma:
@@ -202,5 +217,28 @@ def lemma_pairs(words: WordTables) -> dict:
     return out
 
 
+def attach_word_map(df: DataFrame, tokens: str, table: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: a map from each distinct token of the row to its entry
+    in ``table`` (token, ...), built by a distributed join.
+
+    For word tables too large to ship as literals. Rows are numbered, their
+    distinct tokens exploded and joined to the table (Spark broadcasts it or
+    sorts both sides, as sizes dictate), and the matches are regrouped per
+    row number together with the row's own columns, all in one lineage, so
+    a retried task renumbers a row and its tokens together.
+    """
+    cols = df.columns
+    values = [c for c in table.columns if c != "token"]
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
+    exploded = numbered.select("*", F.explode_outer(F.array_distinct(F.col(tokens))).alias("_tok"))
+    entries = table.select(F.col("token").alias("_tok"), F.struct(*values).alias("_entry"))
+    matched = exploded.join(entries, "_tok", "left")
+    entry = F.when(F.col("_entry").isNotNull(), F.struct(F.col("_tok").alias("k"), F.col("_entry").alias("v")))
+    return (matched.groupBy("_row")
+            .agg(*[F.first(c).alias(c) for c in cols],
+                 F.map_from_entries(F.collect_list(entry)).alias(out))
+            .drop("_row"))
+
+
 def as_decimal(v) -> Decimal | None:
     return None if v is None else Decimal(str(v))

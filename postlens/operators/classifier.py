@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.lookup import Lexicons
-from postlens.operators.cleaning import standard_tokens
+from postlens.operators.cleaning import add_standard_tokens
 
 NUM_FEATURES = 1 << 18
 
@@ -34,7 +34,8 @@ def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_tokens(df: DataFrame, text: str, lex: Lexicons) -> DataFrame:
-    return df.withColumn("words", F.coalesce(standard_tokens(F.col(text), lex), F.array().cast("array<string>")))
+    return (add_standard_tokens(df, text, lex, "words")
+            .withColumn("words", F.coalesce(F.col("words"), F.array().cast("array<string>"))))
 
 
 def pipeline() -> Pipeline:

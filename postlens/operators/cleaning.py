@@ -1,8 +1,10 @@
-"""Cleaning profiles: text to token arrays, all as column expressions.
+"""Cleaning profiles: text to token arrays as column expressions.
 
 Each profile is a regex chain (``functions.text``), a white-space split, and
 array functions for stop words, lemmas and stems. Lookups come from
-``functions.lookup`` so no profile explodes posts into token rows.
+``functions.lookup`` so no profile explodes posts into token rows, except
+when a lemma table is over the lookup bound: ``add_standard_tokens`` then
+joins it to each row's tokens.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.lookup import Lexicons
+from postlens.functions.lookup import Lexicons, attach_word_map
 from postlens.functions.stemmer import stem_tokens
 from postlens.functions.text import (ingest_clean, keyword_noise, split_ws, standard_noise,
                                      stemmed_noise)
@@ -30,9 +32,28 @@ def lemmatize(tokens: Column, lex: Lexicons) -> Column:
 
 
 def standard_tokens(text: Column, lex: Lexicons) -> Column:
+    """Standard-profile tokens as one column expression (lemmas shipped as a
+    literal); use ``add_standard_tokens`` when lemmas may be over the bound."""
+    if lex.lemma_table is not None:
+        raise ValueError("lemmas are over the lookup bound; use add_standard_tokens, which joins them")
     return lemmatize(standard_raw_tokens(text, lex), lex)
 
 
+def add_standard_tokens(df: DataFrame, text: str, lex: Lexicons, out: str = "tokens") -> DataFrame:
+    """Add standard-profile tokens of column ``text`` as ``out``.
+
+    With lemmas within the bound this is one projection; over it, each row's
+    distinct tokens are joined to the lemma table instead.
+    """
+    if lex.lemma_table is None:
+        return df.withColumn(out, standard_tokens(F.col(text), lex))
+    raw = df.withColumn(out, standard_raw_tokens(F.col(text), lex))
+    mapped = attach_word_map(raw, out, lex.lemma_table, "_lemmas")
+    return (mapped.withColumn(out, F.transform(
+        out, lambda t: F.coalesce(F.element_at(F.col("_lemmas"), t)["lemma"], t)))
+        .drop("_lemmas"))
+
+
 def stemmed_raw_tokens(text: Column, lex: Lexicons) -> Column:
     """Stemmed-profile tokens before stemming: stop words and 'not' removed."""
     return F.filter(split_ws(stemmed_noise(text)),
@@ -59,8 +80,8 @@ def clean_ingest(posts: DataFrame) -> DataFrame:
 
 
 def clean_standard(posts: DataFrame, lex: Lexicons) -> DataFrame:
-    return (posts.select("post_id", standard_tokens(F.col("full_text"), lex).alias("tokens"))
-            .withColumn("clean_text", joined(F.col("tokens"))))
+    return (add_standard_tokens(posts.select("post_id", "full_text"), "full_text", lex)
+            .select("post_id", "tokens", joined(F.col("tokens")).alias("clean_text")))
 
 
 def clean_stemmed(posts: DataFrame, lex: Lexicons) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.lookup import Lexicons
+from postlens.functions.lookup import Lexicons, attach_word_map
 
 ACC = T.DecimalType(30, 18)
 # Booster weight by distance 1, 2, 3 before the scored word.
@@ -75,29 +75,6 @@ def joined_features(tokens: Column, row_map: Column) -> Column:
     return F.transform(tokens, feat)
 
 
-def attach_word_map(df: DataFrame, tokens: str, table: DataFrame, out: str) -> DataFrame:
-    """Add ``out``: a map from each distinct token of the row to its entry
-    in ``table`` (token, ...), built by a distributed join.
-
-    For word tables too large to ship as literals. Rows are numbered, their
-    distinct tokens exploded and joined to the table (Spark broadcasts it or
-    sorts both sides, as sizes dictate), and the matches are regrouped per
-    row number together with the row's own columns, all in one lineage, so
-    a retried task renumbers a row and its tokens together.
-    """
-    cols = df.columns
-    values = [c for c in table.columns if c != "token"]
-    numbered = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = numbered.select("*", F.explode_outer(F.array_distinct(F.col(tokens))).alias("_tok"))
-    entries = table.select(F.col("token").alias("_tok"), F.struct(*values).alias("_entry"))
-    matched = exploded.join(entries, "_tok", "left")
-    entry = F.when(F.col("_entry").isNotNull(), F.struct(F.col("_tok").alias("k"), F.col("_entry").alias("v")))
-    return (matched.groupBy("_row")
-            .agg(*[F.first(c).alias(c) for c in cols],
-                 F.map_from_entries(F.collect_list(entry)).alias(out))
-            .drop("_row"))
-
-
 def _fold_step(st: Column, f: Column) -> Column:
     """Consume one token: ``st`` holds the running sums and the features of
     the three previous tokens (f1 nearest)."""

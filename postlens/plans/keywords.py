@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlens.operators import entities as ent
 from postlens.operators import keywords as kw
 from postlens.operators import topics as tp
-from postlens.operators.cleaning import standard_tokens
+from postlens.operators.cleaning import add_standard_tokens
 from postlens.operators.indexing import dense_index, string_order_key
 from postlens.plans.inputs import Inputs
 from postlens.plans.sentiment import labelled_posts
@@ -105,8 +105,9 @@ def word_cooccurrence(spark: SparkSession, folder: str, min_posts: int = 5) -> D
     ``min_posts`` posts. Words in fewer posts cannot be in such a pair, so
     they are dropped from each post's set first."""
     inputs = Inputs(spark, folder)
-    words = inputs.posts.where(F.col("full_text").isNotNull()).select(
-        "post_id", F.array_distinct(standard_tokens(F.col("full_text"), inputs.lex)).alias("words"))
+    posts = inputs.posts.where(F.col("full_text").isNotNull()).select("post_id", "full_text")
+    words = add_standard_tokens(posts, "full_text", inputs.lex, "words").select(
+        "post_id", F.array_distinct("words").alias("words"))
     frequent = (words.select(F.explode("words").alias("word")).groupBy("word")
                 .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_posts))
     kept = (words.select("post_id", F.explode("words").alias("word"))

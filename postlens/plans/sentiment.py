@@ -34,7 +34,7 @@ SCORED_EXPORT_SCHEMA = T.StructType([
 
 def scored_posts(inputs: Inputs) -> DataFrame:
     """Distinct posts with standard tokens, clean_text, scores and label."""
-    posts = inputs.posts.withColumn("tokens", clean.standard_tokens(F.col("full_text"), inputs.lex))
+    posts = clean.add_standard_tokens(inputs.posts, "full_text", inputs.lex)
     return (sent.score_tokens(posts, "tokens", inputs.lex)
             .withColumn("clean_text", clean.joined(F.col("tokens"))))
 
@@ -93,7 +93,7 @@ def stemmed_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def scored_post_table(inputs: Inputs, terms: str = DEFAULT_TERMS) -> DataFrame:
     """The clean post table, cleaned again by the standard profile and scored."""
-    rows = inputs.post_table(terms).withColumn("tokens", clean.standard_tokens(F.col("text"), inputs.lex))
+    rows = clean.add_standard_tokens(inputs.post_table(terms), "text", inputs.lex)
     return (sent.score_tokens(rows, "tokens", inputs.lex)
             .withColumn("clean_text", clean.joined(F.col("tokens")))
             .select([f.name for f in SCORED_EXPORT_SCHEMA.fields]))
@@ -171,7 +171,7 @@ def lexicon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     distinct archive row counts once."""
     inputs = Inputs(spark, folder)
     rows = inputs.archive().distinct()
-    tokens = rows.withColumn("tokens", clean.standard_tokens(F.col("text"), inputs.lex))
+    tokens = clean.add_standard_tokens(rows, "text", inputs.lex)
     scored = sent.score_tokens(tokens, "tokens", inputs.lex)
     return scored.groupBy("polarity", "sentiment").agg(F.count(F.lit(1)).alias("n"))
 

@@ -54,3 +54,20 @@ def test_oversize_lexicon_is_joined_with_equal_scores(spark, request, which, mon
     b = score_tokens(posts, "tokens", joined).select(cols)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_oversize_lemmas_are_joined_with_equal_tokens(spark, small, monkeypatch):
+    from postlens.functions import lookup
+    from postlens.functions.lookup import Lexicons
+    from postlens.operators.cleaning import add_standard_tokens
+    from postlens.plans.inputs import Inputs
+    from postlens.sources.tables import WordTables
+    words = WordTables.read(spark, small)
+    literal = Lexicons.from_tables(words)
+    monkeypatch.setattr(lookup, "MAX_LEMMA_ENTRIES", 5)
+    joined = Lexicons.from_tables(words)
+    assert literal.lemma_table is None and joined.lemma_table is not None
+    posts = Inputs(spark, small).posts.select("post_id", "full_text")
+    a = add_standard_tokens(posts, "full_text", literal).select("post_id", "tokens")
+    b = add_standard_tokens(posts, "full_text", joined).select("post_id", "tokens")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
