@@ -17,6 +17,61 @@ from postlens.streaming import feed_jobs as jobs
 from postlens.streaming.feed_jobs import FeedRun
 
 
+# Reference SQL (DuckDB dialect): the batch answer the streams must reach.
+_CLASSIFIED_FEED_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM feed_messages),
+d AS (SELECT *, try(decode(value)) AS body FROM r)
+SELECT *, CASE
+    WHEN value IS NULL THEN 'null_value'
+    WHEN octet_length(value) = 0 THEN 'empty_value'
+    WHEN body IS NULL THEN 'invalid_utf8'
+    WHEN NOT json_valid(body) THEN 'invalid_json'
+    WHEN json_type(body) <> 'OBJECT' THEN 'not_object'
+    WHEN json_type(body, '$.text') IS NOT NULL AND json_type(body, '$.text') NOT IN ('VARCHAR', 'NULL')
+      THEN 'text_not_string'
+  END AS reason
+FROM d
+"""
+
+FEED_DECODE_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp", json_extract_string(body, '$.text') AS text
+FROM ({_CLASSIFIED_FEED_SQL}) c WHERE reason IS NULL
+"""
+
+FEED_REJECTS_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp", reason, value AS raw
+FROM ({_CLASSIFIED_FEED_SQL}) c WHERE reason IS NOT NULL
+"""
+
+STREAM_HASHTAG_TOTALS_SQL = f"""
+SELECT tag AS hashtag, count(*) AS n
+FROM ({FEED_DECODE_SQL}) p, unnest(regexp_extract_all(text, '#[\\p{{L}}\\p{{Nd}}_]+')) AS u(tag)
+GROUP BY tag
+"""
+
+STREAM_HASHTAG_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS window_start, lower(tag) AS hashtag, count(*) AS n
+FROM ({FEED_DECODE_SQL}) p, unnest(regexp_extract_all(text, '#[\\p{{L}}\\p{{Nd}}_]+')) AS u(tag)
+GROUP BY 1, 2
+"""
+
+STREAM_BATCH_AUDIT_SQL = f"""
+SELECT "partition", CAST(floor("offset" / 10000) AS BIGINT) AS batch_no, count(*) AS n_records,
+       count(*) FILTER (WHERE reason IS NULL) AS n_decoded,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected,
+       count(*) FILTER (WHERE reason IS NULL AND try(json_extract_string(body, '$.text')) IS NULL) AS n_null_text,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM ({_CLASSIFIED_FEED_SQL}) c GROUP BY 1, 2
+"""
+
+FEED_DEDUP_STREAM_SQL = f"""
+SELECT text, arg_min("partition", ("timestamp", "partition", "offset")) AS "partition",
+       arg_min("offset", ("timestamp", "partition", "offset")) AS "offset",
+       min("timestamp") AS "timestamp", count(*) AS n_copies
+FROM ({FEED_DECODE_SQL}) p WHERE text IS NOT NULL GROUP BY text
+"""
+
+
 def _run(spark: SparkSession, folder: str, name: str, work: str | None) -> FeedRun:
     return FeedRun(spark, table_path(folder, FEED_MESSAGES), work or work_folder(spark, name))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import as_bag, diff, duck, spark_rows
-from postlens.plans import activity, archive, cleaning, entities
+from postlens.plans import activity, archive, cleaning, entities, feed
 
 CASES = [
     ("hashtag_counts", entities.hashtag_counts, entities.HASHTAG_COUNTS_SQL),
@@ -27,6 +27,12 @@ CASES = [
     ("posts_per_day", activity.posts_per_day, activity.POSTS_PER_DAY_SQL),
     ("related_hashtags", entities.related_hashtags, activity.RELATED_HASHTAGS_SQL),
     ("related_mentions", entities.related_mentions, activity.RELATED_MENTIONS_SQL),
+    ("feed_decode", feed.feed_decode, feed.FEED_DECODE_SQL),
+    ("feed_rejects", feed.feed_rejects, feed.FEED_REJECTS_SQL),
+    ("stream_hashtag_totals", feed.stream_hashtag_totals, feed.STREAM_HASHTAG_TOTALS_SQL),
+    ("stream_hashtag_by_hour", feed.stream_hashtag_by_hour, feed.STREAM_HASHTAG_BY_HOUR_SQL),
+    ("stream_batch_audit", feed.stream_batch_audit, feed.STREAM_BATCH_AUDIT_SQL),
+    ("feed_dedup_stream", feed.feed_dedup_stream, feed.FEED_DEDUP_STREAM_SQL),
 ]
 
 
