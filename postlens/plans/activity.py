@@ -50,6 +50,14 @@ ORDER BY n_reposts DESC, original_id LIMIT 10
 """
 
 
+POST_SNAPSHOT_UPSERT_SQL = """
+SELECT post_id, max(fetched_at) AS fetched_at, max(created_at) AS created_at,
+       max("user".screen_name) AS screen_name, max(full_text) AS full_text,
+       arg_max(retweet_count, fetched_at) AS retweet_count, arg_max(favorite_count, fetched_at) AS favorite_count,
+       list_sort(list_distinct(list(search_term))) AS search_terms, count(DISTINCT fetched_at) AS n_fetches
+FROM raw_posts GROUP BY post_id
+"""
+
 _WS_SQL = r"[\t\n\x0B\f\r\x1C-\x1F ]"
 
 

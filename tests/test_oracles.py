@@ -33,6 +33,7 @@ CASES = [
     ("stream_hashtag_by_hour", feed.stream_hashtag_by_hour, feed.STREAM_HASHTAG_BY_HOUR_SQL),
     ("stream_batch_audit", feed.stream_batch_audit, feed.STREAM_BATCH_AUDIT_SQL),
     ("feed_dedup_stream", feed.feed_dedup_stream, feed.FEED_DEDUP_STREAM_SQL),
+    ("post_snapshot_upsert", activity.post_snapshot_upsert, activity.POST_SNAPSHOT_UPSERT_SQL),
 ]
 
 
