@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import rules as ref
 from compare import as_bag, spark_rows
 from postlens.operators.posts import DEFAULT_TERMS, parse_terms
 from postlens.plans import activity, entities

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import rules as ref
 from postlens.functions.text import ingest_clean
 from postlens.plans import cleaning
 from words import distinct_texts, load

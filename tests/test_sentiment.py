@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import rules as ref
 from postlens.functions.lookup import Lexicons
 from postlens.operators.sentiment import score_tokens
 from postlens.plans import sentiment

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import rules as ref
 from compare import as_bag, spark_rows
 from postlens.plans import feed, keywords, sentiment
 from postlens.plans.inputs import Inputs

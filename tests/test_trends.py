@@ -50,7 +50,7 @@ def test_classifier_beats_the_bar(spark, medium, scratch_dir):
 def test_term_and_handle_sentiment_match_plain_python(spark, small):
     import regex as re
 
-    import reference as ref
+    import rules as ref
     from words import load
     w = load(small)
     con = duckdb.connect()
