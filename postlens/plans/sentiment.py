@@ -203,3 +203,15 @@ def handle_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     rows = labelled_posts(inputs).select(F.explode(handles).alias("handle"), "sentiment", "sentiment_score")
     return rows.groupBy("handle").agg(F.count(F.lit(1)).alias("n_posts"), *_label_counts(),
                                       F.avg("sentiment_score").alias("mean_score"))
+
+
+def hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Mood carried by each hashtag: per hashtag (lowercased, counted once
+    per post), labelled posts using it by sentiment label and their mean
+    score."""
+    from postlens.functions.text import hashtags
+    inputs = Inputs(spark, folder)
+    tags = F.array_distinct(F.transform(hashtags(F.col("full_text")), F.lower))
+    rows = labelled_posts(inputs).select(F.explode(tags).alias("hashtag"), "sentiment", "sentiment_score")
+    return rows.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n_posts"), *_label_counts(),
+                                       F.avg("sentiment_score").alias("mean_score"))

@@ -189,3 +189,23 @@ def test_stemmed_scores_match_plain_python(spark, small):
         assert r.sentiment == lab
         if v is not None:
             assert (r.valence_score, r.polarity_score) == (float(v), float(p))
+
+
+def test_hashtag_sentiment(spark, small):
+    import regex as re
+    _, labels = _labels(small)
+    counts, sums = defaultdict(Counter), defaultdict(list)
+    w = load(small)
+    for lab, text, toks in labels.values():
+        if lab is None:
+            continue
+        score = ref.scores(toks, w["valence"], w["polarity"], w["boost"], w["intensity"], w["negators"])[2]
+        for tag in {t.lower() for t in re.findall(r"#[\p{L}\p{Nd}_]+", text)}:
+            counts[tag][lab] += 1
+            sums[tag].append(float(score))
+    got = {r.hashtag: r for r in sentiment.hashtag_sentiment(spark, small).collect()}
+    assert set(got) == set(counts)
+    for tag, c in counts.items():
+        r = got[tag]
+        assert (r.positive, r.negative, r.neutral) == (c["Positive"], c["Negative"], c["Neutral"])
+        assert r.mean_score == pytest.approx(sum(sums[tag]) / len(sums[tag]))
