@@ -48,28 +48,45 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
 class FeedRun:
     """Where one feed job keeps its checkpoint and sinks."""
 
-    def __init__(self, spark: SparkSession, source: str, work: str,
-                 max_files_per_trigger: int | None = None, dedup_within: str | None = None):
-        """``dedup_within`` (for example "2 days") bounds the state kept to
+    def __init__(self, spark: SparkSession, source: str | None, work: str,
+                 max_files_per_trigger: int | None = None, dedup_within: str | None = None,
+                 kafka_options: dict | None = None):
+        """``source`` is a folder (or single file) of feed records; or leave
+        it None and give ``kafka_options`` (``kafka.bootstrap.servers``,
+        ``subscribe`` and so on) to read the topic itself from its earliest
+        offsets, which needs Spark's Kafka connector on the classpath.
+
+        ``dedup_within`` (for example "2 days") bounds the state kept to
         drop repeated records: copies further apart in message time than this
         are no longer recognised, and the watermark it sets also lets
         windowed counts drop records that late. Unset, all records are
         remembered and nothing is dropped."""
+        if source is None and not kafka_options:
+            raise ValueError("give a source folder or kafka_options")
         self.spark = spark
         self.source = source
         self.work = work.rstrip("/")
         self.max_files = max_files_per_trigger
         self.dedup_within = dedup_within
-
-    def stream(self) -> DataFrame:
-        """The feed as a stream of distinct, classified records."""
+        self.kafka_options = kafka_options
+
+    def records(self) -> DataFrame:
+        """Raw feed records as a stream: topic, partition, offset, timestamp, key, value."""
+        if self.kafka_options:
+            options = {"startingOffsets": "earliest", **self.kafka_options}
+            return (self.spark.readStream.format("kafka").options(**options).load()
+                    .select(*FEED_SCHEMA.fieldNames()))
         reader = self.spark.readStream.schema(FEED_SCHEMA)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         folder, pattern = stream_location(self.spark, self.source)
         if pattern:
             reader = reader.option("pathGlobFilter", pattern)
-        records = reader.parquet(folder)
+        return reader.parquet(folder)
+
+    def stream(self) -> DataFrame:
+        """The feed as a stream of distinct, classified records."""
+        records = self.records()
         if self.dedup_within:
             distinct = (records.withWatermark("timestamp", self.dedup_within)
                         .dropDuplicatesWithinWatermark(fd.RECORD_KEY))
