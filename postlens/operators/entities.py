@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import (ASCII_HASHTAG, ASCII_MENTION, extract_all, hashtags,
                                      ingest_clean, mentions)
+from postlens.session import cut_lineage
 
 
 def occurrence_counts(posts: DataFrame, matches: Column, key: str) -> DataFrame:
@@ -60,6 +61,8 @@ def related_entities(post_table: DataFrame, pattern: str, key: str, empty_label:
     found = F.array_distinct(extract_all(F.col("text"), pattern))
     tags = F.when(F.size(found) == 0, F.array(F.lit(empty_label))).otherwise(found)
     counts = post_table.select(F.explode(tags).alias(key)).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    # The rarest count and the ranking both read the counts: compute them once.
+    counts = cut_lineage(counts)
     with_ratio = counts.withColumn("ratio", relative_to_rarest(counts).cast("double"))
     if exclude:
         with_ratio = with_ratio.where(~F.col(key).isin(exclude))

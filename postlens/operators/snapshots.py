@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import utc_day
 from postlens.operators.posts import SNAPSHOT_COLUMNS, merge_snapshots, snapshot_rows
-from postlens.session import ensure_context_checkpoint
+from postlens.session import cut_lineage, ensure_context_checkpoint
 
 PARTITION = "created_day"
 
@@ -36,14 +36,10 @@ def merge_increment(spark: SparkSession, increment: DataFrame, path: str) -> Non
         touched = [r[0] for r in inc.select(utc_day(F.col("created_at"))).distinct().collect()]
         current = current.where(F.col(PARTITION).isin(touched)).select(*SNAPSHOT_COLUMNS)
         inc = merge_snapshots(current, inc)
-    merged = inc.withColumn(PARTITION, utc_day(F.col("created_at"))).persist()
-    try:
-        # Persisted first, so the checkpoint writes what was computed once.
-        staged = merged.checkpoint()
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(path))
-    finally:
-        merged.unpersist()
+    # Cut from its inputs so the overwrite no longer reads its own target.
+    staged = cut_lineage(inc.withColumn(PARTITION, utc_day(F.col("created_at"))))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(path))
 
 
 def upsert_increments(spark: SparkSession, raw: DataFrame, path: str) -> None:

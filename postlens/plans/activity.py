@@ -11,7 +11,7 @@ from postlens.operators import entities as ent
 from postlens.operators import posts as ops
 from postlens.operators.posts import DEFAULT_TERMS, parse_terms
 from postlens.plans.inputs import Inputs
-from postlens.session import work_folder
+from postlens.session import cut_lineage, work_folder
 from postlens.sources.csv_files import read_post_table_csv, write_post_table_csv
 
 SEARCH_TERM_OVERLAP_SQL = """
@@ -217,7 +217,7 @@ def approx_top_hashtags(spark: SparkSession, folder: str, min_share: float = 0.0
     Counts come from a partial-aggregated group-by, whose size is the number
     of distinct tags, so the shares are exact; the total is a scalar subquery.
     """
-    counts = ent.hashtag_counts(Inputs(spark, folder).posts)
+    counts = cut_lineage(ent.hashtag_counts(Inputs(spark, folder).posts))
     total = counts.select(F.sum("n")).scalar()
     return (counts.withColumn("share", (F.col("n") / total).cast("double"))
             .where(F.col("share") >= min_share).select("hashtag", "share"))

@@ -12,7 +12,7 @@ from postlens.operators.cleaning import add_standard_tokens
 from postlens.operators.indexing import dense_index, string_order_key
 from postlens.plans.inputs import Inputs
 from postlens.plans.sentiment import labelled_posts
-from postlens.session import ensure_context_checkpoint, work_folder
+from postlens.session import cut_lineage, work_folder
 
 N_TOPICS = 10
 TOP_TERMS = 10
@@ -22,8 +22,7 @@ def _documents(inputs: Inputs) -> DataFrame:
     """Labelled posts with their tokens, written once to the checkpoint
     folder: vocabularies, label sizes and weights all read this table, and
     cleaning and scoring would otherwise run again for each of them."""
-    ensure_context_checkpoint(inputs.spark)
-    return labelled_posts(inputs).select("post_id", "sentiment", "tokens").checkpoint()
+    return cut_lineage(labelled_posts(inputs).select("post_id", "sentiment", "tokens"))
 
 
 def bounded_vocabulary(spark: SparkSession, folder: str,
@@ -56,9 +55,8 @@ def nmf_one_step(spark: SparkSession, folder: str, k: int = N_TOPICS) -> DataFra
     """One update of H from the fixed start W[r][j] = 1 + ((r + j) mod 10) / 10,
     H[j][s] = 1 + ((3s + j) mod 10) / 10, with posts r numbered by post_id and
     terms s by code point within each label."""
-    ensure_context_checkpoint(spark)
-    x = tfidf_table(Inputs(spark, folder)).select(
-        "sentiment", "post_id", "term", F.col("weight").alias("x")).checkpoint()
+    x = cut_lineage(tfidf_table(Inputs(spark, folder)).select(
+        "sentiment", "post_id", "term", F.col("weight").alias("x")))
     rows = dense_index(x.select("sentiment", "post_id").distinct(), ["sentiment"], "post_id", "r")
     cols = dense_index(x.select("sentiment", "term").distinct(), ["sentiment"], "term", "s",
                        key=string_order_key(F.col("term")))

@@ -64,3 +64,19 @@ def ensure_context_checkpoint(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+
+
+def cut_lineage(df):
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    A reliable checkpoint of an unpersisted frame computes it twice (once
+    to count it, once to write it), so it is persisted around the write.
+    The result reads the written files: later branches share it and a lost
+    executor recomputes nothing before it.
+    """
+    ensure_context_checkpoint(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
