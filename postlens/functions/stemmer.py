@@ -138,7 +138,8 @@ def _step1b(w, p1):
 
 
 def _step1c(w):
-    return F.when((F.length(w) > 2) & w.rlike("[^aeiouy][yY]$"), _swap(w, 1, "i")).otherwise(w)
+    ends_y = w.endswith("y") | w.endswith("Y")
+    return F.when(ends_y & (F.length(w) > 2) & w.rlike("[^aeiouy][yY]$"), _swap(w, 1, "i")).otherwise(w)
 
 
 def _step2(w, p1):
@@ -183,10 +184,15 @@ def _step5(w, p1, p2):
 
 def stem_tokens(tokens: Column) -> Column:
     """Porter2 stem of every token of an array of lowercase strings."""
+    def mark(t: Column) -> Column:
+        # Only words holding a 'y' or an apostrophe can change here.
+        chain = F.regexp_replace(F.regexp_replace(F.regexp_replace(t, "^'", ""), "^y", "Y"),
+                                 "([aeiouy])y", "$1Y")
+        return F.when(t.contains("y") | t.contains("'"), chain).otherwise(t)
+
     marked = F.transform(tokens, lambda t: F.struct(
         t.alias("orig"),
-        F.regexp_replace(F.regexp_replace(F.regexp_replace(t, "^'", ""), "^y", "Y"),
-                         "([aeiouy])y", "$1Y").alias("w"),
+        mark(t).alias("w"),
         F.lit(0).alias("p1"), F.lit(0).alias("p2"), F.lit(None).cast("string").alias("w1a")))
 
     def regions(x):
