@@ -106,9 +106,10 @@ def word_cooccurrence(spark: SparkSession, folder: str, min_posts: int = 5) -> D
     posts = inputs.posts.where(F.col("full_text").isNotNull()).select("post_id", "full_text")
     words = add_standard_tokens(posts, "full_text", inputs.lex, "words").select(
         "post_id", F.array_distinct("words").alias("words"))
-    frequent = (words.select(F.explode("words").alias("word")).groupBy("word")
+    frequent = (words.select(F.explode_outer("words").alias("word")).where(F.col("word").isNotNull())
+                .groupBy("word")
                 .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_posts))
-    kept = (words.select("post_id", F.explode("words").alias("word"))
+    kept = (words.select("post_id", F.explode_outer("words").alias("word")).where(F.col("word").isNotNull())
             .join(frequent.select("word"), "word", "left_semi")
             .groupBy("post_id").agg(F.array_sort(F.collect_list("word")).alias("words")))
     return ent.pair_counts(kept, "words", "word_a", "word_b", min_count=min_posts)

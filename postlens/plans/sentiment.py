@@ -154,7 +154,8 @@ def top_words_by_sentiment(spark: SparkSession, folder: str, k: int = 5) -> Data
     inputs = Inputs(spark, folder)
     rows = labelled_posts(inputs).select(
         "sentiment", clean.keyword_tokens(F.col("full_text"), inputs.lex).alias("words"))
-    counts = (rows.select("sentiment", F.explode("words").alias("word"))
+    counts = (rows.select("sentiment", F.explode_outer("words").alias("word"))
+              .where(F.col("word").isNotNull())
               .groupBy("sentiment", "word").agg(F.count(F.lit(1)).alias("n")))
     return (ent.ranked_within(counts, ["sentiment"], "word", k)
             .select("sentiment", F.col("rank").cast("int").alias("rank"), "word", "n"))
@@ -162,8 +163,9 @@ def top_words_by_sentiment(spark: SparkSession, folder: str, k: int = 5) -> Data
 
 def sentiment_tokens(spark: SparkSession, folder: str) -> DataFrame:
     rows = labelled_posts(Inputs(spark, folder))
-    return rows.select("sentiment", "post_id", F.posexplode("tokens").alias("pos", "token")).select(
-        "sentiment", "post_id", F.col("pos").cast("int").alias("pos"), "token")
+    return (rows.select("sentiment", "post_id", F.posexplode_outer("tokens").alias("pos", "token"))
+            .where(F.col("pos").isNotNull())
+            .select("sentiment", "post_id", F.col("pos").cast("int").alias("pos"), "token"))
 
 
 def lexicon_accuracy(spark: SparkSession, folder: str) -> DataFrame:

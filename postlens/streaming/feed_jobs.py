@@ -233,7 +233,8 @@ def batch_top_words(run: FeedRun, lex: Lexicons, size: int = fd.BATCH_SIZE, k: i
              .withColumn("sentiment", score_struct(standard_tokens(text, lex), lex)["sentiment"])
              .withColumn("words", keyword_tokens(text, lex)))
     counts = (posts.select("partition", fd.batch_no(size).alias("batch_no"), "sentiment",
-                           F.explode("words").alias("word"))
+                           F.explode_outer("words").alias("word"))
+              .where(F.col("word").isNotNull())
               .groupBy("partition", "batch_no", "sentiment", "word").agg(F.count(F.lit(1)).alias("n")))
     run.run("word_counts", counts, "update")
     final = run.latest("word_counts", ["partition", "batch_no", "sentiment", "word"], WORD_SCHEMA)

@@ -67,3 +67,13 @@ def test_counts_aggregate_before_the_shuffle(spark, small):
 def test_word_lookups_are_hash_sets(spark, small):
     plan = cleaning.clean_standard(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "INSET" in plan.upper()
+
+
+@pytest.mark.parametrize("job,marker", [
+    (sentiment.top_words_by_sentiment, "won't"),
+    (sentiment.sentiment_tokens, "aggregate(transform("),
+    (keywords.word_cooccurrence, "#[\\p{L}\\p{Nd}_]*"),
+])
+def test_text_chains_are_evaluated_once(spark, small, job, marker):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(marker) == 1
