@@ -104,8 +104,9 @@ def word_cooccurrence(spark: SparkSession, folder: str, min_posts: int = 5) -> D
     they are dropped from each post's set first."""
     inputs = Inputs(spark, folder)
     posts = inputs.posts.where(F.col("full_text").isNotNull()).select("post_id", "full_text")
-    words = add_standard_tokens(posts, "full_text", inputs.lex, "words").select(
-        "post_id", F.array_distinct("words").alias("words"))
+    # Read twice below (word counts, then pairs), so cleaned once and cut.
+    words = cut_lineage(add_standard_tokens(posts, "full_text", inputs.lex, "words").select(
+        "post_id", F.array_distinct("words").alias("words")))
     frequent = (words.select(F.explode_outer("words").alias("word")).where(F.col("word").isNotNull())
                 .groupBy("word")
                 .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_posts))
