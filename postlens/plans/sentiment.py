@@ -128,13 +128,15 @@ def _label_counts(label_col: str = "sentiment") -> list:
 
 
 def sentiment_by_hour(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:
-    rows = scored_post_table(Inputs(spark, folder), terms).where(F.col("text").isNotNull())
+    # Every row of the clean post table has text, hence a label.
+    rows = scored_post_table(Inputs(spark, folder), terms)
     hour = F.date_format(utc_wall(F.col("created_at")), "yyyy/MM/dd HH")
     return rows.groupBy(hour.alias("hour")).agg(*_label_counts())
 
 
 def sentiment_by_location(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:
-    rows = scored_post_table(Inputs(spark, folder), terms).where(F.col("text").isNotNull())
+    # Every row of the clean post table has text, hence a label.
+    rows = scored_post_table(Inputs(spark, folder), terms)
     place = F.trim(standard_noise(F.col("location")))
     return (rows.select(place.alias("place"), "sentiment")
             .where((F.col("place") != "not specified") & (F.col("place") != ""))
