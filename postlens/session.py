@@ -66,17 +66,15 @@ def ensure_context_checkpoint(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
-def cut_lineage(df):
-    """``df`` computed once and written to the shared checkpoint folder.
-
-    A reliable checkpoint of an unpersisted frame computes it twice (once
-    to count it, once to write it), so it is persisted around the write.
-    The result reads the written files: later branches share it and a lost
-    executor recomputes nothing before it.
+def cut_lineage(df, job: str = "table"):
+    """``df`` computed once, written as a parquet table under the shared
+    checkpoint folder, and read back.
+
+    Later branches share the written table, a lost executor recomputes
+    nothing before it, and the planner sees the real size of what follows.
+    (A reliable ``checkpoint()`` computes an unpersisted frame twice, and
+    persisting it first costs more than it saves on small inputs.)
     """
-    ensure_context_checkpoint(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint()
-    finally:
-        cached.unpersist()
+    path = work_folder(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
