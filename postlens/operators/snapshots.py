@@ -2,9 +2,9 @@
 post's creation day.
 
 Without a table format that supports MERGE, an upsert reads the partitions an
-increment touches, merges them with it, cuts the lineage with a reliable
-checkpoint (so the write no longer reads its own target) and overwrites just
-those partitions.
+increment touches, merges them with it, writes the result to a staging table
+(so the final write no longer reads its own target) and overwrites just those
+partitions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import utc_day
 from postlens.operators.posts import SNAPSHOT_COLUMNS, merge_snapshots, snapshot_rows
-from postlens.session import cut_lineage, ensure_context_checkpoint
+from postlens.session import cut_lineage
 
 PARTITION = "created_day"
 
@@ -29,7 +29,6 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 def merge_increment(spark: SparkSession, increment: DataFrame, path: str) -> None:
     """Upsert one increment of snapshot rows into the table at ``path``."""
-    ensure_context_checkpoint(spark)
     inc = increment.select(*SNAPSHOT_COLUMNS)
     current = _existing(spark, path)
     if current is not None:
