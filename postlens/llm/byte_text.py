@@ -70,6 +70,18 @@ def text_slices(column, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
         row = last
 
 
+def bounded_batches(batches: Iterator[pa.RecordBatch], column: int,
+                    limit: int = 12 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of text; one text is never cut."""
+    for batch in batches:
+        offsets = flat_text(batch.column(column))[1]
+        row = 0
+        while row < len(batch):
+            last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
+            yield batch.slice(row, last - row)
+            row = last
+
+
 def lowered(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return _LOWER[data]

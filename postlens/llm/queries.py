@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from postlens.llm.bpe import decode_tokens, encode_texts, read_merges, read_ranks
 from postlens.llm.chat import chat_digests, format_chats
+from postlens.llm.decontamination import build_index, contamination, find_phrases
 from postlens.llm.quality_rules import kept_by, learn_rules, text_statistics, with_features
 from postlens.llm.sharding import shard_rows
+from postlens.llm.token_counts import count_tokens
 from postlens.llm.toxicity import fit_toxicity, score_toxicity
 from postlens.session import cut_lineage
 
@@ -56,3 +61,35 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = learn_rules(found.where("not base_failed").join(labels, "doc_id"), features, "quality")
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "base_failed", (~F.col("base_failed") & kept_by(rules)).alias("kept"))
+
+
+def _tokenizer(file: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and of which items."""
+    index = build_index(_table(spark, folder, "documents"))
+    found = contamination(index, find_phrases(index, _table(spark, folder, "benchmark")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document encoded to token ids and decoded again, with digests of both."""
+    vocab = read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken", tokenizers))
+    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocab).drop("text")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return decode_tokens(encoded, vocab).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_budgets(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Exact token counts of every document, and where a limit of 512 tokens would cut it."""
+    vocab = read_merges(_tokenizer("byte_bpe_50k.json", tokenizers))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return count_tokens(docs, vocab, 512).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > 512).alias("over_limit"), "budget_bytes")
