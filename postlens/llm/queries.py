@@ -11,6 +11,7 @@ from postlens.llm.chat import chat_digests, format_chats
 from postlens.llm.decontamination import build_index, contamination, find_phrases
 from postlens.llm.quality_rules import kept_by, learn_rules, text_statistics, with_features
 from postlens.llm.sharding import shard_rows
+from postlens.llm.suffix_dedup import remove_repeated_bytes
 from postlens.llm.token_counts import count_tokens
 from postlens.llm.toxicity import fit_toxicity, score_toxicity
 from postlens.session import cut_lineage
@@ -93,3 +94,10 @@ def token_budgets(spark: SparkSession, folder: str, tokenizers: str | None = Non
     return count_tokens(docs, vocab, 512).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > 512).alias("over_limit"), "budget_bytes")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur anywhere else."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs, 200, keep="none").select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
