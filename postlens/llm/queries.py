@@ -11,6 +11,7 @@ from postlens.llm.chat import chat_digests, format_chats
 from postlens.llm.decontamination import build_index, contamination, find_phrases
 from postlens.llm.quality_rules import kept_by, learn_rules, text_statistics, with_features
 from postlens.llm.sharding import shard_rows
+from postlens.llm.substring_dedup import remove_known_passages
 from postlens.llm.suffix_dedup import remove_repeated_bytes
 from postlens.llm.token_counts import count_tokens
 from postlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -101,3 +102,10 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_bytes(docs, 200, keep="none").select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def known_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-word passages of documents with smaller ids."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_known_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
