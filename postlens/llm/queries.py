@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from postlens.llm.bpe import decode_tokens, encode_texts, read_merges, read_ranks
 from postlens.llm.chat import chat_digests, format_chats
 from postlens.llm.decontamination import build_index, contamination, find_phrases
+from postlens.llm.jaccard_join import near_duplicate_groups
 from postlens.llm.quality_rules import kept_by, learn_rules, text_statistics, with_features
 from postlens.llm.sharding import shard_rows
 from postlens.llm.substring_dedup import remove_known_passages
@@ -65,7 +66,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
                         "base_failed", (~F.col("base_failed") & kept_by(rules)).alias("kept"))
 
 
-def _tokenizer(file: str, folder: str | None) -> str:
+def tokenizer_path(file: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
@@ -80,7 +82,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both."""
-    vocab = read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken", tokenizers))
+    vocab = read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizers))
     encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocab).drop("text")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decode_tokens(encoded, vocab).select(
@@ -90,7 +92,7 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def token_budgets(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Exact token counts of every document, and where a limit of 512 tokens would cut it."""
-    vocab = read_merges(_tokenizer("byte_bpe_50k.json", tokenizers))
+    vocab = read_merges(tokenizer_path("byte_bpe_50k.json", tokenizers))
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return count_tokens(docs, vocab, 512).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
@@ -109,3 +111,8 @@ def known_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return remove_known_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document, named by its least id."""
+    return near_duplicate_groups(_table(spark, folder, "documents"))

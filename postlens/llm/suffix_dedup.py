@@ -7,6 +7,8 @@ previous and next smaller position there tell whether an earlier copy exists.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -70,9 +72,13 @@ def _shared(size: int, keep: str, segments: pa.Table) -> pa.Table:
                      "end": (high - offsets[of] + size - 1).astype(np.int32)})
 
 
-def _cut(docs: pa.Table, marks: list[np.ndarray]) -> pa.Table:
+def _cut(whole_characters: bool, docs: pa.Table, marks: list[np.ndarray]) -> pa.Table:
     data, offsets = flat_text(docs["text"])
     gone = np.concatenate([*marks, np.zeros(0, bool)])
+    if whole_characters and len(data):
+        begin = np.flatnonzero((data & 0xC0) != 0x80)
+        gone = np.repeat(np.logical_and.reduceat(gone, begin), np.diff(np.append(begin, len(data))))
+        marks = np.split(gone, offsets[1:-1])
     removed = np.array([int(m.sum()) for m in marks], np.int64)
     kept = offsets - np.concatenate(([0], np.cumsum(removed)))
     text = pa.Array.from_buffers(pa.binary(), len(docs), [
@@ -82,16 +88,19 @@ def _cut(docs: pa.Table, marks: list[np.ndarray]) -> pa.Table:
             .append_column("n_spans", pa.array([len(runs(m)[0]) for m in marks], pa.int64())))
 
 
-def remove_repeated_bytes(docs: DataFrame, size: int = 200, keep: str = "first", gram: int = 64) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, size: int = 200, keep: str = "first", whole_characters: bool = False,
+                          gram: int = 64) -> DataFrame:
     """``docs`` (doc_id, text, others) with every byte removed that lies in a string of
     ``size`` bytes which also starts elsewhere, in the same document or another.
 
     ``keep`` "first" leaves the first copy in order of doc_id, "none" leaves no copy.
-    Adds ``kept``, the remaining bytes, which may end inside a character, ``n_bytes``,
-    ``n_removed`` and ``n_spans``, the maximal runs removed. Null texts are empty.
+    Adds ``kept``, the remaining bytes, ``n_bytes``, ``n_removed`` and ``n_spans``, the
+    maximal runs removed. A run may begin or end inside a character, unless
+    ``whole_characters`` leaves such characters whole. Null texts are empty.
     """
     added = [StructField("kept", BinaryType()),
              *(StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans"))]
     docs = docs.drop(*(field.name for field in added))
-    return rewrite_repeats(docs, Windows(size, gram), keep, lambda segments: _shared(size, keep, segments), _cut,
+    return rewrite_repeats(docs, Windows(size, gram), keep, lambda segments: _shared(size, keep, segments),
+                           partial(_cut, whole_characters),
                            StructType([*docs.schema.fields, *added]))
