@@ -40,11 +40,12 @@ def ranked(counts: DataFrame, key: str, k: int, by: str = "n") -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *counts.columns)
 
 
-def ranked_within(counts: DataFrame, group: list[str], key: str, k: int, by: str = "n") -> DataFrame:
-    """Top ``k`` per group, ranked 1..k; the window group limit keeps only
+def ranked_within(counts: DataFrame, group: list[str], key: str, k: int | None, by: str = "n") -> DataFrame:
+    """Top ``k`` per group, ranked 1..k, or all if None; the window group limit keeps only
     ``k`` rows per group and task before the shuffle."""
     w = Window.partitionBy(*group).orderBy(F.desc(by), F.asc(key))
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = counts.withColumn("rank", F.row_number().over(w))
+    return ranked if k is None else ranked.where(F.col("rank") <= k)
 
 
 def relative_to_rarest(counts: DataFrame) -> Column:

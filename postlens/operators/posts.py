@@ -39,32 +39,31 @@ def latest_favourites(raw: DataFrame) -> DataFrame:
         F.max_by("favorite_count", "fetched_at").alias("favourites"))
 
 
-def newest_per_group(rows: DataFrame, group: str, order: list, cap: int,
-                     salt_buckets: int = 64) -> DataFrame:
-    """Rows of the ``cap`` newest distinct posts of each group, all their rows kept.
-
-    A dense rank over (created_at desc, post_id desc) keeps every row of a
-    kept post. One search term may hold a third of all rows, so the rank runs
-    twice: first within (group, hash bucket of post_id), which spreads a hot
-    group over many tasks and can only drop rows whose global rank is also
-    over the cap, then within the group over the survivors, at most
-    ``cap * salt_buckets`` rows. Spark's window group limit trims each side
-    before its shuffle.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("post_id"), F.lit(salt_buckets)))
-    first = salted.withColumn(
-        "_r", F.dense_rank().over(Window.partitionBy(group, "_salt").orderBy(*order))
-    ).where(F.col("_r") <= cap).drop("_r", "_salt")
-    return first.withColumn(
-        "_r", F.dense_rank().over(Window.partitionBy(group).orderBy(*order))
-    ).where(F.col("_r") <= cap).drop("_r")
-
+def newest_per_group(rows: DataFrame, group: str, cap: int | None, salt_buckets: int = 64) -> DataFrame:
+    """Rows of the ``cap`` newest distinct posts of each group, all their rows kept;
+    without a cap, all rows.
 
-def search_ingest(raw: DataFrame, terms: str = DEFAULT_TERMS, cap: int = SEARCH_CAP) -> DataFrame:
+    Only (group, created_at, post_id) is ranked, to find each group's last post
+    within the cap; texts are never sorted. One search term may hold a third of all
+    rows, so the rank runs within (group, hash bucket of post_id) first.
+    """
+    if cap is None:
+        return rows
+    post = F.struct("created_at", "post_id")
+    posts = rows.select(group, post.alias("_post")).distinct()
+    for salt in ([F.pmod(F.xxhash64("_post"), F.lit(salt_buckets))], []):
+        newest = Window.partitionBy(group, *salt).orderBy(F.desc("_post"))
+        posts = posts.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= cap)
+    last = posts.where(F.col("_rank") == cap).select(F.col(group).alias("_group"), F.col("_post").alias("_last"))
+    return (rows.join(last, F.col(group).eqNullSafe(F.col("_group")), "left")
+            .where(F.col("_last").isNull() | (post >= F.col("_last"))).drop("_group", "_last"))
+
+
+def search_ingest(raw: DataFrame, terms: str = DEFAULT_TERMS, cap: int | None = SEARCH_CAP) -> DataFrame:
     """The clean post table from search results.
 
     English originals with text, found by one of the terms; the ``cap``
-    newest posts per term; flattened to eight columns with ingest-cleaned
+    newest posts per term (None for all); flattened to eight columns with ingest-cleaned
     text; rows equal in all eight kept once under their smallest post_id.
     """
     wanted = parse_terms(terms)
@@ -72,7 +71,7 @@ def search_ingest(raw: DataFrame, terms: str = DEFAULT_TERMS, cap: int = SEARCH_
                       & F.col("retweeted_status").isNull() & F.col("full_text").isNotNull())
             .select("post_id", "search_term", "full_text", "source", "source_url", "created_at",
                     "user", "retweet_count", "favorite_count"))
-    kept = newest_per_group(rows, "search_term", [F.desc("created_at"), F.desc("post_id")], cap)
+    kept = newest_per_group(rows, "search_term", cap)
     flat = kept.select(
         "post_id",
         ingest_clean(F.col("full_text")).alias("text"),

@@ -9,13 +9,15 @@ partitions.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.text import utc_day
 from postlens.operators.posts import SNAPSHOT_COLUMNS, merge_snapshots, snapshot_rows
-from postlens.session import cut_lineage
+from postlens.session import cut_lineage, is_missing_path
 
 PARTITION = "created_day"
 
@@ -23,7 +25,9 @@ PARTITION = "created_day"
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
 
 
@@ -46,4 +50,7 @@ def upsert_increments(spark: SparkSession, raw: DataFrame, path: str) -> None:
     day = utc_day(F.col("fetched_at"))
     days = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]
     for d in days:
-        merge_increment(spark, snapshot_rows(raw.where(day == F.lit(d))), path)
+        start = datetime(d.year, d.month, d.day, tzinfo=timezone.utc)
+        # a plain time range, which file readers can skip row groups by
+        fetched = (F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(start + timedelta(days=1)))
+        merge_increment(spark, snapshot_rows(raw.where(fetched)), path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings that every job assumes: UTC wall clock, adaptive execution with
@@ -58,6 +59,11 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/postlens/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def ensure_context_checkpoint(spark: SparkSession) -> None:
     """Point the context's checkpoint folder (used by ``DataFrame.checkpoint``)
     at the session's shared one when it has none."""

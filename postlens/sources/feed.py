@@ -2,8 +2,8 @@
 key, value``) into posts, with a reason for every record that cannot be used.
 
 The same column expressions serve the batch reader and the stream, so a
-stream's final result equals the batch answer. Parsing uses Spark's native
-JSON-to-variant parser; no record ever reaches Python.
+stream's final result equals the batch answer. Parsing uses Spark's native JSON
+parser with a declared schema, so other keys are ignored, repeated ones too.
 
 A record is accepted when its value is non-empty valid UTF-8 holding exactly
 one JSON object whose key "text" (exact case) is a string, null or absent.
@@ -28,35 +28,32 @@ FEED_SCHEMA = T.StructType([
 RECORD_KEY = ["topic", "partition", "offset"]
 BATCH_SIZE = 10_000
 
-_JSON_SPACE = " \t\n\r"
-_JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
 
-
-def _complete_value(body: Column, kind: Column) -> Column:
-    """The parser stops after the first JSON value; require that nothing but
-    white space follows it."""
-    trimmed = F.btrim(body, F.lit(_JSON_SPACE))
-    return (F.when(kind.startswith("OBJECT"), trimmed.endswith("}"))
-            .when(kind.startswith("ARRAY"), trimmed.endswith("]"))
-            .when(kind == "STRING", trimmed.endswith('"'))
-            .otherwise(trimmed.rlike(_JSON_SCALAR)))
+def _wrapped(body: Column) -> tuple[Column, Column]:
+    """The body as the only element of an array and as the only value of an object:
+    it is one complete JSON value exactly if both parse and the array has one element."""
+    return F.concat(F.lit("["), body, F.lit("]")), F.concat(F.lit('{"v":'), body, F.lit("}"))
 
 
 def decoded(records: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted) and ``text`` to feed records."""
     body = F.col("value").cast("string")
-    parsed = F.try_parse_json(body)
-    kind = F.schema_of_variant(parsed)
-    text_kind = F.schema_of_variant(F.try_variant_get(parsed, "$.text", "variant"))
+    listed, named = _wrapped(body)
+    message = F.from_json(named, "v struct<text: variant>")["v"]
+    is_object = message.isNotNull() & (F.size(F.from_json(listed, "array<struct<text: variant>>")) == 1)
+    elements = F.try_variant_get(F.try_parse_json(listed), "$", "array<variant>")
+    is_value = F.try_parse_json(named).isNotNull() & (F.size(elements) == 1)
+    text_kind = F.schema_of_variant(message["text"])
+    no = F.lit(False)
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(F.length(F.col("value")) == 0, "empty_value")
               .when(~F.is_valid_utf8(body), "invalid_utf8")
-              .when(parsed.isNull() | ~_complete_value(body, kind), "invalid_json")
-              .when(~kind.startswith("OBJECT"), "not_object")
-              .when(text_kind.isNotNull() & ~text_kind.isin("STRING", "VOID"), "text_not_string"))
+              .when(F.coalesce(is_object, no), F.when(~text_kind.isin("STRING", "VOID"), "text_not_string"))
+              .when(F.coalesce(is_value, no), "not_object")
+              .otherwise("invalid_json"))
     return (records.withColumn("reason", reason)
             .withColumn("text", F.when(F.col("reason").isNull(),
-                                       F.try_variant_get(parsed, "$.text", "string"))))
+                                       F.try_variant_get(message["text"], "$", "string"))))
 
 
 def accepted(classified: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ sink is read, over the aggregate that the stream maintains.
 
 from __future__ import annotations
 
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from postlens.functions.text import hashtags, mentions
 from postlens.operators import entities as ent
 from postlens.operators.cleaning import keyword_tokens, standard_tokens
 from postlens.operators.sentiment import score_struct
+from postlens.session import is_missing_path
 from postlens.sources import feed as fd
 from postlens.sources.feed import FEED_SCHEMA
 
@@ -114,7 +114,9 @@ class FeedRun:
         """All rows written to an append sink."""
         try:
             return self.spark.read.schema(schema).parquet(self.sink(name)).select(schema.fieldNames())
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     def latest(self, name: str, keys: list[str], schema: T.StructType) -> DataFrame:
@@ -122,7 +124,9 @@ class FeedRun:
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
             rows = self.spark.read.schema(full).parquet(self.sink(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return self.spark.createDataFrame([], schema)
         values = [c for c in schema.fieldNames() if c not in keys]
         newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
@@ -215,7 +219,7 @@ def batch_report(run: FeedRun, lex: Lexicons, size: int = fd.BATCH_SIZE, k: int
               .agg(F.count(F.lit(1)).alias("n")))
     run.run("report_counts", counts, "update")
     final = run.latest("report_counts", ["partition", "batch_no", "report", "item"], COUNT_SCHEMA)
-    ranked = ent.ranked_within(final, ["partition", "batch_no", "report"], "item", 1_000_000_000)
+    ranked = ent.ranked_within(final, ["partition", "batch_no", "report"], "item", None)
     return (ranked.where((F.col("report") == "sentiment") | (F.col("rank") <= k))
             .select("partition", "batch_no", "report", F.col("rank").cast("int").alias("rank"), "item", "n"))
 

@@ -89,7 +89,7 @@ def test_snapshot_upsert_laws(spark, small, scratch_dir):
 def test_search_cap_keeps_newest(spark, small):
     from postlens.operators.posts import newest_per_group
     raw = Inputs(spark, small).raw.select("post_id", "search_term", "created_at")
-    kept = newest_per_group(raw, "search_term", [F.desc("created_at"), F.desc("post_id")], 3, salt_buckets=4)
+    kept = newest_per_group(raw, "search_term", 3, salt_buckets=4)
     got = {(r.search_term, r.post_id) for r in kept.collect()}
     pdf = raw.distinct().toPandas().sort_values(["created_at", "post_id"], ascending=False)
     want = {(t, p) for t, g in pdf.groupby("search_term") for p in g.post_id.drop_duplicates().head(3)}

@@ -37,6 +37,31 @@ def test_reasons(spark):
         ("invalid_json", None), ("not_object", None)]
 
 
+def test_exactly_one_json_value(spark):
+    # Made-up message bodies: several values, rubbish after one, repeated keys.
+    cases = {b'{"text":"a"}{"text":"b"}': "invalid_json", b'{"text":"a"} junk}': "invalid_json",
+             b"[1] [2]": "invalid_json", b"1] [2": "invalid_json", b'{"text":"a"},{"text":"b"}': "invalid_json",
+             b'{"text":"a"}]': "invalid_json", b'{"t":1}}': "invalid_json", b'1,"x":2': "invalid_json",
+             b" ": "invalid_json", b"[1]": "not_object", b"null": "not_object", b"7": "not_object",
+             b'{"a":1,"a":2,"text":"x"}': None}
+    decoded = fd.decoded(_records(spark, [*cases])).orderBy("offset")
+    assert [r.reason for r in decoded.collect()] == [*cases.values()]
+    assert fd.accepted(decoded).first().text == "x"
+    assert fd.rejected(decoded).count() == len(cases) - 1
+
+
+def test_unreadable_sink_is_an_error(spark, small, scratch_dir):
+    run = FeedRun(spark, f"{small}/feed_messages.parquet", scratch_dir)
+    schema = fd.FEED_SCHEMA
+    assert run.rows("never_written", schema).count() == 0
+    path = run.sink("broken")
+    os.makedirs(path)
+    with open(f"{path}/part-0.parquet", "w") as file:
+        file.write("not parquet")
+    with pytest.raises(Exception):
+        run.rows("broken", schema).collect()
+
+
 def _batch_decoded(spark, folder):
     raw = spark.read.parquet(f"{folder}/feed_messages.parquet")
     return fd.decoded(fd.distinct_records(raw))
