@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from postlens.llm.bpe import decode_tokens, encode_texts, read_ranks
+from postlens.llm.bpe import read_ranks, round_trip
 from postlens.llm.decontamination import build_index, contamination, find_phrases
 from postlens.llm.jaccard_join import near_duplicate_groups
 from postlens.llm.queries import held_out, tokenizer_path
@@ -53,8 +53,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their token ids, and whether these decode to the same text."""
     vocab = read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return (decode_tokens(encode_texts(docs, vocab), vocab)
-            .withColumn("restored", F.col("decoded") == text).drop("decoded"))
+    return round_trip(docs, vocab).withColumn("restored", F.col("decoded") == text).drop("decoded")
 
 
 STAGES = [

@@ -267,7 +267,7 @@ def distinct_pieces(column, special: dict[str, int]) -> Pieces:
 
 
 def _encode(vocab: Broadcast, column: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, column):
+    for batch in bounded_batches(batches, column, 6 << 20):
         pieces = distinct_pieces(batch.column(column), vocab.value.special)
         ids, offsets = fold_merges(vocab.value, pieces.data, pieces.offsets)
         ids, bounds = gather(ids, offsets, pieces.index)
@@ -285,19 +285,32 @@ def _decode(vocab: Broadcast, column: int, batches: Iterator[pa.RecordBatch]) ->
             None, pa.py_buffer(bounds[first].astype(np.int32)), pa.py_buffer(data)]))
 
 
-def _with_column(docs: DataFrame, name: str, kind, source: str, function, vocab: Vocabulary) -> DataFrame:
-    docs = docs.drop(name)
+def _encode_and_decode(vocab: Broadcast, column: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _encode(vocab, column, batches):
+        yield from _decode(vocab, batch.num_columns - 1, iter([batch]))
+
+
+_IDS, _DECODED = StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())
+
+
+def _with_columns(docs: DataFrame, added: list[StructField], source: str, function, vocab: Vocabulary) -> DataFrame:
+    docs = docs.drop(*(field.name for field in added))
     shared = docs.sparkSession.sparkContext.broadcast(vocab)
     return docs.mapInArrow(partial(function, shared, docs.columns.index(source)),
-                           StructType([*docs.schema.fields, StructField(name, kind)]))
+                           StructType([*docs.schema.fields, *added]))
 
 
 def encode_texts(docs: DataFrame, vocab: Vocabulary, column: str = "text") -> DataFrame:
     """``docs`` with the ids of every text in ``token_ids``; a null text has none."""
-    return _with_column(docs, "token_ids", ArrayType(IntegerType()), column, _encode, vocab)
+    return _with_columns(docs, [_IDS], column, _encode, vocab)
 
 
 def decode_tokens(docs: DataFrame, vocab: Vocabulary, column: str = "token_ids") -> DataFrame:
     """``docs`` with the bytes that the token ids stand for in ``decoded``."""
     filled = docs.withColumn(column, F.coalesce(column, F.array().cast("array<int>")))
-    return _with_column(filled, "decoded", BinaryType(), column, _decode, vocab)
+    return _with_columns(filled, [_DECODED], column, _decode, vocab)
+
+
+def round_trip(docs: DataFrame, vocab: Vocabulary, column: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids`` and ``decoded`` as above, from one pass over the texts."""
+    return _with_columns(docs, [_IDS, _DECODED], column, _encode_and_decode, vocab)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postlens.llm.bpe import decode_tokens, encode_texts, read_merges, read_ranks
+from postlens.llm.bpe import read_merges, read_ranks, round_trip
 from postlens.llm.chat import chat_digests, format_chats
 from postlens.llm.decontamination import build_index, contamination, find_phrases
 from postlens.llm.jaccard_join import near_duplicate_groups
@@ -83,9 +83,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both."""
     vocab = read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizers))
-    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocab).drop("text")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode_tokens(encoded, vocab).select(
+    return round_trip(docs, vocab).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -8,7 +8,7 @@ from made_up import corpus, plain
 from tokenizers import Tokenizer
 
 from postlens.llm import queries
-from postlens.llm.bpe import PIECES, decode_tokens, encode_texts, read_merges, read_ranks
+from postlens.llm.bpe import PIECES, decode_tokens, encode_texts, read_merges, read_ranks, round_trip
 from postlens.llm.chat import chat_digests, format_chats, read_turns
 from postlens.llm.decontamination import build_index, contamination, find_near, find_phrases
 from postlens.llm.quality_rules import kept_by, learn_rules
@@ -30,7 +30,9 @@ def test_tokens_equal_the_library_and_decode(spark):
              enumerate(zip(vocab.offsets[:-1], vocab.offsets[1:], strict=True))}
     library = tiktoken.Encoding("own", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
     docs = spark.createDataFrame([(t, 1) for t in _odd_texts()], "text string, token_ids int")
-    for row in decode_tokens(encode_texts(docs, vocab), vocab).collect():
+    in_steps, at_once = decode_tokens(encode_texts(docs, vocab), vocab).collect(), round_trip(docs, vocab).collect()
+    assert in_steps == at_once
+    for row in at_once:
         assert row.token_ids == library.encode_ordinary(row.text or "")
         assert bytes(row.decoded).decode() == (row.text or "")
 
