@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -82,6 +82,5 @@ def tfidf(terms: DataFrame, vocab_idf: DataFrame) -> DataFrame:
     L2 length over its vocabulary terms."""
     raw = (terms.join(vocab_idf.select("sentiment", "term", "idf"), ["sentiment", "term"])
            .withColumn("raw", F.col("tf") * F.col("idf")))
-    norms = raw.groupBy("post_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("_norm"))
-    return (raw.join(norms, "post_id")
-            .select("post_id", "sentiment", "term", (F.col("raw") / F.col("_norm")).alias("weight")))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("post_id")))
+    return raw.select("post_id", "sentiment", "term", (F.col("raw") / norm).alias("weight"))

@@ -1,103 +1,90 @@
 """Non-negative matrix factorisation of TF-IDF tables by multiplicative updates
 (Lee and Seung, "Algorithms for Non-negative Matrix Factorization", 2000).
 
-Every matrix is a long table, so nothing is ever dense or local:
+Nothing is ever dense or local; a factor holds one row per post or term:
 
     X  (sentiment, post_id, term, x)    the sparse TF-IDF entries
-    W  (sentiment, post_id, topic, w)   post-topic weights
-    H  (sentiment, term, topic, h)      topic-term weights
+    W  (sentiment, post_id, w)          a post's weights, an array by topic
+    H  (sentiment, term, h)             a term's weights, an array by topic
 
 An update is joins and grouped sums:
 
     H <- H * (W'X) / (W'W H + eps)      W <- W * (X H') / (W H H' + eps)
 
-W'X and XH' are joins of X with one factor summed by key; the k x k Gram
-matrices W'W and HH' are grouped sums with one row per (label, topic, topic),
-so they are tiny and broadcast. All labels are fitted together.
+W'X and XH' are joins of X with one factor, summed by key; the k x k Gram
+matrices W'W and HH' are sums over one factor's rows and have one row per
+label, so they are tiny and broadcast. All labels are fitted together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPS = 1e-9
-# Factors of dying topics shrink faster than geometrically; within a few
-# rounds their products (up to three factors deep) underflow into subnormal
-# doubles, where arithmetic is orders of magnitude slower. Values below this
-# floor are flushed to zero, which the updates then keep; next to weights of
-# order 1e-3..1 they carry no information.
-TINY = 1e-100
 
 
-def _flush(v):
-    return F.when(v < TINY, F.lit(0.0)).otherwise(v)
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, v: total + v)
 
 
-def _gram(factor: DataFrame, key: str, value: str) -> DataFrame:
-    """(sentiment, topic, other, g): sum over ``key`` of value[topic] * value[other].
+def _gram(factor: DataFrame, value: str, k: int) -> DataFrame:
+    """(sentiment, g): for each two topics the sum of their weights' products."""
+    v = F.col(value)
+    return factor.groupBy("sentiment").agg(F.array(*[
+        F.array(*[F.sum(v[min(i, j)] * v[max(i, j)]) for j in range(k)]) for i in range(k)]).alias("g"))
 
-    k x k per label; at most 100 rows per key are emitted and summed with a
-    partial aggregate, and the result holds labels * k * k rows.
-    """
-    a = factor.select("sentiment", key, "topic", F.col(value).alias("_a"))
-    b = factor.select("sentiment", key, F.col("topic").alias("other"), F.col(value).alias("_b"))
-    return (a.join(b, ["sentiment", key])
-            .groupBy("sentiment", "topic", "other").agg(F.sum(F.col("_a") * F.col("_b")).alias("g")))
+
+def _updated(x: DataFrame, other: DataFrame, other_key: str, other_value: str,
+             factor: DataFrame, key: str, value: str, k: int, eps: float) -> DataFrame:
+    """``factor`` after one multiplicative update against ``other``."""
+    weights = F.col(other_value)
+    products = (x.join(other, ["sentiment", other_key]).groupBy("sentiment", key)
+                .agg(F.array(*[F.sum(F.col("x") * weights[i]) for i in range(k)]).alias("_products")))
+    own = F.col(value)
+    raised = F.zip_with(own, F.coalesce("_products", F.array_repeat(F.lit(0.0), k)), lambda a, b: a * b)
+    modelled = F.transform("g", lambda row: _dot(row, own))
+    return (factor.join(products, ["sentiment", key], "left")
+            .join(F.broadcast(_gram(other, other_value, k)), "sentiment")
+            .select("sentiment", key, F.zip_with(raised, modelled, lambda a, b: a / (b + eps)).alias(value)))
 
 
-def update_h(x: DataFrame, w: DataFrame, h: DataFrame, eps: float = EPS) -> DataFrame:
+def update_h(x: DataFrame, w: DataFrame, h: DataFrame, k: int, eps: float = EPS) -> DataFrame:
     """One multiplicative update of H."""
-    wtx = (x.join(w, ["sentiment", "post_id"])
-           .groupBy("sentiment", "term", "topic").agg(F.sum(F.col("x") * F.col("w")).alias("wtx")))
-    gram = _gram(w, "post_id", "w")
-    wtwh = (h.select("sentiment", "term", F.col("topic").alias("other"), "h")
-            .join(F.broadcast(gram), ["sentiment", "other"])
-            .groupBy("sentiment", "term", "topic").agg(F.sum(F.col("g") * F.col("h")).alias("wtwh")))
-    return (h.join(wtx, ["sentiment", "term", "topic"], "left")
-            .join(wtwh, ["sentiment", "term", "topic"], "left")
-            .select("sentiment", "term", "topic",
-                    _flush(F.col("h") * F.coalesce(F.col("wtx"), F.lit(0.0))
-                           / (F.coalesce(F.col("wtwh"), F.lit(0.0)) + eps)).alias("h")))
-
-
-def update_w(x: DataFrame, w: DataFrame, h: DataFrame, eps: float = EPS) -> DataFrame:
+    return _updated(x, w, "post_id", "w", h, "term", "h", k, eps)
+
+
+def update_w(x: DataFrame, w: DataFrame, h: DataFrame, k: int, eps: float = EPS) -> DataFrame:
     """One multiplicative update of W."""
-    xht = (x.join(h, ["sentiment", "term"])
-           .groupBy("sentiment", "post_id", "topic").agg(F.sum(F.col("x") * F.col("h")).alias("xht")))
-    gram = _gram(h, "term", "h")
-    whht = (w.select("sentiment", "post_id", F.col("topic").alias("other"), "w")
-            .join(F.broadcast(gram), ["sentiment", "other"])
-            .groupBy("sentiment", "post_id", "topic").agg(F.sum(F.col("g") * F.col("w")).alias("whht")))
-    return (w.join(xht, ["sentiment", "post_id", "topic"], "left")
-            .join(whht, ["sentiment", "post_id", "topic"], "left")
-            .select("sentiment", "post_id", "topic",
-                    _flush(F.col("w") * F.coalesce(F.col("xht"), F.lit(0.0))
-                           / (F.coalesce(F.col("whht"), F.lit(0.0)) + eps)).alias("w")))
+    return _updated(x, h, "term", "h", w, "post_id", "w", k, eps)
 
 
-def topics(k: int):
-    return F.explode(F.sequence(F.lit(0), F.lit(k - 1)))
+def by_topic(k: int, weight) -> Column:
+    """An array of ``weight(topic)`` for topics 0 to k - 1."""
+    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), weight)
 
 
 def hashed_start(keys: DataFrame, key: str, k: int, seed: int, out: str) -> DataFrame:
     """Deterministic positive start values in [0.1, 1.1) from a hash of
     (key, topic, seed), so no global numbering is needed."""
-    return (keys.select("sentiment", key, topics(k).alias("topic"))
-            .withColumn(out, 0.1 + F.pmod(F.xxhash64(key, "topic", F.lit(seed)), F.lit(1000)) / 1000.0))
+    return keys.select("sentiment", key, by_topic(
+        k, lambda topic: 0.1 + F.pmod(F.xxhash64(F.col(key), topic, F.lit(seed)), F.lit(1000)) / 1000.0).alias(out))
+
+
+def topic_weights(factor: DataFrame, key: str, value: str) -> DataFrame:
+    """(sentiment, topic, key, weight), topics numbered from 1."""
+    return (factor.select("sentiment", key, F.posexplode(value).alias("topic", "weight"))
+            .select("sentiment", (F.col("topic") + 1).alias("topic"), key, "weight"))
 
 
-def reconstruction_error(x: DataFrame, w: DataFrame, h: DataFrame) -> DataFrame:
+def reconstruction_error(x: DataFrame, w: DataFrame, h: DataFrame, k: int) -> DataFrame:
     """Squared Frobenius error per label over the stored entries of X plus
     the model mass: ||X||^2 - 2 <X, WH> + <W'W, HH'>."""
-    wh = (x.join(w, ["sentiment", "post_id"]).join(h, ["sentiment", "term", "topic"])
-          .groupBy("sentiment", "post_id", "term", "x").agg(F.sum(F.col("w") * F.col("h")).alias("wh")))
-    cross = wh.groupBy("sentiment").agg(
-        F.sum(F.col("x") * F.col("x")).alias("xx"), F.sum(F.col("x") * F.col("wh")).alias("xwh"))
-    gw = _gram(w, "post_id", "w")
-    gh = _gram(h, "term", "h").withColumnRenamed("g", "gh")
-    model = gw.join(gh, ["sentiment", "topic", "other"]).groupBy("sentiment").agg(
-        F.sum(F.col("g") * F.col("gh")).alias("mm"))
+    cross = (x.join(w, ["sentiment", "post_id"]).join(h, ["sentiment", "term"])
+             .groupBy("sentiment").agg(F.sum(F.col("x") * F.col("x")).alias("xx"),
+                                       F.sum(F.col("x") * _dot(F.col("w"), F.col("h"))).alias("xwh")))
+    model = _gram(w, "w", k).join(_gram(h, "h", k).withColumnRenamed("g", "gh"), "sentiment").select(
+        "sentiment", _dot(F.flatten("g"), F.flatten("gh")).alias("mm"))
     return cross.join(model, "sentiment").select(
         "sentiment", (F.col("xx") - 2 * F.col("xwh") + F.col("mm")).alias("error"))
 
@@ -124,6 +111,6 @@ def factorise(x: DataFrame, work: str, k: int = 10, iterations: int = 20,
     w = _table(hashed_start(posts, "post_id", k, seed, "w"), f"{work}/w0")
     h = _table(hashed_start(terms, "term", k, seed + 1, "h"), f"{work}/h0")
     for i in range(1, iterations + 1):
-        h = _table(update_h(x, w, h), f"{work}/h{i}")
-        w = _table(update_w(x, w, h), f"{work}/w{i}")
+        h = _table(update_h(x, w, h, k), f"{work}/h{i}")
+        w = _table(update_w(x, w, h, k), f"{work}/w{i}")
     return w, h

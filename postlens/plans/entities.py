@@ -71,16 +71,16 @@ def hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ent.hashtag_counts(Inputs(spark, folder).posts)
 
 
-def top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
-    return ent.ranked(hashtag_counts(spark, folder), "hashtag", 5)
+def top_hashtags(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return ent.ranked(hashtag_counts(spark, folder), "hashtag", k)
 
 
 def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ent.mention_counts(Inputs(spark, folder).posts)
 
 
-def top_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    return ent.ranked(mention_counts(spark, folder), "mention", 5)
+def top_mentions(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return ent.ranked(mention_counts(spark, folder), "mention", k)
 
 
 def related_hashtags(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:

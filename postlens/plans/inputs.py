@@ -11,8 +11,6 @@ from postlens.operators.posts import DEFAULT_TERMS, distinct_posts, search_inges
 from postlens.sources import tables
 from postlens.sources.tables import WordTables
 
-_LEXICON_CACHE: dict = {}
-
 
 class Inputs:
     """Lazily read tables of one folder."""
@@ -36,11 +34,8 @@ class Inputs:
 
     @cached_property
     def lex(self) -> Lexicons:
-        """Word lookups; built once per folder and session."""
-        key = (id(self.spark), self.folder)
-        if key not in _LEXICON_CACHE:
-            _LEXICON_CACHE[key] = Lexicons.from_tables(self.words)
-        return _LEXICON_CACHE[key]
+        """Word lookups, from the word tables as they are now."""
+        return Lexicons.from_tables(self.words)
 
     def post_table(self, terms: str = DEFAULT_TERMS) -> DataFrame:
         """The clean post table (search_ingest) for ``terms``."""

@@ -60,13 +60,11 @@ def nmf_one_step(spark: SparkSession, folder: str, k: int = N_TOPICS) -> DataFra
     rows = dense_index(x.select("sentiment", "post_id").distinct(), ["sentiment"], "post_id", "r")
     cols = dense_index(x.select("sentiment", "term").distinct(), ["sentiment"], "term", "s",
                        key=string_order_key(F.col("term")))
-    w = rows.select("sentiment", "post_id", tp.topics(k).alias("topic"), "r").select(
-        "sentiment", "post_id", "topic", (1 + F.pmod(F.col("r") + F.col("topic"), F.lit(10)) / 10.0).alias("w"))
-    h = cols.select("sentiment", "term", tp.topics(k).alias("topic"), "s").select(
-        "sentiment", "term", "topic",
-        (1 + F.pmod(3 * F.col("s") + F.col("topic"), F.lit(10)) / 10.0).alias("h"))
-    return tp.update_h(x, w, h).select(
-        "sentiment", (F.col("topic") + 1).cast("int").alias("topic"), "term", F.col("h").alias("weight"))
+    w = rows.select("sentiment", "post_id", tp.by_topic(
+        k, lambda topic: 1 + F.pmod(F.col("r") + topic, F.lit(10)) / 10.0).alias("w"))
+    h = cols.select("sentiment", "term", tp.by_topic(
+        k, lambda topic: 1 + F.pmod(3 * F.col("s") + topic, F.lit(10)) / 10.0).alias("h"))
+    return tp.topic_weights(tp.update_h(x, w, h, k), "term", "h").select("sentiment", "topic", "term", "weight")
 
 
 def _fitted(spark: SparkSession, folder: str, k: int, iterations: int):
@@ -80,11 +78,10 @@ def topic_model(spark: SparkSession, folder: str, k: int = N_TOPICS, iterations:
     term) and post-topic weights (factor 'post', item the post id), topics
     numbered from 1."""
     w, h = _fitted(spark, folder, k, iterations)
-    terms = h.select("sentiment", (F.col("topic") + 1).cast("int").alias("topic"),
-                     F.lit("term").alias("factor"), F.col("term").alias("item"), F.col("h").alias("weight"))
-    posts = w.select("sentiment", (F.col("topic") + 1).cast("int").alias("topic"),
-                     F.lit("post").alias("factor"), F.col("post_id").cast("string").alias("item"),
-                     F.col("w").alias("weight"))
+    terms = tp.topic_weights(h, "term", "h").select(
+        "sentiment", "topic", F.lit("term").alias("factor"), F.col("term").alias("item"), "weight")
+    posts = tp.topic_weights(w, "post_id", "w").select(
+        "sentiment", "topic", F.lit("post").alias("factor"), F.col("post_id").cast("string").alias("item"), "weight")
     return terms.unionByName(posts)
 
 
@@ -92,10 +89,8 @@ def topic_terms(spark: SparkSession, folder: str, k: int = N_TOPICS, iterations:
                 top: int = TOP_TERMS) -> DataFrame:
     """The ten heaviest terms of each topic, rank 1 the heaviest."""
     _, h = _fitted(spark, folder, k, iterations)
-    ranked = ent.ranked_within(h.withColumnRenamed("h", "weight"), ["sentiment", "topic"], "term", top,
-                               by="weight")
-    return ranked.select("sentiment", (F.col("topic") + 1).cast("int").alias("topic"),
-                         F.col("rank").cast("int").alias("rank"), "term", "weight")
+    ranked = ent.ranked_within(tp.topic_weights(h, "term", "h"), ["sentiment", "topic"], "term", top, by="weight")
+    return ranked.select("sentiment", "topic", F.col("rank").cast("int").alias("rank"), "term", "weight")
 
 
 def word_cooccurrence(spark: SparkSession, folder: str, min_posts: int = 5) -> DataFrame:

@@ -85,9 +85,14 @@ class FeedRun:
         return reader.parquet(folder)
 
     def stream(self) -> DataFrame:
-        """The feed as a stream of distinct, classified records."""
+        """The feed as a stream of distinct, classified records.
+
+        A topic holds each offset once, so only dumps of it, which may
+        overlap, need state to drop repeated records."""
         records = self.records()
-        if self.dedup_within:
+        if self.kafka_options:
+            distinct = records
+        elif self.dedup_within:
             distinct = (records.withWatermark("timestamp", self.dedup_within)
                         .dropDuplicatesWithinWatermark(fd.RECORD_KEY))
         else:

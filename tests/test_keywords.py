@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from postlens.operators import keywords as kw
 from postlens.operators import topics as tp
 from postlens.operators.indexing import dense_index, string_order_key
-from postlens.plans import keywords
+from postlens.plans import keywords, sentiment
 from postlens.plans.inputs import Inputs
 
 
@@ -28,6 +29,53 @@ def test_keyword_idf_bounds(spark, small):
     assert rows and all(2 <= r.df <= 10 and len(r.term) >= 2 for r in rows)
 
 
+def _labelled_words(spark, folder):
+    """{post_id: (label, words of two letters or more)} from the scored posts."""
+    return {r.post_id: (r.sentiment, [t for t in r.clean_text.split() if len(t) > 1])
+            for r in sentiment.sentiment_scores(spark, folder).collect() if r.sentiment}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_vocabularies_and_weights_value_by_value(spark, request, which):
+    folder = request.getfixturevalue(which)
+    posts = _labelled_words(spark, folder)
+    size = Counter(label for label, _ in posts.values())
+    df = Counter((label, t) for label, words in posts.values() for t in set(words))
+    idf = {(label, t): math.log((1 + size[label]) / (1 + n)) + 1 for (label, t), n in df.items()}
+    keywords_df = {key: n for key, n in df.items() if 2 <= n <= 10}
+    assert {(r.sentiment, r.term): r.df for r in keywords.bounded_vocabulary(spark, folder).collect()} == keywords_df
+    found = {(r.sentiment, r.term): (r.df, r.idf) for r in keywords.keyword_idf(spark, folder).collect()}
+    assert {key: n for key, (n, _) in found.items()} == keywords_df
+    assert all(value == pytest.approx(idf[key]) for key, (_, value) in found.items())
+
+    bounds = {"Positive": (10, 100, 4), "Negative": (1, 11, 4), "Neutral": (1, 100, 2)}
+    expected = {}
+    for post_id, (label, words) in posts.items():
+        low, high, length = bounds[label]
+        raw = {t: n * idf[label, t] for t, n in Counter(words).items()
+               if low <= df[label, t] <= high and len(t) >= length}
+        norm = math.sqrt(sum(v * v for v in raw.values()))
+        expected |= {(post_id, label, t): v / norm for t, v in raw.items()}
+    weights = {(r.post_id, r.sentiment, r.term): r.weight for r in keywords.tfidf_weights(spark, folder).collect()}
+    assert weights == pytest.approx(expected)
+
+
+def test_topic_terms_are_the_heaviest_of_the_model(spark, small):
+    model = keywords.topic_model(spark, small, k=3, iterations=2).collect()
+    entries = keywords.tfidf_weights(spark, small).collect()
+    assert len(model) == 3 * (len({(r.sentiment, r.term) for r in entries}) + len({r.post_id for r in entries}))
+    by_topic = {}
+    for r in model:
+        if r.factor == "term":
+            by_topic.setdefault((r.sentiment, r.topic), []).append((-r.weight, r.item))
+    terms = {}
+    for r in keywords.topic_terms(spark, small, k=3, iterations=2).orderBy("rank").collect():
+        terms.setdefault((r.sentiment, r.topic), []).append(-r.weight)
+    assert terms.keys() == by_topic.keys()
+    for key, weights in terms.items():
+        assert weights == pytest.approx([w for w, _ in sorted(by_topic[key])[:10]])
+
+
 def test_tfidf_rows_have_unit_length(spark, small):
     norms = (keywords.tfidf_weights(spark, small).groupBy("post_id")
              .agg(F.sum(F.col("weight") * F.col("weight")).alias("s")).collect())
@@ -73,10 +121,10 @@ def test_factorisation_recovers_planted_topics(spark, scratch_dir):
             rows.append(("Positive", p, w, 1.0 + ((p + i) % 3) / 10))
     x = spark.createDataFrame(rows, "sentiment string, post_id long, term string, x double")
     w, h = tp.factorise(x, scratch_dir, k=3, iterations=6)
-    assert h.where("h < 0").count() == 0 and w.where("w < 0").count() == 0
+    assert h.where("exists(h, v -> v < 0)").count() == 0 and w.where("exists(w, v -> v < 0)").count() == 0
     top = {}
-    for r in h.collect():
-        top.setdefault(r.topic, []).append((r.h, r.term))
+    for r in tp.topic_weights(h, "term", "h").collect():
+        top.setdefault(r.topic, []).append((r.weight, r.term))
     groups = {frozenset(t for _, t in sorted(v, reverse=True)[:5]) for v in top.values()}
     assert groups == {frozenset(v) for v in vocab}
 
@@ -86,7 +134,7 @@ def test_updates_do_not_raise_the_error(spark, small, scratch_dir):
     errors = []
     for it in (1, 3):
         w, h = tp.factorise(table, f"{scratch_dir}/{it}", k=4, iterations=it)
-        errors.append({r.sentiment: r.error for r in tp.reconstruction_error(table, w, h).collect()})
+        errors.append({r.sentiment: r.error for r in tp.reconstruction_error(table, w, h, 4).collect()})
     for label in errors[0]:
         assert errors[1][label] <= errors[0][label] + 1e-6
 
