@@ -13,7 +13,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round takes the least label among an id's neighbours, then the label of that
     label, so a chain of length n needs about log n rounds.
     """
-    both = cut_lineage(edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct(), "graph-edges")
+    # one pass over the edges, which may be costly to find; a union would find them twice
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = cut_lineage(edges.where("a != b").select(F.inline(ways)).distinct(), "graph-edges")
     labels = cut_lineage(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("least"))
                          .select("id", F.least("id", "least").alias("component")), "graph-labels")
     while True:
