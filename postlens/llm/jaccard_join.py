@@ -1,7 +1,8 @@
 """Near-duplicate texts: a Jaccard join of word shingles with signature trees.
 
 Documents with equal shingle sets are folded into one. Those that might be similar are
-gathered first: their least-hashed shingles meet in shards, where sketches are compared.
+gathered first: the rarest shingles of their sketches meet in shards, where sketches are
+compared.
 What hangs together goes to one task with whole sets, which are compared exactly. Both
 comparisons walk a signature tree against itself and skip what is already connected.
 """
@@ -12,16 +13,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from postlens.llm.byte_text import SPACED_WORDS, U64, PrefixHashes, find_words, lowered, mixed, text_slices
 from postlens.llm.components import connected_components
 from postlens.session import cut_lineage
 
-#: Least-hashed shingles kept of every set, and how many of them lead to shards. Sets
-#: with a Jaccard similarity of 0.8 share none of 32, or fewer than 28 of 64, less
-#: often than once in 10^10 pairs: as rare as two shingles with one hash.
-SKETCH, ROUTES, SHARED = 64, 32, 28
+#: Least-hashed shingles kept of every set, and how many of them similar sets share.
+#: Sets with a Jaccard similarity of 0.8 share fewer than 28 of 64 less often than once
+#: in 10^10 pairs: as rare as two shingles with one hash.
+SKETCH, SHARED = 64, 28
 #: Sets compared in one task; larger groups are dealt out as pairs of parts.
 TASK_SETS = 20_000
 
@@ -211,6 +212,26 @@ def _similar(rows: pa.Table) -> pa.Table:
     return _stars(ids[order], groups)
 
 
+def _routes(reps: DataFrame) -> DataFrame:
+    """(rep, token): the sketch tokens by which each set meets those like it.
+
+    Two sketches of L tokens that share k have one of their L - k + 1 rarest in common.
+    Tokens of one set alone are the rarest and lead nowhere, so a set that has only a
+    passage in common with others is not compared with them, however many they are.
+    """
+    tokens = reps.select("rep", "n_shingles", F.size("sketch").alias("length"), F.explode("sketch").alias("token"))
+    # a table of its own, so that Spark can split a token that very many sets have
+    common = cut_lineage(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
+    # sets of up to 51 shingles and those like them are whole in their sketches
+    rarest = F.when(F.col("n_shingles") * 5 <= SKETCH * 4, F.floor(F.col("n_shingles") / 5) + 1).otherwise(
+        F.col("length") - SHARED + 1)
+    own = Window.partitionBy("rep")
+    return (tokens.join(common, "token")
+            .withColumn("alone", F.col("length") - F.count("*").over(own))
+            .withColumn("place", F.row_number().over(own.orderBy("n", "token")))
+            .where(F.col("alone") + F.col("place") <= rarest).select("rep", "token"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document (doc_id, text).
 
@@ -226,12 +247,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     usable = described.where("n_shingles > 0 and doc_id is not null")
     reps = cut_lineage(usable.groupBy(*key).agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch")),
                        "shingle-sets")
-    # a set of n tokens and one like it share one of the first n / 5 + 1
-    routes = F.least(F.lit(ROUTES), F.floor(F.col("n_shingles") / 5).cast("int") + 1)
-    tokens = reps.select("rep", F.explode(F.slice("sketch", F.lit(1), routes)).alias("token"))
-    common = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
     shards = reps.count() // 2_000 + 1
-    maybe = (tokens.join(common, "token").join(reps.select("rep", "n_shingles", "sketch"), "rep")
+    maybe = (_routes(reps).join(reps.select("rep", "n_shingles", "sketch"), "rep")
              .groupBy(F.pmod(F.xxhash64("token"), F.lit(shards))).applyInArrow(lambda t: _maybe_similar(t), "a long, b long"))
     clusters = connected_components(maybe)
     sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
