@@ -146,9 +146,11 @@ def kpi_summary(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) ->
         (F.sum("texts") / F.count(F.lit(1))).cast("double").alias("avg_texts_per_author"))
 
 
-def posts_by_location(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:
+def posts_by_location(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS,
+                      min_texts: int = 0) -> DataFrame:
+    """Distinct texts per location, for locations with at least ``min_texts``."""
     return (Inputs(spark, folder).post_table(terms).groupBy("location")
-            .agg(F.count_distinct("text").alias("n_texts")))
+            .agg(F.count_distinct("text").alias("n_texts")).where(F.col("n_texts") >= min_texts))
 
 
 def posts_per_day(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:
