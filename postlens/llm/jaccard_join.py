@@ -2,9 +2,9 @@
 
 Documents with equal shingle sets are folded into one. Those that might be similar are
 gathered first: the rarest shingles of their sketches meet in shards, where sketches are
-compared.
-What hangs together goes to one task with whole sets, which are compared exactly. Both
-comparisons walk a signature tree against itself and skip what is already connected.
+compared. Sets that meet by a shingle too common for one task are gathered as they are.
+What hangs together is compared exactly, with whole sets, in one task or in bounded parts.
+Both comparisons walk a signature tree against itself and skip what is already connected.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from postlens.llm.byte_text import SPACED_WORDS, U64, PrefixHashes, find_words, lowered, mixed, text_slices
 from postlens.llm.components import connected_components
@@ -23,8 +24,8 @@ from postlens.session import cut_lineage
 #: Sets with a Jaccard similarity of 0.8 share fewer than 28 of 64 less often than once
 #: in 10^10 pairs: as rare as two shingles with one hash.
 SKETCH, SHARED = 64, 28
-#: Sets compared in one task; larger groups are dealt out as pairs of parts.
-TASK_SETS = 20_000
+#: Sets, and bytes of their texts, in a part of a group; larger groups are dealt out in parts.
+TASK_SETS, TASK_BYTES = 20_000, 1 << 24
 
 _FANOUT, _BITS = 8, 4096
 
@@ -164,6 +165,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.concatenate(([0], np.cumsum([*map(len, sketches)]))).astype(np.int32)
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
+            "n_bytes": pc.binary_length(batch.column("text")).cast(pa.int64()),
             "key_a": pa.array([a for a, _ in keys], pa.int64()), "key_b": pa.array([b for _, b in keys], pa.int64()),
             "sketch": pa.ListArray.from_arrays(first, pa.array(np.concatenate([*sketches, np.zeros(0, np.int64)])))})
 
@@ -212,24 +214,69 @@ def _similar(rows: pa.Table) -> pa.Table:
     return _stars(ids[order], groups)
 
 
-def _routes(reps: DataFrame) -> DataFrame:
-    """(rep, token): the sketch tokens by which each set meets those like it.
+def _candidates(reps: DataFrame) -> DataFrame:
+    """(a, b): links between sets that may be similar, by the sketch tokens where they meet.
 
     Two sketches of L tokens that share k have one of their L - k + 1 rarest in common.
     Tokens of one set alone are the rarest and lead nowhere, so a set that has only a
     passage in common with others is not compared with them, however many they are.
+    Sets that meet by a token of more than TASK_SETS sets are linked without a look at
+    their sketches, through the first set that has it.
     """
     tokens = reps.select("rep", "n_shingles", F.size("sketch").alias("length"), F.explode("sketch").alias("token"))
     # a table of its own, so that Spark can split a token that very many sets have
-    common = cut_lineage(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
+    common = cut_lineage(tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("rep").alias("first"))
+                         .where("n > 1"), "shared-shingles")
     # sets of up to 51 shingles and those like them are whole in their sketches
     rarest = F.when(F.col("n_shingles") * 5 <= SKETCH * 4, F.floor(F.col("n_shingles") / 5) + 1).otherwise(
         F.col("length") - SHARED + 1)
     own = Window.partitionBy("rep")
-    return (tokens.join(common, "token")
-            .withColumn("alone", F.col("length") - F.count("*").over(own))
-            .withColumn("place", F.row_number().over(own.orderBy("n", "token")))
-            .where(F.col("alone") + F.col("place") <= rarest).select("rep", "token"))
+    routes = (tokens.join(common, "token")
+              .withColumn("alone", F.col("length") - F.count("*").over(own))
+              .withColumn("place", F.row_number().over(own.orderBy("n", "token")))
+              .where(F.col("alone") + F.col("place") <= rarest).select("rep", "token", "n", "first"))
+    crowded = F.col("n") > TASK_SETS
+    crowds = not common.where(crowded).isEmpty()
+    if crowds:
+        routes = cut_lineage(routes, "shingle-routes")
+    shards = reps.count() // 2_000 + 1
+    links = (routes.where(~crowded).select("rep", "token").join(reps.select("rep", "n_shingles", "sketch"), "rep")
+             .groupBy(F.pmod(F.xxhash64("token"), F.lit(shards)))
+             .applyInArrow(lambda t: _maybe_similar(t), "a long, b long"))
+    return links.union(routes.where(crowded).select("first", "rep")) if crowds else links
+
+
+def _parts() -> Column:
+    """Parts for a group of ``n`` sets with ``n_bytes`` of text."""
+    return F.greatest(F.ceil(F.col("n") / TASK_SETS), F.ceil(F.col("n_bytes") / TASK_BYTES), F.lit(1))
+
+
+def _still_apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """(rep, component, x, y): ``members`` (rep, component, n_bytes) dealt out so that any
+    two of a component that ``found`` has not connected meet in a pair of blocks x, y.
+
+    A block has a part of one large group, or several small groups. Blocks of the same
+    large group need not meet, so a family of copies is dealt out in proportion to its size.
+    """
+    groups = members.join(found.select(F.col("id").alias("rep"), F.col("component").alias("group")), "rep", "left") \
+        .withColumn("group", F.coalesce("group", "rep"))
+    measures = F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes")
+    sizes = groups.groupBy("component", "group").agg(*measures)
+    large = (F.col("n") * 2 > TASK_SETS) | (F.col("n_bytes") * 2 > TASK_BYTES)
+    rest = sizes.where(~large).groupBy("component").agg(F.sum("n").alias("n"), F.sum("n_bytes").alias("n_bytes"))
+    parts = sizes.where(large).select("component", "group", _parts().alias("parts"))
+    shared = rest.select("component", _parts().alias("shared_parts"))
+    block = F.when(F.col("parts").isNotNull(), F.struct(
+        F.lit(True).alias("large"), F.col("group").alias("of"), F.pmod(F.xxhash64("rep"), "parts").alias("part"))).otherwise(
+        F.struct(F.lit(False).alias("large"), F.lit(0).cast("long").alias("of"),
+                 F.pmod(F.xxhash64("group"), "shared_parts").alias("part")))
+    placed = cut_lineage(groups.join(parts, ["component", "group"], "left").join(shared, "component", "left")
+                         .select("rep", "component", block.alias("block")), "text-blocks")
+    blocks = placed.select("component", "block").distinct()
+    pairs = (blocks.withColumnRenamed("block", "x").join(blocks.withColumnRenamed("block", "y"), "component")
+             .where("x <= y and not (x.large and y.large and x.of = y.of)")
+             .withColumn("block", F.explode(F.array_distinct(F.array("x", "y")))))
+    return placed.join(pairs, ["component", "block"]).select("rep", "component", "x", "y")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -243,24 +290,31 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     key = ["n_shingles", "key_a", "key_b"]
     described = cut_lineage(docs.mapInArrow(
-        _describe, "doc_id long, n_shingles long, key_a long, key_b long, sketch array<long>"), "shingle-sketches")
+        _describe, "doc_id long, n_shingles long, n_bytes long, key_a long, key_b long, sketch array<long>"), "shingle-sketches")
     usable = described.where("n_shingles > 0 and doc_id is not null")
-    reps = cut_lineage(usable.groupBy(*key).agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch")),
-                       "shingle-sets")
-    shards = reps.count() // 2_000 + 1
-    maybe = (_routes(reps).join(reps.select("rep", "n_shingles", "sketch"), "rep")
-             .groupBy(F.pmod(F.xxhash64("token"), F.lit(shards))).applyInArrow(lambda t: _maybe_similar(t), "a long, b long"))
-    clusters = connected_components(maybe)
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
-    parts = (clusters.join(sizes, "component").withColumn("parts", F.ceil(F.col("n") / TASK_SETS).cast("int"))
-             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select(F.col("id").alias("rep"), "component", F.least("own", "other").alias("part_a"),
-                     F.greatest("own", "other").alias("part_b")))
-    texts = (parts.join(reps.select("rep", "key_a", "key_b"), "rep")
-             .join(docs, F.col("rep") == F.col("doc_id")).drop("doc_id"))
-    links = texts.groupBy("component", "part_a", "part_b").applyInArrow(lambda t: _similar(t), "a long, b long")
-    found = connected_components(links)
+    reps = cut_lineage(usable.groupBy(*key).agg(F.min("doc_id").alias("rep"), F.max("n_bytes").alias("n_bytes"),
+                                                F.first("sketch").alias("sketch")), "shingle-sets")
+
+    def links(dealt: DataFrame, *task: str) -> DataFrame:
+        texts = (dealt.select("rep", *task).join(reps.select("rep", "key_a", "key_b"), "rep")
+                 .join(docs, F.col("rep") == F.col("doc_id")).drop("doc_id"))
+        return texts.groupBy(*task).applyInArrow(lambda t: _similar(t), "a long, b long")
+
+    clusters = connected_components(_candidates(reps)).withColumnRenamed("id", "rep").join(
+        reps.select("rep", "n_bytes"), "rep")
+    sizes = cut_lineage(clusters.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"))
+                        .select("component", _parts().alias("parts")), "cluster-sizes")
+    members = clusters.join(sizes, "component")
+    # a large cluster is dealt out twice, in different ways, which connects most of what is similar
+    ways = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array(
+        F.pmod(F.xxhash64("rep"), "parts"), F.col("parts") + F.pmod(F.xxhash64("rep", F.lit(1)), "parts")))
+    similar = links(members.withColumn("part", F.explode(ways)), "component", "part")
+    if sizes.where("parts > 1").isEmpty():
+        found = connected_components(similar)
+    else:
+        similar = cut_lineage(similar, "similar-texts")
+        apart = _still_apart(members.where("parts > 1").drop("parts"), connected_components(similar))
+        found = connected_components(similar.union(links(apart, "component", "x", "y")))
     labelled = reps.join(found, reps.rep == found.id, "left").select(
         *key, F.coalesce("component", "rep").alias("component_id"))
     return described.join(labelled, key, "left").select(

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from made_up import SCHEMA, corpus, plain
 
+from postlens.llm import jaccard_join
 from postlens.llm.jaccard_join import near_duplicate_groups
 from postlens.llm.substring_dedup import FMIndex, PassageSettings, remove_known_passages
 from postlens.llm.suffix_dedup import prefix_ranks, remove_repeated_bytes
@@ -71,7 +72,10 @@ def test_prefix_ranks_order_like_sorting():
     assert prefix_ranks(units, 11).tolist() == [order[key] for key in keys]
 
 
-def test_near_duplicate_groups(spark):
+@pytest.mark.parametrize(("sets", "size"), [(20_000, 1 << 24), (3, 1 << 24), (20_000, 2_000)])
+def test_near_duplicate_groups(spark, monkeypatch, sets, size):
+    monkeypatch.setattr(jaccard_join, "TASK_SETS", sets)
+    monkeypatch.setattr(jaccard_join, "TASK_BYTES", size)
     docs = corpus(spark, words=200)
     sets = []
     for i, text in plain(docs):
@@ -88,6 +92,29 @@ def test_near_duplicate_groups(spark):
     assert found == Counter((i, len(s), group.get(i)) for i, s in sets)
 
 
+@pytest.mark.parametrize("limit", ["TASK_SETS", "TASK_BYTES"])
+def test_a_family_of_near_copies_is_dealt_out(spark, monkeypatch, limit):
+    # made-up texts: a family whose members differ in one word each, and two such texts with half the words
+    words = [f"w{k}" for k in range(120)]
+    family = [(k, " ".join([*words[:k % 120], f"x{k}", *words[k % 120 + 1:]])) for k in range(400)]
+    docs = spark.createDataFrame([*family, (400, " ".join(words[:60])), (401, " ".join(["y", *words[1:60]]))],
+                                 "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, limit, 50 if limit == "TASK_SETS" else 50 * len(family[0][1]))
+
+    def bounded(compare, column):
+        def checked(rows):
+            most = max(Counter(rows[column].to_pylist()).values()) if column else rows.num_rows
+            assert most <= 200, f"{most} sets in one task"
+            return compare(rows)
+        return checked
+
+    if limit == "TASK_SETS":
+        monkeypatch.setattr(jaccard_join, "_maybe_similar", bounded(jaccard_join._maybe_similar, "token"))
+    monkeypatch.setattr(jaccard_join, "_similar", bounded(jaccard_join._similar, None))
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
+    assert found == dict.fromkeys(range(400), 0) | {400: 400, 401: 400}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_bytes(none).count() == 0
