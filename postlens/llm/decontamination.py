@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from postlens.llm.byte_text import (ALNUM_WORDS, U64, PrefixHashes, bounded_batches, find_words, lowered,
                                     slots, text_slices)
-from postlens.session import cut_lineage
+from postlens.session import cut_lineage, work_folder
 
 #: Text in one segment, and in one block of searched items, in bytes.
 SEGMENT_BYTES = 4 << 20
@@ -195,27 +195,34 @@ def _find_near(within: int, phrases: _Phrases, batches: Iterator[pa.RecordBatch]
 
 
 def _search(index: DataFrame, items: DataFrame, size: int | None, find) -> DataFrame:
-    """Search in blocks of items, so that what goes to the tasks is bounded."""
-    rows = items.select("item_id", "text").orderBy("item_id", "text").toLocalIterator()
-    found, block, held = None, [], 0
-    none = index.sparkSession.createDataFrame([], _SPANS).withColumn("item_id", F.lit(None).cast("string"))
+    """Search in blocks of items, so that what is held and goes to the tasks is bounded.
 
-    def searched() -> DataFrame:
+    The matches of a block are written to the shared folder before the next is read, so
+    neither its windows nor its place in the plan outlast it.
+    """
+    spark = index.sparkSession
+    path = work_folder(spark, "phrase-matches")
+    none = spark.createDataFrame([], _SPANS).withColumn("item_id", F.lit(None).cast("string")).drop("item")
+    none.write.parquet(path)
+
+    def search(block: list[tuple]) -> None:
         texts = [text for _, text in block]
         longest = max((len(text or "") for text in texts), default=1)
         phrases = _Phrases.cut(texts, size or max(1, longest))
         ids = F.array(*(F.lit(None if k is None else str(k)).cast("string") for k, _ in block))
-        return index.mapInArrow(partial(find, phrases), _SPANS).withColumn("item_id", F.get(ids, F.col("item")))
+        found = index.mapInArrow(partial(find, phrases), _SPANS).withColumn("item_id", F.get(ids, F.col("item")))
+        found.drop("item").write.mode("append").parquet(path)
 
-    for row in rows:
+    block, held = [], 0
+    for row in items.select("item_id", "text").orderBy("item_id", "text").toLocalIterator():
         block.append((row.item_id, row.text))
         held += len((row.text or "").encode())
         if held >= ITEM_BYTES:
-            found = searched() if found is None else found.unionByName(searched())
+            search(block)
             block, held = [], 0
     if block:
-        found = searched() if found is None else found.unionByName(searched())
-    return (none if found is None else found).drop("item")
+        search(block)
+    return spark.read.schema(none.schema).parquet(path)
 
 
 def find_phrases(index: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:

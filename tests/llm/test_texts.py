@@ -7,7 +7,7 @@ import tiktoken
 from made_up import corpus, plain
 from tokenizers import Tokenizer
 
-from postlens.llm import queries
+from postlens.llm import decontamination, queries
 from postlens.llm.bpe import PIECES, decode_tokens, encode_texts, read_merges, read_ranks, round_trip
 from postlens.llm.chat import chat_digests, format_chats, read_turns
 from postlens.llm.decontamination import build_index, contamination, find_near, find_phrases
@@ -97,6 +97,17 @@ def test_benchmark_leaks(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_blocks_of_benchmark_items_do_not_stay_in_the_plan(spark, monkeypatch):
+    docs = corpus(spark)
+    items = spark.createDataFrame([(k, t) for k, t in plain(docs)[:12] if k is not None], "item_id long, text string")
+    index = build_index(docs)
+    whole = find_phrases(index, items)
+    monkeypatch.setattr(decontamination, "ITEM_BYTES", 1)
+    found = find_phrases(index, items)
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.collect())) != []
+
+
 def test_words_near_each_other(spark):
     index = build_index(spark.createDataFrame([(1, "x b b y"), (2, "y b b b b b x")], "doc_id long, text string"))
     near = find_near(index, spark.createDataFrame([(1, "y x")], "item_id long, text string"), within=4)
