@@ -1,8 +1,9 @@
 """Removal of long repeated byte strings with suffix arrays.
 
 A shard's suffixes are put in order of their first bytes by joining the ranks of
-shorter prefixes. Suffixes that share a whole window then lie side by side, and the
-previous and next smaller position there tell whether an earlier copy exists.
+shorter prefixes. Suffixes that share a whole window then lie side by side as a group. A
+window has a copy if its group has another member, and an earlier one if it is not
+the group's least position.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ def prefix_ranks(units: np.ndarray, size: int) -> np.ndarray:
 
 
 def _smaller_beside(order: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Whether the nearest smaller position before or after, in suffix order, is in the
-    same group of equal prefixes: whether a suffix has an earlier match that long."""
+    """Whether a smaller position is in the same group of equal prefixes: whether a
+    suffix has an earlier match that long."""
     starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     least = np.minimum.reduceat(order, starts)
     return order > np.repeat(least, np.diff(np.append(starts, len(order))))
