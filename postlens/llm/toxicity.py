@@ -1,4 +1,4 @@
-"""Toxicity scores from class-conditional Kneser-Ney word models.
+"""Toxicity scores from discounted log-odds of words and word pairs.
 
 Two bigram models, one of toxic and one of ordinary labelled texts, share their
 lowest level: the word frequencies of the whole corpus. A text's evidence is the
@@ -217,7 +217,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame,
                 .where(F.col("ratio") >= settings.min_ratio)
                 .orderBy(F.desc("ratio"), frame.columns[0]).limit(settings.max_entries))
 
-    model = _kneser_ney(settings, whole, clearest(words).toPandas(), clearest(pairs).join(
+    model = _log_odds(settings, whole, clearest(words).toPandas(), clearest(pairs).join(
         words.select("word", "n", F.col("bad").alias("word_bad"), F.col("good").alias("word_good")),
         "word").toPandas())
     held = (texts.where("held").select("text", "toxic")
@@ -226,7 +226,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame,
     return model
 
 
-def _kneser_ney(settings: ToxicitySettings, whole, words, pairs) -> ToxicityModel:
+def _log_odds(settings: ToxicitySettings, whole, words, pairs) -> ToxicityModel:
     """The tables of log-likelihood differences from the counts of both classes."""
     discount = settings.discount
 
