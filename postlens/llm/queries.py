@@ -11,11 +11,13 @@ from postlens.llm.chat import chat_digests, format_chats
 from postlens.llm.decontamination import build_index, contamination, find_phrases
 from postlens.llm.jaccard_join import near_duplicate_groups
 from postlens.llm.quality_rules import kept_by, learn_rules, text_statistics, with_features
+from postlens.llm.secret_scan import find_candidates, fit_secret_model, score_candidates
 from postlens.llm.sharding import shard_rows
 from postlens.llm.substring_dedup import remove_known_passages
 from postlens.llm.suffix_dedup import remove_repeated_bytes
 from postlens.llm.token_counts import count_tokens
 from postlens.llm.toxicity import fit_toxicity, score_toxicity
+from postlens.llm.whitening import fit_whitening, identity_error, whiten
 from postlens.session import cut_lineage
 
 
@@ -116,3 +118,32 @@ def known_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, named by its least id."""
     return near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the 32 strongest components, each of variance 1."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(rows, 32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*[F.lit(float(share)) for share in model.explained])
+    return (whiten(rows, model)
+            .select("vec_id", F.col("deviation").cast("long").alias("deviation"),
+                    F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, "place").alias("explained"),
+                    F.lit(identity_error(rows, model)).alias("identity_error")))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: matches of fixed patterns, and what a model adds."""
+    found = cut_lineage(find_candidates(_table(spark, folder, "documents")), "secret-candidates")
+    spans = score_candidates(found, fit_secret_model(found))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return spans.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "learned")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
