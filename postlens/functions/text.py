@@ -156,3 +156,9 @@ def utc_wall(ts: Column) -> Column:
 
 def utc_day(ts: Column) -> Column:
     return F.to_date(utc_wall(ts))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour of an instant, whatever the session zone."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))

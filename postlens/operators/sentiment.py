@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.functions.lookup import Lexicons, attach_word_map
+from postlens.session import cut_lineage
 
 ACC = T.DecimalType(30, 18)
 # Booster weight by distance 1, 2, 3 before the scored word.
@@ -162,6 +163,25 @@ def score_tokens(df: DataFrame, tokens: str, lex: Lexicons) -> DataFrame:
             .drop("_r"))
 
 
+def word_weights(rows: DataFrame, words: str, positive: str, min_rows: int = 10) -> DataFrame:
+    """(word, n_positive, n_negative, weight) of the words in at least ``min_rows`` rows.
+
+    ``words`` has each row's distinct words and ``positive`` its label. ``weight`` is the
+    logarithm of how much likelier a positive row holds the word than a negative one,
+    with one row of each sort added to both counts.
+    """
+    # the empty word stands for the row itself, so one pass also counts all rows
+    each = F.concat(F.array(F.lit("")), F.coalesce(words, F.array()))
+    counts = cut_lineage(
+        rows.select(F.explode_outer(each).alias("word"), F.col(positive).alias("_positive")).groupBy("word")
+        .agg(F.count_if("_positive").alias("n_positive"), F.count_if(~F.col("_positive")).alias("n_negative")),
+        "word-counts")
+    total = lambda column: counts.where("word = ''").select(column).scalar()
+    share = lambda column: (F.col(column) + 1) / (total(column) + 2)
+    return (counts.where((F.col("word") != "") & (F.col("n_positive") + F.col("n_negative") >= min_rows))
+            .withColumn("weight", F.log(share("n_positive") / share("n_negative"))))
+
+
 def stemmed_lexicon(lexicon: DataFrame) -> DataFrame:
     """Lexicon keyed by Porter2 stem; colliding entries are averaged."""
     from postlens.functions.stemmer import stem_word

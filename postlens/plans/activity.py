@@ -127,12 +127,12 @@ RELATED_MENTIONS_SQL = _related_sql("@[A-Za-z0-9_]*", "handle", "no user", "TRUE
 
 
 def search_ingest(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS,
-                  out: str | None = None) -> DataFrame:
-    """Build the clean post table, write it as UTF-8 CSV with a header row
-    (to ``out``, or a fresh folder under the checkpoint root), and return the
-    table as read back from that CSV."""
+                  out: str | None = None, cap: int | None = ops.SEARCH_CAP) -> DataFrame:
+    """Build the clean post table from the ``cap`` newest posts of each term, write it as
+    UTF-8 CSV with a header row (to ``out``, or a fresh folder under the checkpoint root),
+    and return the table as read back from that CSV."""
     path = out or work_folder(spark, "post_table")
-    write_post_table_csv(Inputs(spark, folder).post_table(terms), path)
+    write_post_table_csv(ops.search_ingest(Inputs(spark, folder).raw, terms, cap), path)
     return read_post_table_csv(spark, path)
 
 
@@ -147,10 +147,10 @@ def kpi_summary(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) ->
 
 
 def posts_by_location(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS,
-                      min_texts: int = 0) -> DataFrame:
-    """Distinct texts per location, for locations with at least ``min_texts``."""
+                      above: int = 0) -> DataFrame:
+    """Distinct texts per location, for locations with more than ``above``."""
     return (Inputs(spark, folder).post_table(terms).groupBy("location")
-            .agg(F.count_distinct("text").alias("n_texts")).where(F.col("n_texts") >= min_texts))
+            .agg(F.count_distinct("text").alias("n_texts")).where(F.col("n_texts") > above))
 
 
 def posts_per_day(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:

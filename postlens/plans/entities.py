@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.text import utc_hour
 from postlens.operators import entities as ent
 from postlens.operators.posts import DEFAULT_TERMS, parse_terms
 from postlens.plans.inputs import Inputs
@@ -66,6 +67,20 @@ WHERE r.rank <= 10
 """
 
 
+HASHTAG_BURSTS_SQL = r"""
+WITH t AS (SELECT DISTINCT post_id, date_trunc('hour', created_at AT TIME ZONE 'UTC') AS hour, lower(tag) AS hashtag
+           FROM raw_posts, unnest(regexp_extract_all(full_text, '#[\p{L}\p{Nd}_]+')) AS u(tag)),
+h AS (SELECT hashtag, hour, count(*) AS n_posts FROM t GROUP BY hashtag, hour),
+s AS (SELECT a.hashtag, a.hour, a.n_posts, coalesce(sum(b.n_posts), 0)::HUGEINT AS s,
+             coalesce(sum(b.n_posts * b.n_posts), 0)::HUGEINT AS q
+      FROM h a LEFT JOIN h b ON a.hashtag = b.hashtag AND b.hour < a.hour AND b.hour >= a.hour - INTERVAL 24 HOUR
+      GROUP BY ALL)
+SELECT hashtag, hour, n_posts, s / 24 AS usual FROM s
+WHERE n_posts > 10 AND 24 * n_posts > s AND (24 * n_posts - s) * (24 * n_posts - s) > 9 * (24 * q - s * s)
+  AND hour >= (SELECT date_trunc('hour', min(created_at AT TIME ZONE 'UTC')) FROM raw_posts) + INTERVAL 24 HOUR
+"""
+
+
 def hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every hashtag occurrence over distinct posts, case kept."""
     return ent.hashtag_counts(Inputs(spark, folder).posts)
@@ -83,13 +98,15 @@ def top_mentions(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return ent.ranked(mention_counts(spark, folder), "mention", k)
 
 
-def related_hashtags(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:
+def related_hashtags(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS, skip: int = 0) -> DataFrame:
+    """Tags found beside the searched ones; ``skip`` leaves out the first ranked."""
     inputs = Inputs(spark, folder)
-    return ent.related_hashtags(inputs.post_table(terms), parse_terms(terms))
+    return ent.related_hashtags(inputs.post_table(terms), parse_terms(terms), skip)
 
 
-def related_mentions(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:
-    return ent.related_mentions(Inputs(spark, folder).post_table(terms))
+def related_mentions(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS, skip: int = 0) -> DataFrame:
+    """Accounts mentioned most; skip=1 leaves out the rank that posts without mentions take."""
+    return ent.related_mentions(Inputs(spark, folder).post_table(terms), skip)
 
 
 def hashtag_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +130,11 @@ def hashtag_trends_by_day(spark: SparkSession, folder: str, k: int = 10) -> Data
     return (top.join(prev, ["day", "hashtag"], "left")
             .select("day", F.col("rank").cast("int").alias("rank"), "hashtag", "n_posts",
                     F.coalesce(F.col("prev_n"), F.lit(0)).cast("long").alias("prev_n")))
+
+
+def hashtag_bursts(spark: SparkSession, folder: str, min_posts: int = 10) -> DataFrame:
+    """Events: hours in which a hashtag is used far more than in the 24 hours before, by
+    over ``min_posts`` posts. The table's first 24 hours have no full history and give none."""
+    raw = Inputs(spark, folder).raw
+    first = raw.select(F.min("created_at").alias("first")).select(utc_hour(F.col("first"))).scalar()
+    return ent.bursts(ent.tags_by_hour(raw), min_posts).where(F.col("hour") >= first + F.expr("INTERVAL 24 HOURS"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from postlens.plans.inputs import Inputs
 from postlens.session import work_folder
 from postlens.sources.csv_files import read_scored_csv, write_scored_csv
 
+LABELS = ["Negative", "Positive", "Neutral"]
 SCORE_COLUMNS = ["valence_score", "polarity_score", "sentiment_score", "sentiment"]
 
 SCORED_EXPORT_SCHEMA = T.StructType([
@@ -91,12 +92,21 @@ def stemmed_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
     return sent.score_tokens(posts, "tokens", _stemmed_lexicons(inputs)).select("post_id", *SCORE_COLUMNS)
 
 
-def scored_post_table(inputs: Inputs, terms: str = DEFAULT_TERMS) -> DataFrame:
+def scored_rows(inputs: Inputs, terms: str = DEFAULT_TERMS) -> DataFrame:
     """The clean post table, cleaned again by the standard profile and scored."""
     rows = clean.add_standard_tokens(inputs.post_table(terms), "text", inputs.lex)
     return (sent.score_tokens(rows, "tokens", inputs.lex)
-            .withColumn("clean_text", clean.joined(F.col("tokens")))
-            .select([f.name for f in SCORED_EXPORT_SCHEMA.fields]))
+            .withColumn("clean_text", clean.joined(F.col("tokens"))).drop("tokens"))
+
+
+def scored_post_table(inputs: Inputs, terms: str = DEFAULT_TERMS) -> DataFrame:
+    """``scored_rows`` with the columns of the scored export."""
+    return scored_rows(inputs, terms).select([f.name for f in SCORED_EXPORT_SCHEMA.fields])
+
+
+def place_label(location: Column) -> Column:
+    """A location without noise, so that spellings of one place agree."""
+    return F.trim(standard_noise(location))
 
 
 def scored_posts_export(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS,
@@ -124,7 +134,7 @@ def sentiment_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def _label_counts(label_col: str = "sentiment") -> list:
     return [F.count_if(F.col(label_col) == lab).alias(lab.lower())
-            for lab in ("Negative", "Positive", "Neutral")]
+            for lab in LABELS]
 
 
 def sentiment_by_hour(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:
@@ -134,13 +144,14 @@ def sentiment_by_hour(spark: SparkSession, folder: str, terms: str = DEFAULT_TER
     return rows.groupBy(hour.alias("hour")).agg(*_label_counts())
 
 
-def sentiment_by_location(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS) -> DataFrame:
+def sentiment_by_location(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS,
+                          above: int = 0) -> DataFrame:
+    """Posts by place and label, for those with more than ``above`` posts."""
     # Every row of the clean post table has text, hence a label.
     rows = scored_post_table(Inputs(spark, folder), terms)
-    place = F.trim(standard_noise(F.col("location")))
-    return (rows.select(place.alias("place"), "sentiment")
+    return (rows.select(place_label(F.col("location")).alias("place"), "sentiment")
             .where((F.col("place") != "not specified") & (F.col("place") != ""))
-            .groupBy("place", "sentiment").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("place", "sentiment").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > above))
 
 
 def sentiment_by_author(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,6 +191,24 @@ def lexicon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return scored.groupBy("polarity", "sentiment").agg(F.count(F.lit(1)).alias("n"))
 
 
+def lexicon_candidates(spark: SparkSession, folder: str, min_rows: int = 10) -> DataFrame:
+    """Words that the lexicon lacks, weighted by the archive's human labels.
+
+    Different positive and negative archive rows count once each. Their words are the
+    distinct standard tokens of two or more letters; modifiers and words with a score in
+    the lexicon are left out. A weight above 0 speaks for a positive post.
+    """
+    inputs = Inputs(spark, folder)
+    rows = inputs.archive().where(F.col("polarity").isin(0, 4)).distinct()
+    tokens = clean.add_standard_tokens(rows, "text", inputs.lex)
+    words = F.array_distinct(F.filter("tokens", lambda t: t.rlike(r"^\p{L}{2,}$")))
+    labelled = tokens.select(words.alias("words"), (F.col("polarity") == 4).alias("positive"))
+    known = (inputs.words.lexicon.where(F.coalesce("valence", "polarity").isNotNull()).select("token")
+             .unionByName(inputs.words.modifiers.select("token")))
+    return sent.word_weights(labelled, "words", "positive", min_rows).join(
+        known, F.col("word") == F.col("token"), "left_anti")
+
+
 def term_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Mood of each search campaign over time: per search term and UTC day,
     the distinct posts it returned by sentiment label and their mean score.

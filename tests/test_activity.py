@@ -63,7 +63,7 @@ def test_kpis(spark, small):
     assert k.avg_texts_per_author == pytest.approx(per_author.sum() / len(per_author))
     loc = {r.location: r.n_texts for r in activity.posts_by_location(spark, small).collect()}
     assert loc == want.groupby("location").text.nunique().to_dict()
-    often = activity.posts_by_location(spark, small, min_texts=3).collect()
+    often = activity.posts_by_location(spark, small, above=2).collect()
     assert {r.location: r.n_texts for r in often} == {place: n for place, n in loc.items() if n >= 3}
 
 

@@ -21,6 +21,7 @@ CASES = [
     ("clean_ingest", cleaning.clean_ingest, cleaning.CLEAN_INGEST_SQL),
     ("archive_daily_labels", archive.archive_daily_labels, archive.ARCHIVE_DAILY_LABELS_SQL),
     ("hashtag_trends_by_day", entities.hashtag_trends_by_day, entities.HASHTAG_TRENDS_BY_DAY_SQL),
+    ("hashtag_bursts", entities.hashtag_bursts, entities.HASHTAG_BURSTS_SQL),
     ("search_ingest", activity.search_ingest, activity.SEARCH_INGEST_SQL),
     ("kpi_summary", activity.kpi_summary, activity.KPI_SUMMARY_SQL),
     ("posts_by_location", activity.posts_by_location, activity.POSTS_BY_LOCATION_SQL),
