@@ -95,8 +95,8 @@ def _table(df: DataFrame, path: str) -> DataFrame:
 
 
 def factorise(x: DataFrame, work: str, k: int = 10, iterations: int = 20,
-              seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Fit W and H for every label of X at once.
+              seed: int = 7, start: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit W and H for every label of X at once, from ``start`` or else a hashed one.
 
     Each factor is read several times per round, so every new factor is
     written as a table under ``work`` (shared storage) and read back: plans
@@ -106,10 +106,9 @@ def factorise(x: DataFrame, work: str, k: int = 10, iterations: int = 20,
     compound round after round and mislead the planner.)
     """
     x = _table(x, f"{work}/x")
-    posts = x.select("sentiment", "post_id").distinct()
-    terms = x.select("sentiment", "term").distinct()
-    w = _table(hashed_start(posts, "post_id", k, seed, "w"), f"{work}/w0")
-    h = _table(hashed_start(terms, "term", k, seed + 1, "h"), f"{work}/h0")
+    w, h = start or (hashed_start(x.select("sentiment", "post_id").distinct(), "post_id", k, seed, "w"),
+                     hashed_start(x.select("sentiment", "term").distinct(), "term", k, seed + 1, "h"))
+    w, h = _table(w, f"{work}/w0"), _table(h, f"{work}/h0")
     for i in range(1, iterations + 1):
         h = _table(update_h(x, w, h, k), f"{work}/h{i}")
         w = _table(update_w(x, w, h, k), f"{work}/w{i}")

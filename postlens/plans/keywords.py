@@ -39,50 +39,64 @@ def keyword_idf(spark: SparkSession, folder: str,
     return kw.with_idf(kw.bounded(df, kw.label_sizes(docs), bounds)).select("sentiment", "term", "df", "idf")
 
 
-def tfidf_table(inputs: Inputs, bounds=None) -> DataFrame:
-    bounds = bounds or kw.TOPIC_BOUNDS
-    docs = _documents(inputs)
+def _weights(docs: DataFrame, bounds=None) -> DataFrame:
     terms = kw.document_terms(docs, min_length=2)
-    vocab = kw.with_idf(kw.bounded(kw.document_frequency(terms), kw.label_sizes(docs), bounds))
+    sizes = kw.label_sizes(docs)
+    vocab = kw.with_idf(kw.bounded(kw.document_frequency(terms), sizes, bounds or kw.TOPIC_BOUNDS))
     return kw.tfidf(terms, vocab)
 
 
-def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return tfidf_table(Inputs(spark, folder))
+def tfidf_table(inputs: Inputs, bounds=None) -> DataFrame:
+    return _weights(_documents(inputs), bounds)
 
 
-def nmf_one_step(spark: SparkSession, folder: str, k: int = N_TOPICS) -> DataFrame:
-    """One update of H from the fixed start W[r][j] = 1 + ((r + j) mod 10) / 10,
-    H[j][s] = 1 + ((3s + j) mod 10) / 10, with posts r numbered by post_id and
-    terms s by code point within each label."""
-    x = cut_lineage(tfidf_table(Inputs(spark, folder)).select(
-        "sentiment", "post_id", "term", F.col("weight").alias("x")))
-    rows = dense_index(x.select("sentiment", "post_id").distinct(), ["sentiment"], "post_id", "r")
+def _matrix(inputs: Inputs, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """X and the starting factors W and H of all labels.
+
+    Within a label all posts are numbered r = 0, 1, ... by id, also those without any
+    vocabulary term, and terms s = 0, 1, ... by code point; topics are j = 0, 1, ...
+    W[r][j] = 1 + ((r + j) mod 10) / 10 and H[j][s] = 1 + ((3s + j) mod 10) / 10.
+    """
+    docs = _documents(inputs)
+    x = cut_lineage(_weights(docs).select("sentiment", "post_id", "term", F.col("weight").alias("x")))
+    rows = dense_index(docs.select("sentiment", "post_id"), ["sentiment"], "post_id", "r")
     cols = dense_index(x.select("sentiment", "term").distinct(), ["sentiment"], "term", "s",
                        key=string_order_key(F.col("term")))
     w = rows.select("sentiment", "post_id", tp.by_topic(
         k, lambda topic: 1 + F.pmod(F.col("r") + topic, F.lit(10)) / 10.0).alias("w"))
     h = cols.select("sentiment", "term", tp.by_topic(
         k, lambda topic: 1 + F.pmod(3 * F.col("s") + topic, F.lit(10)) / 10.0).alias("h"))
+    return x, w, h
+
+
+def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return tfidf_table(Inputs(spark, folder))
+
+
+def nmf_one_step(spark: SparkSession, folder: str, k: int = N_TOPICS) -> DataFrame:
+    """The topics' term weights after one update from the fixed start (see ``_matrix``)."""
+    x, w, h = _matrix(Inputs(spark, folder), k)
     return tp.topic_weights(tp.update_h(x, w, h, k), "term", "h").select("sentiment", "topic", "term", "weight")
 
 
 def _fitted(spark: SparkSession, folder: str, k: int, iterations: int):
-    x = tfidf_table(Inputs(spark, folder)).select(
-        "sentiment", "post_id", "term", F.col("weight").alias("x"))
-    return tp.factorise(x, work_folder(spark, "topics"), k=k, iterations=iterations)
+    """Factors after the given rounds; posts without vocabulary terms only take part in them."""
+    x, w, h = _matrix(Inputs(spark, folder), k)
+    w, h = tp.factorise(x, work_folder(spark, "topics"), k=k, iterations=iterations, start=(w, h))
+    return w.join(x, ["sentiment", "post_id"], "left_semi"), h
 
 
 def topic_model(spark: SparkSession, folder: str, k: int = N_TOPICS, iterations: int = 20) -> DataFrame:
     """Ten topics per label: topic-term weights (factor 'term', item the
     term) and post-topic weights (factor 'post', item the post id), topics
-    numbered from 1."""
+    numbered from 1. Weights below 1e-9 are given as 0."""
     w, h = _fitted(spark, folder, k, iterations)
     terms = tp.topic_weights(h, "term", "h").select(
         "sentiment", "topic", F.lit("term").alias("factor"), F.col("term").alias("item"), "weight")
     posts = tp.topic_weights(w, "post_id", "w").select(
         "sentiment", "topic", F.lit("post").alias("factor"), F.col("post_id").cast("string").alias("item"), "weight")
-    return terms.unionByName(posts)
+    return terms.unionByName(posts).withColumn(
+        "weight", F.when(F.col("weight") >= 1e-9, F.col("weight")).otherwise(0.0))
 
 
 def topic_terms(spark: SparkSession, folder: str, k: int = N_TOPICS, iterations: int = 20,

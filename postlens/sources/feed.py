@@ -27,6 +27,8 @@ FEED_SCHEMA = T.StructType([
 ])
 RECORD_KEY = ["topic", "partition", "offset"]
 BATCH_SIZE = 10_000
+# Spark's reader also takes single quotes, NaN and infinities, which are no JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _wrapped(body: Column) -> tuple[Column, Column]:
@@ -39,8 +41,8 @@ def decoded(records: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted) and ``text`` to feed records."""
     body = F.col("value").cast("string")
     listed, named = _wrapped(body)
-    message = F.from_json(named, "v struct<text: variant>")["v"]
-    is_object = message.isNotNull() & (F.size(F.from_json(listed, "array<struct<text: variant>>")) == 1)
+    message = F.from_json(named, "v struct<text: variant>", STRICT_JSON)["v"]
+    is_object = message.isNotNull() & (F.size(F.from_json(listed, "array<struct<text: variant>>", STRICT_JSON)) == 1)
     elements = F.try_variant_get(F.try_parse_json(listed), "$", "array<variant>")
     is_value = F.try_parse_json(named).isNotNull() & (F.size(elements) == 1)
     text_kind = F.schema_of_variant(message["text"])

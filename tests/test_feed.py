@@ -50,6 +50,14 @@ def test_exactly_one_json_value(spark):
     assert fd.rejected(decoded).count() == len(cases) - 1
 
 
+def test_what_is_almost_json_is_rejected(spark):
+    # made-up message bodies
+    values = [b"{'text':'a'}", b'{"text":"a","x":NaN}', b'{"text":Infinity}', b'{"text":"a","x":-Infinity}',
+              b'{text:"a"}', b'{"text":"it\'s NaN"}']
+    decoded = fd.decoded(_records(spark, values)).orderBy("offset")
+    assert [r.reason for r in decoded.collect()] == ["invalid_json"] * 5 + [None]
+
+
 def test_unreadable_sink_is_an_error(spark, small, scratch_dir):
     run = FeedRun(spark, f"{small}/feed_messages.parquet", scratch_dir)
     schema = fd.FEED_SCHEMA

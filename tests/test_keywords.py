@@ -93,11 +93,13 @@ def test_dense_index(spark):
     assert got == {w: n for n, w in enumerate(sorted(words))}
 
 
-def test_nmf_one_step_matches_dense(spark, small):
-    x = keywords.tfidf_weights(spark, small).collect()
-    got = {(r.sentiment, r.topic, r.term): r.weight for r in keywords.nmf_one_step(spark, small).collect()}
+def _dense_start(spark, folder):
+    """Per label the ids of all its posts, its terms, and dense X, W and H."""
+    x = keywords.tfidf_weights(spark, folder).collect()
+    posts = sentiment.sentiment_scores(spark, folder).where("sentiment is not null").collect()
+    assert len({r.post_id for r in x}) < len(posts), "some posts have no vocabulary term"
     for label in {r.sentiment for r in x}:
-        rows = sorted({r.post_id for r in x if r.sentiment == label})
+        rows = sorted(r.post_id for r in posts if r.sentiment == label)
         cols = sorted({r.term for r in x if r.sentiment == label})
         X = np.zeros((len(rows), len(cols)))
         for r in x:
@@ -105,6 +107,29 @@ def test_nmf_one_step_matches_dense(spark, small):
                 X[rows.index(r.post_id), cols.index(r.term)] = r.weight
         W = np.array([[1 + ((i + j) % 10) / 10 for j in range(10)] for i in range(len(rows))])
         H = np.array([[1 + ((3 * s + j) % 10) / 10 for s in range(len(cols))] for j in range(10)])
+        yield label, rows, cols, X, W, H
+
+
+def test_topic_model_matches_dense(spark, small):
+    got = {(r.sentiment, r.topic, r.factor, r.item): r.weight
+           for r in keywords.topic_model(spark, small, iterations=3).collect()}
+    n = 0
+    for label, rows, cols, X, W, H in _dense_start(spark, small):
+        for _ in range(3):
+            H = H * (W.T @ X) / (W.T @ W @ H + 1e-9)
+            W = W * (X @ H.T) / (W @ H @ H.T + 1e-9)
+        in_use = [i for i in range(len(rows)) if X[i].any()]
+        want = {("term", term): H[:, s] for s, term in enumerate(cols)} | {("post", str(rows[i])): W[i] for i in in_use}
+        for (factor, item), weights in want.items():
+            for j, weight in enumerate(weights):
+                n += 1
+                assert got[label, j + 1, factor, item] == pytest.approx(weight if weight >= 1e-9 else 0, rel=1e-7)
+    assert n == len(got)
+
+
+def test_nmf_one_step_matches_dense(spark, small):
+    got = {(r.sentiment, r.topic, r.term): r.weight for r in keywords.nmf_one_step(spark, small).collect()}
+    for label, _, cols, X, W, H in _dense_start(spark, small):
         H2 = H * (W.T @ X) / (W.T @ W @ H + 1e-9)
         for j in range(10):
             for s, term in enumerate(cols):
