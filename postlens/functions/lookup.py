@@ -1,31 +1,28 @@
-"""Size-checked word lookups shipped to tasks as literals.
+"""Word lookups: shipped to tasks inside the plan behind a size check, joined beyond it.
 
 Cleaning and scoring look tokens up in small word tables (stop words, lemmas,
 lexicon, modifiers). Rather than exploding every post into tokens, joining and
 regrouping by post (two shuffles per step), a table with a proven size bound
 is read once, and its contents travel inside the plan: membership tests become
 hash-set ``InSet`` checks and values come from a literal map, all evaluated in
-array functions next to the data. A table over the bound is refused with a
-clear error instead of being shipped.
+array functions next to the data. If any table is over the bound, nothing is
+shipped and the texts' words are joined to the tables instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.functions.word_join import lemma_frame, word_entries
 from postlens.sources.tables import WordTables
 
-# Upper bound on entries of a word table shipped inside a plan.
+# Upper bound on entries of a word table shipped inside a plan; larger ones are joined.
 MAX_LOOKUP_ENTRIES = 50_000
-# Bounds for the lexicon and modifiers, and for lemmas; over them, batch jobs
-# join these tables to each row's tokens instead of shipping them.
-MAX_SCORING_ENTRIES = MAX_LOOKUP_ENTRIES
-MAX_LEMMA_ENTRIES = MAX_LOOKUP_ENTRIES
 SCORE_TYPE = T.DecimalType(6, 3)
 
 
@@ -89,15 +86,17 @@ class WordMap:
     picks its bucket and compares against that bucket's keys only.
     """
 
-    def __init__(self, pairs: dict, value_type: T.DataType, spark=None):
+    def __init__(self, pairs: dict, value_type: T.DataType, spark=None, hashes: dict | None = None):
+        """``hashes`` has xxhash64 of the keys if they are known; else ``spark`` computes them."""
         self.pairs = pairs
         self.keys = WordSet(pairs)
         self.value_type = value_type
-        self.n_buckets = max(1, len(pairs) // BUCKET_SIZE) if spark is not None else 1
+        self.n_buckets = max(1, len(pairs) // BUCKET_SIZE) if spark or hashes else 1
         if self.n_buckets == 1:
             self._map = literal_map(pairs, value_type)
         else:
-            bucket_of = hash_buckets(spark, list(pairs), self.n_buckets)
+            bucket_of = ({k: hashes[k] % self.n_buckets for k in pairs} if hashes
+                         else hash_buckets(spark, list(pairs), self.n_buckets))
             buckets = [dict() for _ in range(self.n_buckets)]
             for k, v in pairs.items():
                 buckets[bucket_of[k]][k] = v
@@ -112,17 +111,20 @@ class WordMap:
             found = F.element_at(bucket, col)
         return F.when(self.keys.contains(col), found)
 
-    def rekeyed(self, mapping: dict, spark=None) -> "WordMap":
-        return WordMap({mapping[k]: v for k, v in self.pairs.items()}, self.value_type, spark)
-
 
 class Lexicons:
-    """All lookups that cleaning and scoring need, built from WordTables."""
+    """What cleaning and scoring look up, built from WordTables.
+
+    Either the word tables are small and travel inside the plan, as the sets and maps
+    below, or ``entries`` is set: one table of all known words, which the texts' words are
+    joined to (see ``functions.word_join``). Both give the same results.
+    """
 
-    def __init__(self, stop_words: WordSet, lemma: WordMap, valence: WordMap | None,
-                 polarity: WordMap | None, boost: WordMap | None, intensity: WordMap | None,
-                 negators: WordSet | None, scoring_table: DataFrame | None = None,
-                 lemma_table: DataFrame | None = None):
+    def __init__(self, words: WordTables, stop_words: WordSet | None = None, lemma: WordMap | None = None,
+                 valence: WordMap | None = None, polarity: WordMap | None = None, boost: WordMap | None = None,
+                 intensity: WordMap | None = None, negators: WordSet | None = None,
+                 entries: DataFrame | None = None):
+        self.words = words
         self.stop_words = stop_words
         self.lemma = lemma
         self.valence = valence
@@ -130,115 +132,28 @@ class Lexicons:
         self.boost = boost
         self.intensity = intensity
         self.negators = negators
-        # Set instead of the four maps when the lexicon or modifiers are over
-        # the bound: (token, v, p, b, m, n), joined to tokens by the scorer.
-        self.scoring_table = scoring_table
-        # Set instead of the lemma map when lemmas are over the bound:
-        # (token, lemma), joined to tokens by the cleaning jobs.
-        self.lemma_table = lemma_table
+        self.entries = entries
 
     @classmethod
     def from_tables(cls, words: WordTables) -> "Lexicons":
-        spark = words.lexicon.sparkSession
-        stop = WordSet(r.word for r in bounded_rows(words.stop_words.where(F.col("word").isNotNull()), "stop_words"))
-        lemma_table = None
-        try:
-            lemma = WordMap(lemma_pairs(words), T.StringType(), spark)
-        except LookupTooLarge:
-            lemma, lemma_table = WordMap({}, T.StringType()), lemma_frame(words)
+        tables = [words.stop_words.select(F.col("word").alias("token"), F.lit("stop").alias("kind")),
+                  lemma_frame(words).withColumn("kind", F.lit("lemma")),
+                  words.lexicon.withColumn("kind", F.lit("lexicon")), words.modifiers]
+        every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
         try:
-            lex = bounded_rows(words.lexicon.where(F.col("token").isNotNull()), "lexicon",
-                               MAX_SCORING_ENTRIES)
-            mods = bounded_rows(words.modifiers.where(F.col("token").isNotNull()), "modifiers",
-                                MAX_SCORING_ENTRIES)
+            # one task reads the tables, and no further than the bound
+            rows = bounded_rows(every.where(F.col("token").isNotNull()).coalesce(1)
+                                .withColumn("hash", F.xxhash64("token")), "the word tables")
         except LookupTooLarge:
-            return cls(stop, lemma, None, None, None, None, None, scoring_table(words), lemma_table)
+            return cls(words, entries=word_entries(words))
+        hashes = {r.token: r.hash for r in rows}
+
+        def values(column: str, value_type: T.DataType = SCORE_TYPE, kinds=None) -> WordMap:
+            return WordMap({r.token: r[column] for r in rows if r[column] is not None
+                            and (kinds is None or r.kind in kinds)}, value_type, hashes=hashes)
         return cls(
-            stop_words=stop,
-            lemma=lemma,
-            valence=WordMap({r.token: r.valence for r in lex if r.valence is not None}, SCORE_TYPE, spark),
-            polarity=WordMap({r.token: r.polarity for r in lex if r.polarity is not None}, SCORE_TYPE, spark),
-            boost=WordMap({r.token: r.boost for r in mods
-                           if r.kind in ("booster", "dampener") and r.boost is not None}, SCORE_TYPE, spark),
-            intensity=WordMap({r.token: r.intensity for r in mods if r.intensity is not None},
-                              SCORE_TYPE, spark),
-            negators=WordSet(r.token for r in mods if r.kind == "negator"),
-            lemma_table=lemma_table,
-        )
-
-    def restemmed(self, stem_of: dict, stemmed_valence: dict, stemmed_polarity: dict,
-                  value_type: T.DataType, spark=None) -> "Lexicons":
-        """The same rules keyed by stems: scores come from the stemmed
-        lexicon, and a token is a modifier or negator when it equals the stem
-        of a modifier word."""
-        return Lexicons(
-            stop_words=self.stop_words, lemma=self.lemma,
-            valence=WordMap(stemmed_valence, value_type, spark),
-            polarity=WordMap(stemmed_polarity, value_type, spark),
-            boost=self.boost.rekeyed(stem_of, spark), intensity=self.intensity.rekeyed(stem_of, spark),
-            lemma_table=self.lemma_table,
-            negators=WordSet(stem_of[w] for w in self.negators.words))
-
-
-def scoring_table(words: WordTables) -> DataFrame:
-    """Everything the scorer looks up, one row per token: valence v,
-    polarity p, booster or dampener boost b, intensity m, negator flag n."""
-    mods = words.modifiers.where(F.col("token").isNotNull()).select(
-        "token",
-        F.when(F.col("kind").isin("booster", "dampener"), F.col("boost")).alias("b"),
-        F.col("intensity").alias("m"),
-        (F.col("kind") == "negator").alias("n"))
-    lex = words.lexicon.where(F.col("token").isNotNull()).select(
-        "token", F.col("valence").alias("v"), F.col("polarity").alias("p"))
-    return (lex.join(mods, "token", "full_outer")
-            .select("token", "v", "p", "b", "m", F.coalesce("n", F.lit(False)).alias("n")))
-
-
-def lemma_frame(words: WordTables) -> DataFrame:
-    """(token, lemma) for each word whose own class has a lemma.
-
-    A word is classed alone: its class comes from word_classes, else noun
-    ('n'); the lemma is the lemmas row for (token, class) when there is one.
-    """
-    classes = words.word_classes.select("token", F.col("pos_tag").alias("cls"))
-    return (words.lemmas.join(classes, "token", "left")
-            .where(F.col("pos_tag") == F.coalesce(F.col("cls"), F.lit("n")))
-            .select("token", "lemma").distinct())
-
-
-def lemma_pairs(words: WordTables) -> dict:
-    """``lemma_frame`` collected under the lemma bound."""
-    rows = bounded_rows(lemma_frame(words), "lemmas", MAX_LEMMA_ENTRIES)
-    out: dict = {}
-    for r in rows:
-        if r.token in out and out[r.token] != r.lemma:
-            raise ValueError(f"lemmas has two forms for ({r.token!r}, its class)")
-        out[r.token] = r.lemma
-    return out
-
-
-def attach_word_map(df: DataFrame, tokens: str, table: DataFrame, out: str) -> DataFrame:
-    """Add ``out``: a map from each distinct token of the row to its entry
-    in ``table`` (token, ...), built by a distributed join.
-
-    For word tables too large to ship as literals. Rows are numbered, their
-    distinct tokens exploded and joined to the table (Spark broadcasts it or
-    sorts both sides, as sizes dictate), and the matches are regrouped per
-    row number together with the row's own columns, all in one lineage, so
-    a retried task renumbers a row and its tokens together.
-    """
-    cols = df.columns
-    values = [c for c in table.columns if c != "token"]
-    numbered = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = numbered.select("*", F.explode_outer(F.array_distinct(F.col(tokens))).alias("_tok"))
-    entries = table.select(F.col("token").alias("_tok"), F.struct(*values).alias("_entry"))
-    matched = exploded.join(entries, "_tok", "left")
-    entry = F.when(F.col("_entry").isNotNull(), F.struct(F.col("_tok").alias("k"), F.col("_entry").alias("v")))
-    return (matched.groupBy("_row")
-            .agg(*[F.first(c).alias(c) for c in cols],
-                 F.map_from_entries(F.collect_list(entry)).alias(out))
-            .drop("_row"))
-
-
-def as_decimal(v) -> Decimal | None:
-    return None if v is None else Decimal(str(v))
+            words,
+            stop_words=WordSet(r.token for r in rows if r.kind == "stop"),
+            lemma=values("lemma", T.StringType()), valence=values("valence"), polarity=values("polarity"),
+            boost=values("boost", kinds=("booster", "dampener")), intensity=values("intensity"),
+            negators=WordSet(r.token for r in rows if r.kind == "negator"))

@@ -1,10 +1,9 @@
 """Cleaning profiles: text to token arrays as column expressions.
 
 Each profile is a regex chain (``functions.text``), a white-space split, and
-array functions for stop words, lemmas and stems. Lookups come from
-``functions.lookup`` so no profile explodes posts into token rows, except
-when a lemma table is over the lookup bound: ``add_standard_tokens`` then
-joins it to each row's tokens.
+array functions for stop words and lemmas. Small word tables travel inside the
+plan (``functions.lookup``), larger ones are joined to the texts' distinct words
+(``functions.word_join``). Stemming is always done once for each distinct word.
 """
 
 from __future__ import annotations
@@ -12,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.lookup import Lexicons, attach_word_map
-from postlens.functions.stemmer import stem_tokens
+from postlens.functions.lookup import Lexicons
+from postlens.functions.stemmer import stem_tokens, stem_word
 from postlens.functions.text import (ingest_clean, keyword_noise, split_ws, standard_noise,
                                      stemmed_noise)
+from postlens.functions.word_join import SCORES, look_up, numbered, word_scores
+from postlens.operators.sentiment import add_scores, mean_scores, score_features, token_features
+from postlens.session import cut_lineage
 
 
 def without(tokens: Column, words) -> Column:
@@ -32,26 +34,46 @@ def lemmatize(tokens: Column, lex: Lexicons) -> Column:
 
 
 def standard_tokens(text: Column, lex: Lexicons) -> Column:
-    """Standard-profile tokens as one column expression (lemmas shipped as a
-    literal); use ``add_standard_tokens`` when lemmas may be over the bound."""
-    if lex.lemma_table is not None:
-        raise ValueError("lemmas are over the lookup bound; use add_standard_tokens, which joins them")
+    """Standard-profile tokens as one column expression, for word tables that travel in
+    the plan; ``add_standard_tokens`` takes any."""
     return lemmatize(standard_raw_tokens(text, lex), lex)
 
 
-def add_standard_tokens(df: DataFrame, text: str, lex: Lexicons, out: str = "tokens") -> DataFrame:
+def _entry(token: Column) -> Column:
+    return F.element_at(F.col("_words"), token)
+
+
+def _without_stop_words(tokens: str) -> Column:
+    return F.filter(tokens, lambda t: ~F.coalesce(_entry(t)["stop"], F.lit(False)))
+
+
+def _lemma_scores(token: Column) -> Column:
+    entry = _entry(token)
+    return score_features(F.when(entry["lemma"].isNotNull(), entry["of_lemma"]).otherwise(entry["own"]))
+
+
+def add_standard_tokens(df: DataFrame, text: str, lex: Lexicons, out: str = "tokens", scored: bool = False,
+                        keywords: str | None = None) -> DataFrame:
     """Add standard-profile tokens of column ``text`` as ``out``.
 
-    With lemmas within the bound this is one projection; over it, each row's
-    distinct tokens are joined to the lemma table instead.
+    With ``scored`` also their sentiment (see ``operators.sentiment.add_scores``), and
+    with ``keywords`` the text's keywords under that name. Small word tables make this a
+    projection; larger ones are joined, once for everything.
     """
-    if lex.lemma_table is None:
-        return df.withColumn(out, standard_tokens(F.col(text), lex))
-    raw = df.withColumn(out, standard_raw_tokens(F.col(text), lex))
-    mapped = attach_word_map(raw, out, lex.lemma_table, "_lemmas")
-    return (mapped.withColumn(out, F.transform(
-        out, lambda t: F.coalesce(F.element_at(F.col("_lemmas"), t)["lemma"], t)))
-        .drop("_lemmas"))
+    if lex.entries is None:
+        df = df.withColumn(out, standard_tokens(F.col(text), lex))
+        df = df.withColumn(keywords, keyword_tokens(F.col(text), lex)) if keywords else df
+        return add_scores(df, token_features(F.col(out), lex)) if scored else df
+    raw = {out: split_ws(standard_noise(F.col(text)))}
+    if keywords:
+        raw[keywords] = split_ws(keyword_noise(F.col(text)))
+    asked = F.concat(*[F.coalesce(F.col(name), F.array()) for name in raw])
+    rows = look_up(numbered(df.withColumns(raw)), asked, lex.entries)
+    rows = rows.withColumn(out, _without_stop_words(out))
+    rows = rows.withColumn(keywords, long_words(_without_stop_words(keywords))) if keywords else rows
+    rows = add_scores(rows, F.transform(out, _lemma_scores)) if scored else rows
+    lemmas = F.transform(out, lambda t: F.coalesce(_entry(t)["lemma"], t))
+    return rows.withColumn(out, lemmas).drop("_words", "_row")
 
 
 def stemmed_raw_tokens(text: Column, lex: Lexicons) -> Column:
@@ -64,11 +86,61 @@ def stemmed_tokens(text: Column, lex: Lexicons) -> Column:
     return stem_tokens(stemmed_raw_tokens(text, lex))
 
 
-def keyword_tokens(text: Column, lex: Lexicons, min_length: int = 4) -> Column:
-    """Distinct long words of a post in order of first appearance."""
-    toks = F.filter(split_ws(keyword_noise(text)),
-                    lambda t: ~lex.stop_words.contains(t) & (F.length(t) >= min_length))
-    return F.array_distinct(toks)
+def long_words(tokens: Column, min_length: int = 4) -> Column:
+    return F.array_distinct(F.filter(tokens, lambda t: F.length(t) >= min_length))
+
+
+def keyword_tokens(text: Column, lex: Lexicons) -> Column:
+    """Distinct long words of a post in order of first appearance, for word tables that
+    travel in the plan; ``add_keywords`` takes any."""
+    return long_words(without(split_ws(keyword_noise(text)), lex.stop_words))
+
+
+def add_keywords(df: DataFrame, text: str, lex: Lexicons, out: str = "words") -> DataFrame:
+    """Add the distinct long words of column ``text``, in order of first appearance."""
+    if lex.entries is None:
+        return df.withColumn(out, keyword_tokens(F.col(text), lex))
+    rows = look_up(numbered(df.withColumn(out, split_ws(keyword_noise(F.col(text))))), F.col(out), lex.entries)
+    return rows.withColumn(out, long_words(_without_stop_words(out))).drop("_words", "_row")
+
+
+def flag_stop_words(words: DataFrame, lex: Lexicons) -> DataFrame:
+    """Add ``stop`` to a table of words (token, ...)."""
+    if lex.entries is None:
+        return words.withColumn("stop", lex.stop_words.contains(F.col("token")))
+    return (words.join(lex.entries.select("token", "stop"), "token", "left")
+            .withColumn("stop", F.coalesce("stop", F.lit(False))))
+
+
+def _stem_scores(lex: Lexicons) -> DataFrame:
+    """(stem, own): scores by stem. Lexicon words that share a stem are averaged; of
+    modifiers that do, the first in alphabetical order counts."""
+    scores = word_scores(lex.words).withColumn("stem", stem_word(F.col("token")))
+    first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("token", c)))[c].alias(c)
+    return (scores.groupBy("stem").agg(*mean_scores("v", "p"), first("b"), first("m"), F.max("n").alias("n"))
+            .select("stem", F.struct(*SCORES).alias("own")))
+
+
+def add_stemmed_tokens(df: DataFrame, text: str, lex: Lexicons, out: str = "tokens",
+                       scored: bool = False) -> DataFrame:
+    """Add stemmed-profile tokens of column ``text``: stop words and 'not' removed, the rest
+    stemmed; with ``scored`` also their sentiment, from scores by stem.
+
+    Every distinct word of all texts is stemmed once.
+    """
+    rows = numbered(df.withColumn(out, split_ws(stemmed_noise(F.col(text)))))
+    words = rows.select(F.explode_outer(out).alias("token")).where(F.col("token").isNotNull()).distinct()
+    # few bytes but much work: a fixed number of parts, which Spark doesn't merge into one
+    words = words.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "token")
+    stems = (flag_stop_words(words, lex).withColumn("stop", F.col("stop") | (F.col("token") == "not"))
+             .withColumn("stem", stem_word(F.col("token"))))
+    if scored:
+        stems = stems.join(_stem_scores(lex), "stem", "left")
+    rows = look_up(rows, F.col(out), cut_lineage(stems, "stems"))
+    rows = rows.withColumn(out, _without_stop_words(out))
+    if scored:
+        rows = add_scores(rows, F.transform(out, lambda t: score_features(_entry(t)["own"])))
+    return rows.withColumn(out, F.transform(out, lambda t: _entry(t)["stem"])).drop("_words", "_row")
 
 
 def joined(tokens: Column) -> Column:
@@ -85,22 +157,22 @@ def clean_standard(posts: DataFrame, lex: Lexicons) -> DataFrame:
 
 
 def clean_stemmed(posts: DataFrame, lex: Lexicons) -> DataFrame:
-    return (posts.select("post_id", stemmed_tokens(F.col("full_text"), lex).alias("tokens"))
-            .withColumn("clean_text", joined(F.col("tokens"))))
+    return (add_stemmed_tokens(posts.select("post_id", "full_text"), "full_text", lex)
+            .select("post_id", "tokens", joined(F.col("tokens")).alias("clean_text")))
 
 
 def clean_keywords(posts: DataFrame, lex: Lexicons) -> DataFrame:
-    return posts.select("post_id", keyword_tokens(F.col("full_text"), lex).alias("tokens"))
+    return add_keywords(posts.select("post_id", "full_text"), "full_text", lex, "tokens").select("post_id", "tokens")
 
 
 def stem_vocabulary(posts: DataFrame, lex: Lexicons) -> DataFrame:
     """Each distinct unstemmed token of the stemmed profile, its stem and the
     number of posts using it. Stemming runs once per distinct token, after
     the aggregate."""
-    vocab = (posts.select("post_id", F.explode(F.array_distinct(
-                stemmed_raw_tokens(F.col("full_text"), lex))).alias("token"))
-             .groupBy("token").agg(F.count(F.lit(1)).alias("n_posts")))
-    return vocab.select("token", F.element_at(stem_tokens(F.array("token")), 1).alias("stem"), "n_posts")
+    vocab = (posts.select(F.explode_outer(F.array_distinct(split_ws(stemmed_noise(F.col("full_text"))))).alias("token"))
+             .where(F.col("token") != "not").groupBy("token").agg(F.count(F.lit(1)).alias("n_posts")))
+    return flag_stop_words(vocab, lex).where("not stop").select(
+        "token", stem_word(F.col("token")).alias("stem"), "n_posts")
 
 
 def lemmatize_corpus(posts: DataFrame, lex: Lexicons, word_classes: DataFrame,
@@ -108,8 +180,9 @@ def lemmatize_corpus(posts: DataFrame, lex: Lexicons, word_classes: DataFrame,
     """Each distinct token of the standard profile (before lemmas), its word
     class (noun when unknown), its lemma (itself when none) and how often it
     occurs. The small word tables join the aggregated vocabulary."""
-    vocab = (posts.select(F.explode(standard_raw_tokens(F.col("full_text"), lex)).alias("token"))
-             .groupBy("token").agg(F.count(F.lit(1)).alias("n_occurrences")))
+    vocab = (posts.select(F.explode_outer(split_ws(standard_noise(F.col("full_text")))).alias("token"))
+             .where(F.col("token").isNotNull()).groupBy("token").agg(F.count(F.lit(1)).alias("n_occurrences")))
+    vocab = flag_stop_words(vocab, lex).where("not stop").drop("stop")
     classes = word_classes.select("token", F.col("pos_tag").alias("_cls"))
     tagged = (vocab.join(classes, "token", "left")
               .withColumn("pos_tag", F.coalesce(F.col("_cls"), F.lit("n"))).drop("_cls"))

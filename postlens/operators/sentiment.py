@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.lookup import Lexicons, attach_word_map
+from postlens.functions.lookup import Lexicons
+from postlens.functions.word_join import look_up, numbered
 from postlens.session import cut_lineage
 
 ACC = T.DecimalType(30, 18)
@@ -54,11 +55,8 @@ FEATURES = T.StructType([
 
 
 def token_features(tokens: Column, lex: Lexicons) -> Column:
-    """Per token, every lookup the rules need, each evaluated once:
-    valence v, polarity p, boost b, intensity m and negator flag n."""
-    if lex.scoring_table is not None:
-        raise ValueError("the lexicon is over the lookup bound; score through score_tokens, "
-                         "which joins it instead")
+    """Per token, every lookup the rules need, each evaluated once: valence v, polarity p,
+    boost b, intensity m and negator flag n. For word tables that travel in the plan."""
     return F.transform(tokens, lambda t: F.struct(
         _acc(lex.valence.get(t)).alias("v"),
         _acc(lex.polarity.get(t)).alias("p"),
@@ -67,13 +65,16 @@ def token_features(tokens: Column, lex: Lexicons) -> Column:
         lex.negators.contains(t).alias("n")))
 
 
-def joined_features(tokens: Column, row_map: Column) -> Column:
-    """Token features read from a per-row map built by ``attach_word_map``."""
-    def feat(t: Column) -> Column:
-        f = F.element_at(row_map, t)
-        return F.struct(_acc(f["v"]).alias("v"), _acc(f["p"]).alias("p"), f["b"].cast(SCALE6).alias("b"),
-                        f["m"].cast(SCALE6).alias("m"), F.coalesce(f["n"], F.lit(False)).alias("n"))
-    return F.transform(tokens, feat)
+def score_features(scores: Column) -> Column:
+    """What the rules need to know about a token, from its scores (null if unknown):
+    valence v, polarity p, boost b, intensity m and negator flag n."""
+    return F.struct(_acc(scores["v"]).alias("v"), _acc(scores["p"]).alias("p"), scores["b"].cast(SCALE6).alias("b"),
+                    scores["m"].cast(SCALE6).alias("m"), F.coalesce(scores["n"], F.lit(False)).alias("n"))
+
+
+def mean_scores(*columns: str) -> list[Column]:
+    """Exact means of grouped scores, to as many places as the rules compute with."""
+    return [_acc(F.sum(_acc(F.col(c))) / F.count(c).cast("decimal(10,0)")).alias(c) for c in columns]
 
 
 def _fold_step(st: Column, f: Column) -> Column:
@@ -120,25 +121,14 @@ def _finish(st: Column) -> Column:
                     mean.alias("score"), label(mean).alias("sentiment"))
 
 
-def score_struct(tokens: Column, lex: Lexicons, features: Column | None = None) -> Column:
-    """struct(valence, polarity, score, sentiment) for a token array, in one
+def _score_struct(features: Column) -> Column:
+    """struct(valence, polarity, score, sentiment) for an array of token features, in one
     left-to-right fold; null for a null array."""
     no_features = F.lit(None).cast(FEATURES)
     start = F.struct(F.lit(0).cast(ACC).alias("vs"), F.lit(0).cast(ACC).alias("ps"),
                      F.lit(0).alias("pn"), no_features.alias("f1"), no_features.alias("f2"),
                      no_features.alias("f3"))
-    feats = features if features is not None else token_features(tokens, lex)
-    return F.aggregate(feats, start, _fold_step, _finish)
-
-
-def valence_score(tokens: Column, lex: Lexicons) -> Column:
-    """Decimal(10, 4) valence; 0 when nothing scores; null for null tokens."""
-    return score_struct(tokens, lex)["valence"]
-
-
-def polarity_score(tokens: Column, lex: Lexicons) -> Column:
-    """Decimal(10, 2) mean polarity; 0 when nothing scores; null for null tokens."""
-    return score_struct(tokens, lex)["polarity"]
+    return F.aggregate(features, start, _fold_step, _finish)
 
 
 def label(score: Column) -> Column:
@@ -147,15 +137,10 @@ def label(score: Column) -> Column:
             .when(score == 0, "Neutral"))
 
 
-def score_tokens(df: DataFrame, tokens: str, lex: Lexicons) -> DataFrame:
-    """Add valence_score, polarity_score, sentiment_score (doubles) and sentiment."""
-    if lex.scoring_table is not None:
-        df = attach_word_map(df, tokens, lex.scoring_table, "_words")
-        struct = score_struct(F.col(tokens), lex, joined_features(F.col(tokens), F.col("_words")))
-        df = df.withColumn("_r", struct).drop("_words")
-    else:
-        df = df.withColumn("_r", score_struct(F.col(tokens), lex))
-    return (df
+def add_scores(df: DataFrame, features: Column) -> DataFrame:
+    """Add valence_score, polarity_score, sentiment_score (doubles) and sentiment of an array
+    of token features: 0 and Neutral when nothing scores, nulls for a null array."""
+    return (df.withColumn("_r", _score_struct(features))
             .withColumn("valence_score", F.col("_r.valence").cast("double"))
             .withColumn("polarity_score", F.col("_r.polarity").cast("double"))
             .withColumn("sentiment_score", F.col("_r.score").cast("double"))
@@ -163,6 +148,16 @@ def score_tokens(df: DataFrame, tokens: str, lex: Lexicons) -> DataFrame:
             .drop("_r"))
 
 
+def score_tokens(df: DataFrame, tokens: str, lex: Lexicons) -> DataFrame:
+    """Add the scores of a column of tokens that are final already. Texts are cleaned and
+    scored together by ``operators.cleaning.add_standard_tokens``."""
+    if lex.entries is None:
+        return add_scores(df, token_features(F.col(tokens), lex))
+    rows = look_up(numbered(df), F.col(tokens), lex.entries)
+    features = F.transform(tokens, lambda t: score_features(F.element_at("_words", t)["own"]))
+    return add_scores(rows, features).drop("_words", "_row")
+
+
 def word_weights(rows: DataFrame, words: str, positive: str, min_rows: int = 10) -> DataFrame:
     """(word, n_positive, n_negative, weight) of the words in at least ``min_rows`` rows.
 

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.lookup import Lexicons, bounded_rows
-from postlens.functions.stemmer import stem_word
 from postlens.functions.text import standard_noise, utc_wall
 from postlens.operators import cleaning as clean
 from postlens.operators import entities as ent
@@ -33,20 +28,20 @@ SCORED_EXPORT_SCHEMA = T.StructType([
 ])
 
 
-def scored_posts(inputs: Inputs) -> DataFrame:
-    """Distinct posts with standard tokens, clean_text, scores and label."""
-    posts = clean.add_standard_tokens(inputs.posts, "full_text", inputs.lex)
-    return (sent.score_tokens(posts, "tokens", inputs.lex)
+def scored_posts(inputs: Inputs, keywords: str | None = None) -> DataFrame:
+    """Distinct posts with standard tokens, clean_text, scores and label, and with their
+    keywords if these get a name."""
+    return (clean.add_standard_tokens(inputs.posts, "full_text", inputs.lex, scored=True, keywords=keywords)
             .withColumn("clean_text", clean.joined(F.col("tokens"))))
 
 
-def labelled_posts(inputs: Inputs) -> DataFrame:
+def labelled_posts(inputs: Inputs, keywords: str | None = None) -> DataFrame:
     """Scored posts that have a label, which is exactly those with text.
 
     Filtering on the text rather than the label keeps the optimizer from
     pushing a copy of the whole scoring expression into the filter.
     """
-    return scored_posts(inputs).where(F.col("full_text").isNotNull())
+    return scored_posts(inputs, keywords).where(F.col("full_text").isNotNull())
 
 
 def valence_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,37 +60,15 @@ def stemmed_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return sent.stemmed_lexicon(Inputs(spark, folder).words.lexicon)
 
 
-def _stemmed_lexicons(inputs: Inputs) -> Lexicons:
-    """Lookups keyed by stems, with exact decimal means of colliding entries."""
-    words = inputs.words
-    vocab = (words.lexicon.select("token").unionByName(words.modifiers.select("token"))
-             .where(F.col("token").isNotNull()).distinct())
-    stem_of = {r.token: r.stem for r in bounded_rows(
-        vocab.select("token", stem_word(F.col("token")).alias("stem")), "lexicon and modifiers")}
-    valences, polarities = defaultdict(list), defaultdict(list)
-    for r in bounded_rows(words.lexicon.where(F.col("token").isNotNull()), "lexicon"):
-        if r.valence is not None:
-            valences[stem_of[r.token]].append(Decimal(r.valence))
-        if r.polarity is not None:
-            polarities[stem_of[r.token]].append(Decimal(r.polarity))
-    q = Decimal(1).scaleb(-sent.ACC.scale)
-
-    def mean(vals):
-        return (sum(vals) / len(vals)).quantize(q)
-    return inputs.lex.restemmed(stem_of, {s: mean(v) for s, v in valences.items()},
-                                {s: mean(v) for s, v in polarities.items()}, sent.ACC, inputs.spark)
-
-
 def stemmed_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    posts = inputs.posts.withColumn("tokens", clean.stemmed_tokens(F.col("full_text"), inputs.lex))
-    return sent.score_tokens(posts, "tokens", _stemmed_lexicons(inputs)).select("post_id", *SCORE_COLUMNS)
+    return (clean.add_stemmed_tokens(inputs.posts, "full_text", inputs.lex, scored=True)
+            .select("post_id", *SCORE_COLUMNS))
 
 
 def scored_rows(inputs: Inputs, terms: str = DEFAULT_TERMS) -> DataFrame:
     """The clean post table, cleaned again by the standard profile and scored."""
-    rows = clean.add_standard_tokens(inputs.post_table(terms), "text", inputs.lex)
-    return (sent.score_tokens(rows, "tokens", inputs.lex)
+    return (clean.add_standard_tokens(inputs.post_table(terms), "text", inputs.lex, scored=True)
             .withColumn("clean_text", clean.joined(F.col("tokens"))).drop("tokens"))
 
 
@@ -164,9 +137,7 @@ def sentiment_by_author(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_words_by_sentiment(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    inputs = Inputs(spark, folder)
-    rows = labelled_posts(inputs).select(
-        "sentiment", clean.keyword_tokens(F.col("full_text"), inputs.lex).alias("words"))
+    rows = labelled_posts(Inputs(spark, folder), keywords="words")
     counts = (rows.select("sentiment", F.explode_outer("words").alias("word"))
               .where(F.col("word").isNotNull())
               .groupBy("sentiment", "word").agg(F.count(F.lit(1)).alias("n")))
@@ -186,8 +157,8 @@ def lexicon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     distinct archive row counts once."""
     inputs = Inputs(spark, folder)
     rows = inputs.archive().distinct()
-    tokens = clean.add_standard_tokens(rows, "text", inputs.lex)
-    scored = sent.score_tokens(tokens, "tokens", inputs.lex)
+    # the table's polarity is the human label; scores have other names
+    scored = clean.add_standard_tokens(rows, "text", inputs.lex, scored=True)
     return scored.groupBy("polarity", "sentiment").agg(F.count(F.lit(1)).alias("n"))
 
 

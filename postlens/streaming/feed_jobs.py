@@ -12,6 +12,8 @@ it; offsets and aggregation state live in the checkpoint folder, so a stopped
 job resumes where it left off with nothing lost or counted twice. Aggregates
 run in update mode and keep no watermark: late records still land in their
 own window. Readers of an aggregate sink keep the newest row of each key.
+Counts that need the word tables are taken inside each micro-batch, where any
+join is possible, and added up when the sink is read.
 
 Rankings (top five per batch) need complete counts, so they are taken when the
 sink is read, over the aggregate that the stream maintains.
@@ -27,8 +29,7 @@ from pyspark.sql import types as T
 from postlens.functions.lookup import Lexicons
 from postlens.functions.text import hashtags, mentions
 from postlens.operators import entities as ent
-from postlens.operators.cleaning import keyword_tokens, standard_tokens
-from postlens.operators.sentiment import score_struct
+from postlens.operators.cleaning import add_standard_tokens
 from postlens.session import is_missing_path
 from postlens.sources import feed as fd
 from postlens.sources.feed import FEED_SCHEMA
@@ -102,13 +103,13 @@ class FeedRun:
     def sink(self, name: str) -> str:
         return f"{self.work}/sinks/{name}"
 
-    def run(self, name: str, frame: DataFrame, mode: str) -> None:
-        """Run ``frame`` until the source is drained, writing each
-        micro-batch idempotently under the sink ``name``."""
+    def run(self, name: str, frame: DataFrame, mode: str, each=lambda batch: batch) -> None:
+        """Run ``frame`` until the source is drained, writing what ``each`` makes
+        of a micro-batch idempotently under the sink ``name``."""
         path = self.sink(name)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            each(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
         query = (frame.writeStream.outputMode(mode)
                  .option("checkpointLocation", f"{self.work}/checkpoints/{name}")
@@ -124,6 +125,15 @@ class FeedRun:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def totals(self, name: str, frame: DataFrame, schema: T.StructType, counts: list[str], count) -> DataFrame:
+        """Counts over the whole stream ``frame``: ``count`` makes a table of ``schema`` from
+        each micro-batch, and its ``counts`` are added up over all of them.
+
+        Inside a micro-batch any join is possible, and the stream keeps no state for it."""
+        self.run(name, frame, "append", count)
+        keys = [c for c in schema.fieldNames() if c not in counts]
+        return self.rows(name, schema).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+
     def latest(self, name: str, keys: list[str], schema: T.StructType) -> DataFrame:
         """Newest row per key of an update sink (running aggregates only grow)."""
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
@@ -211,19 +221,21 @@ COUNT_SCHEMA = T.StructType([
 
 def batch_report(run: FeedRun, lex: Lexicons, size: int = fd.BATCH_SIZE, k: int = 5) -> DataFrame:
     """Per fixed-size batch: hashtag and mention counts (top ``k`` kept) and
-    posts per sentiment label, from one running aggregate."""
+    posts per sentiment label, counted together."""
     text = F.col("text")
-    label = score_struct(standard_tokens(text, lex), lex)["sentiment"]
     entries = F.concat(
         F.transform(F.coalesce(hashtags(text), F.array()), lambda t: F.struct(F.lit("hashtag").alias("report"), t.alias("item"))),
         F.transform(F.coalesce(mentions(text), F.array()), lambda t: F.struct(F.lit("mention").alias("report"), t.alias("item"))),
-        F.when(text.isNotNull(), F.array(F.struct(F.lit("sentiment").alias("report"), label.alias("item"))))
+        F.when(text.isNotNull(), F.array(F.struct(F.lit("sentiment").alias("report"), F.col("sentiment").alias("item"))))
         .otherwise(F.array().cast("array<struct<report:string,item:string>>")))
-    counts = (_posts(run).select("partition", fd.batch_no(size).alias("batch_no"), F.explode(entries).alias("e"))
-              .groupBy("partition", "batch_no", F.col("e.report").alias("report"), F.col("e.item").alias("item"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    run.run("report_counts", counts, "update")
-    final = run.latest("report_counts", ["partition", "batch_no", "report", "item"], COUNT_SCHEMA)
+
+    def count(posts: DataFrame) -> DataFrame:
+        return (add_standard_tokens(posts, "text", lex, scored=True)
+                .select("partition", fd.batch_no(size).alias("batch_no"), F.explode(entries).alias("e"))
+                .groupBy("partition", "batch_no", F.col("e.report").alias("report"), F.col("e.item").alias("item"))
+                .agg(F.count(F.lit(1)).alias("n")))
+
+    final = run.totals("report_counts", _posts(run), COUNT_SCHEMA, ["n"], count)
     ranked = ent.ranked_within(final, ["partition", "batch_no", "report"], "item", None)
     return (ranked.where((F.col("report") == "sentiment") | (F.col("rank") <= k))
             .select("partition", "batch_no", "report", F.col("rank").cast("int").alias("rank"), "item", "n"))
@@ -237,16 +249,14 @@ WORD_SCHEMA = T.StructType([
 
 
 def batch_top_words(run: FeedRun, lex: Lexicons, size: int = fd.BATCH_SIZE, k: int = 5) -> DataFrame:
-    text = F.col("text")
-    posts = (_posts(run).where(text.isNotNull())
-             .withColumn("sentiment", score_struct(standard_tokens(text, lex), lex)["sentiment"])
-             .withColumn("words", keyword_tokens(text, lex)))
-    counts = (posts.select("partition", fd.batch_no(size).alias("batch_no"), "sentiment",
-                           F.explode_outer("words").alias("word"))
-              .where(F.col("word").isNotNull())
-              .groupBy("partition", "batch_no", "sentiment", "word").agg(F.count(F.lit(1)).alias("n")))
-    run.run("word_counts", counts, "update")
-    final = run.latest("word_counts", ["partition", "batch_no", "sentiment", "word"], WORD_SCHEMA)
+    def count(posts: DataFrame) -> DataFrame:
+        return (add_standard_tokens(posts, "text", lex, scored=True, keywords="words")
+                .select("partition", fd.batch_no(size).alias("batch_no"), "sentiment",
+                        F.explode_outer("words").alias("word"))
+                .where(F.col("word").isNotNull())
+                .groupBy("partition", "batch_no", "sentiment", "word").agg(F.count(F.lit(1)).alias("n")))
+
+    final = run.totals("word_counts", _posts(run).where(F.col("text").isNotNull()), WORD_SCHEMA, ["n"], count)
     return (ent.ranked_within(final, ["partition", "batch_no", "sentiment"], "word", k)
             .select("partition", "batch_no", "sentiment", F.col("rank").cast("int").alias("rank"), "word", "n"))
 
@@ -258,14 +268,16 @@ HOUR_SCHEMA = T.StructType([
 
 
 def sentiment_by_hour(run: FeedRun, lex: Lexicons) -> DataFrame:
-    """Running label counts per hourly event-time window (epoch-aligned, so UTC)."""
-    text = F.col("text")
-    posts = _posts(run).where(text.isNotNull()).withColumn(
-        "sentiment", score_struct(standard_tokens(text, lex), lex)["sentiment"])
-    counts = posts.groupBy(F.window("timestamp", "1 hour").start.alias("window_start")).agg(
-        *[F.count_if(F.col("sentiment") == lab).alias(lab.lower()) for lab in ("Negative", "Positive", "Neutral")])
-    run.run("sentiment_by_hour", counts, "update")
-    return run.latest("sentiment_by_hour", ["window_start"], HOUR_SCHEMA)
+    """Label counts per hourly event-time window (epoch-aligned, so UTC)."""
+    labels = ["Negative", "Positive", "Neutral"]
+
+    def count(posts: DataFrame) -> DataFrame:
+        return (add_standard_tokens(posts, "text", lex, scored=True)
+                .groupBy(F.window("timestamp", "1 hour").start.alias("window_start"))
+                .agg(*[F.count_if(F.col("sentiment") == name).alias(name.lower()) for name in labels]))
+
+    return run.totals("sentiment_by_hour", _posts(run).where(F.col("text").isNotNull()), HOUR_SCHEMA,
+                      [name.lower() for name in labels], count)
 
 
 DEDUP_SCHEMA = T.StructType([

@@ -1,4 +1,4 @@
-"""Word lookups shipped as literals: bucketed maps and the size bound."""
+"""Word lookups: bucketed maps in the plan, joins for larger tables, and equal answers."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.functions import lookup
 from postlens.functions.lookup import LookupTooLarge, WordMap, bounded_rows
+from postlens.plans import cleaning, feed, sentiment
 
 
 def test_bucketed_map_finds_every_key(spark):
@@ -34,40 +36,44 @@ def test_size_bound(spark):
         bounded_rows(df, "words", limit=19)
 
 
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_oversize_lexicon_is_joined_with_equal_scores(spark, request, which, monkeypatch):
-    small = request.getfixturevalue(which)
-    from postlens.functions import lookup
-    from postlens.functions.lookup import Lexicons
-    from postlens.operators.cleaning import standard_tokens
-    from postlens.operators.sentiment import score_tokens
-    from postlens.plans.inputs import Inputs
-    from postlens.sources.tables import WordTables
-    words = WordTables.read(spark, small)
-    literal = Lexicons.from_tables(words)
-    monkeypatch.setattr(lookup, "MAX_SCORING_ENTRIES", 10)
-    joined = Lexicons.from_tables(words)
-    assert literal.scoring_table is None and joined.scoring_table is not None
-    posts = Inputs(spark, small).posts.withColumn("tokens", standard_tokens(F.col("full_text"), literal))
-    cols = ["post_id", "valence_score", "polarity_score", "sentiment_score", "sentiment"]
-    a = score_tokens(posts, "tokens", literal).select(cols)
-    b = score_tokens(posts, "tokens", joined).select(cols)
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_oversize_lemmas_are_joined_with_equal_tokens(spark, small, monkeypatch):
-    from postlens.functions import lookup
-    from postlens.functions.lookup import Lexicons
-    from postlens.operators.cleaning import add_standard_tokens
-    from postlens.plans.inputs import Inputs
-    from postlens.sources.tables import WordTables
-    words = WordTables.read(spark, small)
-    literal = Lexicons.from_tables(words)
-    monkeypatch.setattr(lookup, "MAX_LEMMA_ENTRIES", 5)
-    joined = Lexicons.from_tables(words)
-    assert literal.lemma_table is None and joined.lemma_table is not None
-    posts = Inputs(spark, small).posts.select("post_id", "full_text")
-    a = add_standard_tokens(posts, "full_text", literal).select("post_id", "tokens")
-    b = add_standard_tokens(posts, "full_text", joined).select("post_id", "tokens")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+JOBS = [cleaning.clean_standard, cleaning.clean_keywords, cleaning.clean_stemmed, cleaning.stem_vocabulary,
+        cleaning.lemmatize_corpus, sentiment.sentiment_scores, sentiment.stemmed_sentiment_scores,
+        sentiment.top_words_by_sentiment, feed.stream_sentiment_by_hour, feed.stream_batch_top_words,
+        feed.stream_batch_report]
+
+
+def _same(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def padded(spark, tmp_path_factory, request):
+    """The small tables, with 60,000 further made-up words in each word table."""
+    small, folder = request.getfixturevalue("small"), str(tmp_path_factory.mktemp("padded"))
+    more = spark.range(60_000).select(F.concat(F.lit("zzq"), F.col("id").cast("string")).alias("w"))
+    score = F.lit(1).cast("decimal(6,3)")
+    columns = {"stop_words": {"word": "w"}, "word_classes": {"token": "w", "pos_tag": F.lit("v")},
+               "lemmas": {"token": "w", "pos_tag": F.lit("v"), "lemma": F.lit("go")},
+               "lexicon": {"token": "w", "valence": score, "polarity": score},
+               "modifiers": {"token": "w", "kind": F.lit("negator"), "boost": F.lit(None).cast("decimal(6,3)"),
+                             "intensity": score}}
+    for name, values in columns.items():
+        table = spark.read.parquet(f"{small}/{name}.parquet").select(*values)
+        table.unionByName(more.select([(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in values.items()])
+                          ).write.parquet(f"{folder}/{name}.parquet")
+    for name in ("raw_posts", "feed_messages"):
+        spark.read.parquet(f"{small}/{name}.parquet").coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[job.__name__ for job in JOBS])
+def test_large_word_tables_give_equal_answers(spark, small, padded, job):
+    assert _same(job(spark, small), job(spark, padded))
+
+
+def test_joined_tables_give_equal_answers_on_odd_rows(spark, odd, monkeypatch):
+    jobs = [sentiment.sentiment_scores, cleaning.clean_standard]
+    shipped = [job(spark, odd).collect() for job in jobs]
+    monkeypatch.setattr(lookup, "bounded_rows", lambda df, what, limit=None: bounded_rows(df, what, 5))
+    for job, rows in zip(jobs, shipped, strict=True):
+        assert sorted(job(spark, odd).collect(), key=repr) == sorted(rows, key=repr)
