@@ -2,21 +2,17 @@
 
 Every job is one streaming query:
 
-    file (or Kafka) source -> drop repeated records (checkpointed state)
-      -> decode -> rows (append) or a running aggregate (update)
-      -> foreachBatch sink
+    file (or Kafka) source -> micro-batch: drop records seen before -> decode
+      -> rows, or counts of this micro-batch -> sink
 
 The sink writes each micro-batch under ``batch_id=<n>`` with overwrite, so a
 retried or replayed micro-batch replaces its own output instead of adding to
-it; offsets and aggregation state live in the checkpoint folder, so a stopped
-job resumes where it left off with nothing lost or counted twice. Aggregates
-run in update mode and keep no watermark: late records still land in their
-own window. Readers of an aggregate sink keep the newest row of each key.
-Counts that need the word tables are taken inside each micro-batch, where any
-join is possible, and added up when the sink is read.
+it; a stopped job resumes where it left off with nothing lost or counted twice.
+Counts are added up when the sink is read, so late records still land in their
+own window and the stream keeps no aggregation state.
 
 Rankings (top five per batch) need complete counts, so they are taken when the
-sink is read, over the aggregate that the stream maintains.
+sink is read, over these sums.
 """
 
 from __future__ import annotations
@@ -33,6 +29,7 @@ from postlens.operators.cleaning import add_standard_tokens
 from postlens.session import is_missing_path
 from postlens.sources import feed as fd
 from postlens.sources.feed import FEED_SCHEMA
+from postlens.streaming.seen_offsets import SeenOffsets
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -50,25 +47,18 @@ class FeedRun:
     """Where one feed job keeps its checkpoint and sinks."""
 
     def __init__(self, spark: SparkSession, source: str | None, work: str,
-                 max_files_per_trigger: int | None = None, dedup_within: str | None = None,
+                 max_files_per_trigger: int | None = None,
                  kafka_options: dict | None = None):
         """``source`` is a folder (or single file) of feed records; or leave
         it None and give ``kafka_options`` (``kafka.bootstrap.servers``,
         ``subscribe`` and so on) to read the topic itself from its earliest
-        offsets, which needs Spark's Kafka connector on the classpath.
-
-        ``dedup_within`` (for example "2 days") bounds the state kept to
-        drop repeated records: copies further apart in message time than this
-        are no longer recognised, and the watermark it sets also lets
-        windowed counts drop records that late. Unset, all records are
-        remembered and nothing is dropped."""
+        offsets, which needs Spark's Kafka connector on the classpath."""
         if source is None and not kafka_options:
             raise ValueError("give a source folder or kafka_options")
         self.spark = spark
         self.source = source
         self.work = work.rstrip("/")
         self.max_files = max_files_per_trigger
-        self.dedup_within = dedup_within
         self.kafka_options = kafka_options
 
     def records(self) -> DataFrame:
@@ -85,34 +75,27 @@ class FeedRun:
             reader = reader.option("pathGlobFilter", pattern)
         return reader.parquet(folder)
 
-    def stream(self) -> DataFrame:
-        """The feed as a stream of distinct, classified records.
-
-        A topic holds each offset once, so only dumps of it, which may
-        overlap, need state to drop repeated records."""
-        records = self.records()
-        if self.kafka_options:
-            distinct = records
-        elif self.dedup_within:
-            distinct = (records.withWatermark("timestamp", self.dedup_within)
-                        .dropDuplicatesWithinWatermark(fd.RECORD_KEY))
-        else:
-            distinct = fd.distinct_records(records)
-        return fd.decoded(distinct)
-
     def sink(self, name: str) -> str:
         return f"{self.work}/sinks/{name}"
 
-    def run(self, name: str, frame: DataFrame, mode: str, each=lambda batch: batch) -> None:
-        """Run ``frame`` until the source is drained, writing what ``each`` makes
-        of a micro-batch idempotently under the sink ``name``."""
-        path = self.sink(name)
+    def run(self, name: str, sinks: dict) -> None:
+        """Read the source until it is drained. Each of ``sinks`` (name: function) is written
+        with what its function makes of a micro-batch of new, classified records.
 
+        A topic holds each offset once, but dumps of it may overlap, so their records are
+        checked against the offsets that earlier micro-batches had."""
         def write(batch: DataFrame, batch_id: int) -> None:
-            each(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-        query = (frame.writeStream.outputMode(mode)
-                 .option("checkpointLocation", f"{self.work}/checkpoints/{name}")
+            seen = None if self.kafka_options else SeenOffsets(f"{self.work}/seen/{name}", batch_id)
+            records = fd.decoded(seen.unseen(batch) if seen else batch).persist()
+            try:
+                for sink, make in sinks.items():
+                    make(records).write.mode("overwrite").parquet(f"{self.sink(sink)}/batch_id={batch_id}")
+                if seen:
+                    seen.remember(records)
+            finally:
+                records.unpersist()
+
+        query = (self.records().writeStream.option("checkpointLocation", f"{self.work}/checkpoints/{name}")
                  .foreachBatch(write).trigger(availableNow=True).start())
         query.awaitTermination()
 
@@ -125,27 +108,13 @@ class FeedRun:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def totals(self, name: str, frame: DataFrame, schema: T.StructType, counts: list[str], count) -> DataFrame:
-        """Counts over the whole stream ``frame``: ``count`` makes a table of ``schema`` from
-        each micro-batch, and its ``counts`` are added up over all of them.
-
-        Inside a micro-batch any join is possible, and the stream keeps no state for it."""
-        self.run(name, frame, "append", count)
-        keys = [c for c in schema.fieldNames() if c not in counts]
-        return self.rows(name, schema).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
-
-    def latest(self, name: str, keys: list[str], schema: T.StructType) -> DataFrame:
-        """Newest row per key of an update sink (running aggregates only grow)."""
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        try:
-            rows = self.spark.read.schema(full).parquet(self.sink(name))
-        except AnalysisException as error:
-            if not is_missing_path(error):
-                raise
-            return self.spark.createDataFrame([], schema)
-        values = [c for c in schema.fieldNames() if c not in keys]
-        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-        return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    def totals(self, name: str, schema: T.StructType, count, merge: dict) -> DataFrame:
+        """Figures over the whole feed: ``count`` makes a table of ``schema`` from each
+        micro-batch, and the columns in ``merge`` (name: aggregate) are merged over all."""
+        self.run(name, {name: count})
+        keys = [c for c in schema.fieldNames() if c not in merge]
+        merged = self.rows(name, schema).groupBy(*keys).agg(*[how(c).alias(c) for c, how in merge.items()])
+        return merged.select(schema.fieldNames())
 
 
 # --- the jobs -----------------------------------------------------------------
@@ -165,20 +134,7 @@ REJECTS_SCHEMA = T.StructType([
 def decode_feed(run: FeedRun) -> DataFrame:
     """Append decoded posts to the post sink and rejected records, with their
     reason, to the rejects sink, from one pass over the feed."""
-    path_posts, path_rejects = run.sink("posts"), run.sink("rejects")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            fd.accepted(batch).write.mode("overwrite").parquet(f"{path_posts}/batch_id={batch_id}")
-            fd.rejected(batch).write.mode("overwrite").parquet(f"{path_rejects}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    query = (run.stream().writeStream.outputMode("append")
-             .option("checkpointLocation", f"{run.work}/checkpoints/decode")
-             .foreachBatch(write).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run.run("decode", {"posts": fd.accepted, "rejects": fd.rejected})
     return run.rows("posts", DECODED_SCHEMA)
 
 
@@ -197,19 +153,23 @@ AUDIT_SCHEMA = T.StructType([
 
 def batch_audit(run: FeedRun, size: int = fd.BATCH_SIZE) -> DataFrame:
     ok = F.col("reason").isNull()
-    audit = run.stream().groupBy("partition", fd.batch_no(size).alias("batch_no")).agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(ok).alias("n_decoded"),
-        F.count_if(~ok).alias("n_rejected"),
-        F.count_if(ok & F.col("text").isNull()).alias("n_null_text"),
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"))
-    run.run("audit", audit, "update")
-    return run.latest("audit", ["partition", "batch_no"], AUDIT_SCHEMA)
+
+    def count(records: DataFrame) -> DataFrame:
+        return records.groupBy("partition", fd.batch_no(size).alias("batch_no")).agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.count_if(ok).alias("n_decoded"),
+            F.count_if(~ok).alias("n_rejected"),
+            F.count_if(ok & F.col("text").isNull()).alias("n_null_text"),
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"))
+
+    return run.totals("audit", AUDIT_SCHEMA, count, {
+        "n_records": F.sum, "n_decoded": F.sum, "n_rejected": F.sum, "n_null_text": F.sum,
+        "first_offset": F.min, "last_offset": F.max})
 
 
-def _posts(run: FeedRun) -> DataFrame:
-    return fd.accepted(run.stream())
+def _texts(records: DataFrame) -> DataFrame:
+    return fd.accepted(records).where(F.col("text").isNotNull())
 
 
 COUNT_SCHEMA = T.StructType([
@@ -229,13 +189,13 @@ def batch_report(run: FeedRun, lex: Lexicons, size: int = fd.BATCH_SIZE, k: int
         F.when(text.isNotNull(), F.array(F.struct(F.lit("sentiment").alias("report"), F.col("sentiment").alias("item"))))
         .otherwise(F.array().cast("array<struct<report:string,item:string>>")))
 
-    def count(posts: DataFrame) -> DataFrame:
-        return (add_standard_tokens(posts, "text", lex, scored=True)
+    def count(records: DataFrame) -> DataFrame:
+        return (add_standard_tokens(_texts(records), "text", lex, scored=True)
                 .select("partition", fd.batch_no(size).alias("batch_no"), F.explode(entries).alias("e"))
                 .groupBy("partition", "batch_no", F.col("e.report").alias("report"), F.col("e.item").alias("item"))
                 .agg(F.count(F.lit(1)).alias("n")))
 
-    final = run.totals("report_counts", _posts(run), COUNT_SCHEMA, ["n"], count)
+    final = run.totals("report_counts", COUNT_SCHEMA, count, {"n": F.sum})
     ranked = ent.ranked_within(final, ["partition", "batch_no", "report"], "item", None)
     return (ranked.where((F.col("report") == "sentiment") | (F.col("rank") <= k))
             .select("partition", "batch_no", "report", F.col("rank").cast("int").alias("rank"), "item", "n"))
@@ -249,14 +209,14 @@ WORD_SCHEMA = T.StructType([
 
 
 def batch_top_words(run: FeedRun, lex: Lexicons, size: int = fd.BATCH_SIZE, k: int = 5) -> DataFrame:
-    def count(posts: DataFrame) -> DataFrame:
-        return (add_standard_tokens(posts, "text", lex, scored=True, keywords="words")
+    def count(records: DataFrame) -> DataFrame:
+        return (add_standard_tokens(_texts(records), "text", lex, scored=True, keywords="words")
                 .select("partition", fd.batch_no(size).alias("batch_no"), "sentiment",
                         F.explode_outer("words").alias("word"))
                 .where(F.col("word").isNotNull())
                 .groupBy("partition", "batch_no", "sentiment", "word").agg(F.count(F.lit(1)).alias("n")))
 
-    final = run.totals("word_counts", _posts(run).where(F.col("text").isNotNull()), WORD_SCHEMA, ["n"], count)
+    final = run.totals("word_counts", WORD_SCHEMA, count, {"n": F.sum})
     return (ent.ranked_within(final, ["partition", "batch_no", "sentiment"], "word", k)
             .select("partition", "batch_no", "sentiment", F.col("rank").cast("int").alias("rank"), "word", "n"))
 
@@ -271,13 +231,12 @@ def sentiment_by_hour(run: FeedRun, lex: Lexicons) -> DataFrame:
     """Label counts per hourly event-time window (epoch-aligned, so UTC)."""
     labels = ["Negative", "Positive", "Neutral"]
 
-    def count(posts: DataFrame) -> DataFrame:
-        return (add_standard_tokens(posts, "text", lex, scored=True)
+    def count(records: DataFrame) -> DataFrame:
+        return (add_standard_tokens(_texts(records), "text", lex, scored=True)
                 .groupBy(F.window("timestamp", "1 hour").start.alias("window_start"))
                 .agg(*[F.count_if(F.col("sentiment") == name).alias(name.lower()) for name in labels]))
 
-    return run.totals("sentiment_by_hour", _posts(run).where(F.col("text").isNotNull()), HOUR_SCHEMA,
-                      [name.lower() for name in labels], count)
+    return run.totals("sentiment_by_hour", HOUR_SCHEMA, count, {name.lower(): F.sum for name in labels})
 
 
 DEDUP_SCHEMA = T.StructType([
@@ -289,26 +248,27 @@ DEDUP_SCHEMA = T.StructType([
 
 def dedup_texts(run: FeedRun) -> DataFrame:
     """One row per distinct text: its earliest copy (timestamp, then
-    partition, then offset) and the number of copies, kept as running state."""
-    posts = _posts(run).where(F.col("text").isNotNull())
-    first = posts.groupBy("text").agg(
-        F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
-        F.count(F.lit(1)).alias("n_copies"))
-    flat = first.select("text", F.col("_first.partition").alias("partition"),
-                        F.col("_first.offset").alias("offset"),
-                        F.col("_first.timestamp").alias("timestamp"), "n_copies")
-    run.run("dedup_texts", flat, "update")
-    return run.latest("dedup_texts", ["text"], DEDUP_SCHEMA)
+    partition, then offset) and the number of copies."""
+    first = F.struct("timestamp", "partition", "offset")
+    schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("first", T.StructType(
+        [DEDUP_SCHEMA["timestamp"], DEDUP_SCHEMA["partition"], DEDUP_SCHEMA["offset"]])), DEDUP_SCHEMA["n_copies"]])
+
+    def count(records: DataFrame) -> DataFrame:
+        return _texts(records).groupBy("text").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("n_copies"))
+
+    return (run.totals("dedup_texts", schema, count, {"first": F.min, "n_copies": F.sum})
+            .select("text", "first.partition", "first.offset", "first.timestamp", "n_copies"))
 
 
 TAG_TOTAL_SCHEMA = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("n", T.LongType())])
 
 
 def hashtag_totals(run: FeedRun) -> DataFrame:
-    counts = (_posts(run).select(F.explode(hashtags(F.col("text"))).alias("hashtag"))
-              .groupBy("hashtag").agg(F.count(F.lit(1)).alias("n")))
-    run.run("hashtag_totals", counts, "update")
-    return run.latest("hashtag_totals", ["hashtag"], TAG_TOTAL_SCHEMA)
+    def count(records: DataFrame) -> DataFrame:
+        return (_texts(records).select(F.explode(hashtags(F.col("text"))).alias("hashtag"))
+                .groupBy("hashtag").agg(F.count(F.lit(1)).alias("n")))
+
+    return run.totals("hashtag_totals", TAG_TOTAL_SCHEMA, count, {"n": F.sum})
 
 
 TAG_HOUR_SCHEMA = T.StructType([
@@ -318,10 +278,10 @@ TAG_HOUR_SCHEMA = T.StructType([
 
 
 def hashtag_by_hour(run: FeedRun) -> DataFrame:
-    counts = (_posts(run).select("timestamp", F.explode(F.transform(hashtags(F.col("text")), F.lower)).alias("hashtag"))
-              .groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "hashtag")
-              .agg(F.count(F.lit(1)).alias("n")))
-    run.run("hashtag_by_hour", counts, "update")
-    return run.latest("hashtag_by_hour", ["window_start", "hashtag"], TAG_HOUR_SCHEMA)
-
+    def count(records: DataFrame) -> DataFrame:
+        tags = F.explode(F.transform(hashtags(F.col("text")), F.lower)).alias("hashtag")
+        return (_texts(records).select("timestamp", tags)
+                .groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "hashtag")
+                .agg(F.count(F.lit(1)).alias("n")))
 
+    return run.totals("hashtag_by_hour", TAG_HOUR_SCHEMA, count, {"n": F.sum})

@@ -16,6 +16,7 @@ from postlens.sources import feed as fd
 from postlens.sources.feed import FEED_SCHEMA
 from postlens.streaming import feed_jobs as jobs
 from postlens.streaming.feed_jobs import FeedRun
+from postlens.streaming.seen_offsets import BLOCK, SeenOffsets
 
 
 def _records(spark, values):
@@ -162,8 +163,36 @@ def test_batch_report_top_five(spark, medium, scratch_dir, report):
     assert got.where("rank < 1").count() == 0
 
 
-def test_bounded_dedup_state_keeps_the_totals(spark, medium, scratch_dir):
-    bounded = jobs.hashtag_totals(FeedRun(spark, f"{medium}/feed_messages.parquet", scratch_dir,
-                                          dedup_within="7 days"))
+def test_seen_offsets_are_merged_ranges(spark, scratch_dir):
+    # offsets made up for the test: even ones first, then everything with repeats
+    def records(offsets):
+        return spark.createDataFrame([("t", 0, k, datetime(2026, 3, 1), None, b"{}") for k in offsets], FEED_SCHEMA)
+
+    def step(batch_id, offsets):
+        seen = SeenOffsets(f"{scratch_dir}/seen", batch_id)
+        fresh = seen.unseen(records(offsets)).persist()
+        seen.remember(fresh)
+        return sorted(r.offset for r in fresh.collect())
+
+    def kept(batch_id):
+        return [tuple(r) for row in SeenOffsets(f"{scratch_dir}/seen", batch_id).ranges(spark).orderBy("block").collect()
+                for r in row.ranges]
+    assert step(0, [0, 2, 4, 4, 9]) == [0, 2, 4, 9] and kept(1) == [(0, 0), (2, 2), (4, 4), (9, 9)]
+    for _ in range(2):  # a repeated micro-batch finds the same state
+        assert step(1, range(6)) == [1, 3, 5] and kept(2) == [(0, 5), (9, 9)]
+    edge = BLOCK - 1
+    assert step(2, [5, 6, 7, 8, edge, BLOCK]) == [6, 7, 8, edge, BLOCK]
+    assert kept(3) == [(0, 9), (edge, edge), (BLOCK, BLOCK)]
+
+
+def test_repeated_records_count_once_across_files(spark, medium, scratch_dir):
+    source = f"{scratch_dir}/source"
+    os.makedirs(source)
+    feed_rows = spark.read.parquet(f"{medium}/feed_messages.parquet")
+    for k in range(2):  # the second dump repeats the first
+        feed_rows.coalesce(1).write.parquet(f"{scratch_dir}/dump{k}")
+        name = next(f for f in os.listdir(f"{scratch_dir}/dump{k}") if f.endswith(".parquet"))
+        os.link(f"{scratch_dir}/dump{k}/{name}", f"{source}/dump{k}.parquet")
+    totals = jobs.hashtag_totals(FeedRun(spark, source, f"{scratch_dir}/work", max_files_per_trigger=1))
     want = hashtag_counts(fd.accepted(_batch_decoded(spark, medium)), text="text")
-    assert as_bag(spark_rows(bounded)) == as_bag(spark_rows(want))
+    assert as_bag(spark_rows(totals)) == as_bag(spark_rows(want))
