@@ -131,7 +131,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class PrefixHashes:
-    """64-bit hashes of any spans of a sequence, from one running sum."""
+    """64-bit hashes of any spans of a sequence, from one running sum.
+
+    Sums modulo 2^64 can't tell some regular sequences of 1,024 and more values apart,
+    whatever the base. Spans over ``DIRECT`` values are therefore hashed in pieces, counted
+    from their start, and the scrambled hashes of the pieces are hashed in turn.
+    """
+
+    DIRECT = 256
 
     def __init__(self, values: np.ndarray):
         size = 1 << max(16, int(len(values)).bit_length())
@@ -141,6 +148,17 @@ class PrefixHashes:
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of every ``values[start:end]``."""
+        hashes = self._direct(starts, np.minimum(ends, starts + self.DIRECT))
+        longer = np.flatnonzero(ends - starts > self.DIRECT)
+        at = starts[longer] + self.DIRECT
+        while len(longer):
+            to = np.minimum(at + self.DIRECT, ends[longer])
+            hashes[longer] = mixed(hashes[longer] * U64(_BASE) + self._direct(at, to))
+            more = to < ends[longer]
+            longer, at = longer[more], to[more]
+        return hashes
+
+    def _direct(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         spans = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
         return mixed(spans + (ends - starts).astype(U64))
 
@@ -149,6 +167,8 @@ class PrefixHashes:
         runs = len(self._sums) - size
         if runs <= 0:
             return np.zeros(0, U64)
+        if size > self.DIRECT:
+            return self.of(np.arange(runs), np.arange(runs) + size)
         return mixed((self._sums[size:] - self._sums[:runs]) * self._inverse[:runs] + U64(size))
 
 
