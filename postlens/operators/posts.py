@@ -33,6 +33,15 @@ def distinct_posts(raw: DataFrame) -> DataFrame:
     )
 
 
+def searched_posts(raw: DataFrame) -> DataFrame:
+    """(post_id, posted_at, author, text): one row per post. Of texts that differ, the one
+    fetched last counts, then that of the smallest search term; a missing text never does."""
+    newest = F.struct(-F.unix_micros("fetched_at"), "search_term")
+    return raw.groupBy("post_id").agg(
+        F.max("created_at").alias("posted_at"), F.max("user.screen_name").alias("author"),
+        F.min_by("full_text", F.when(F.col("full_text").isNotNull(), newest)).alias("text"))
+
+
 def latest_favourites(raw: DataFrame) -> DataFrame:
     """Per post: favorite_count on its row with the latest fetch."""
     return raw.groupBy("post_id").agg(

@@ -9,9 +9,13 @@ starts a fresh folder under the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postlens.functions.text import hashtags
+from postlens.operators.coverage import greedy_cover
+from postlens.operators.posts import DEFAULT_TERMS, parse_terms
 from postlens.plans.inputs import Inputs
-from postlens.session import work_folder
+from postlens.session import cut_lineage, work_folder
 from postlens.sources.tables import FEED_MESSAGES, table_path
 from postlens.streaming import feed_jobs as jobs
 from postlens.streaming.feed_jobs import FeedRun
@@ -110,3 +114,26 @@ def stream_hashtag_totals(spark: SparkSession, folder: str, work: str | None = N
 
 def stream_hashtag_by_hour(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     return jobs.hashtag_by_hour(_run(spark, folder, "stream_hashtag_by_hour", work))
+
+
+def live_search(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS, work: str | None = None) -> DataFrame:
+    """Follow search terms on the feed: every matching post with its clean text, score and
+    label, one row per post and term, appended to a table as posts arrive."""
+    return jobs.live_search(_run(spark, folder, "live_search", work), parse_terms(terms), Inputs(spark, folder).lex)
+
+
+def next_search_terms(spark: SparkSession, folder: str, terms: str = DEFAULT_TERMS, picks: int = 20,
+                      work: str | None = None) -> DataFrame:
+    """Which hashtags to search next: those that together reach the most feed posts that
+    ``terms`` miss.
+
+    Every distinct text counts once, and the case of tags doesn't matter. ``n_new`` posts are
+    reached by a tag and by none before it, ``n_posts`` hold it at all, and ``n_reached`` is
+    the sum so far. Posts with the same tags are counted together before the search.
+    """
+    posts = jobs.dedup_texts(_run(spark, folder, "next_search_terms", work))
+    tags = F.array_sort(F.array_distinct(F.transform(hashtags(F.col("text")), F.lower)))
+    wanted = F.array(*map(F.lit, parse_terms(terms))).cast("array<string>")
+    sets = (posts.select(tags.alias("tags")).groupBy("tags").agg(F.count(F.lit(1)).alias("n"))
+            .where((F.size("tags") > 0) & ~F.arrays_overlap("tags", wanted)))
+    return greedy_cover(cut_lineage(sets, "tag-sets"), "tags", "n", picks).withColumnRenamed("item", "hashtag")

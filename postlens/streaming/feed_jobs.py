@@ -18,14 +18,14 @@ sink is read, over these sums.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.functions.lookup import Lexicons
-from postlens.functions.text import hashtags, mentions
+from postlens.functions.text import WORD, extract_all, hashtags, mentions
 from postlens.operators import entities as ent
-from postlens.operators.cleaning import add_standard_tokens
+from postlens.operators.cleaning import add_standard_tokens, joined
 from postlens.session import is_missing_path
 from postlens.sources import feed as fd
 from postlens.sources.feed import FEED_SCHEMA
@@ -285,3 +285,32 @@ def hashtag_by_hour(run: FeedRun) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n")))
 
     return run.totals("hashtag_by_hour", TAG_HOUR_SCHEMA, count, {"n": F.sum})
+
+
+MATCH_SCHEMA = T.StructType([
+    *DECODED_SCHEMA.fields[:3], T.StructField("term", T.StringType()), *DECODED_SCHEMA.fields[3:],
+    T.StructField("clean_text", T.StringType()), T.StructField("sentiment_score", T.DoubleType()),
+    T.StructField("sentiment", T.StringType()),
+])
+
+
+def matching_terms(text: Column, terms: list[str]) -> Column:
+    """Those of ``terms`` (lower case) that a text holds: as a whole hashtag if they start
+    with '#', else as a whole word."""
+    tags = [t for t in terms if t.startswith("#")]
+    words = [t for t in terms if not t.startswith("#")]
+    found = [F.array_intersect(F.array(*map(F.lit, wanted)), F.transform(matches, F.lower))
+             for wanted, matches in ((tags, hashtags(text)), (words, extract_all(text, WORD + "+"))) if wanted]
+    return F.concat(*found) if found else F.array().cast("array<string>")
+
+
+def live_search(run: FeedRun, terms: list[str], lex: Lexicons) -> DataFrame:
+    """Append every post that holds one of ``terms`` to a table, one row per term, cleaned
+    and scored. Only matching posts are cleaned."""
+    def find(records: DataFrame) -> DataFrame:
+        hits = _texts(records).withColumn("terms", matching_terms(F.col("text"), terms)).where(F.size("terms") > 0)
+        return (add_standard_tokens(hits, "text", lex, scored=True).withColumn("clean_text", joined(F.col("tokens")))
+                .withColumn("term", F.explode_outer("terms")).select(MATCH_SCHEMA.fieldNames()))
+
+    run.run("live_search", {"matches": find})
+    return run.rows("matches", MATCH_SCHEMA)
