@@ -9,10 +9,30 @@ from pyspark.sql import types as T
 from postlens.functions.text import utc_day
 from postlens.operators.posts import searched_posts
 from postlens.plans.archive import archive_timestamp
-from postlens.plans.feed import feed_decode
+from postlens.plans.feed import FEED_DECODE_SQL, feed_decode
 from postlens.plans.inputs import Inputs
 from postlens.session import cut_lineage, work_folder
 
+# Reference SQL (DuckDB dialect) over tables registered under their names.
+UNIFIED_POSTS_SQL = rf"""
+WITH s AS (SELECT post_id, any_value(created_at) AS posted_at, any_value("user".screen_name) AS author,
+                  first(full_text ORDER BY fetched_at DESC, search_term) FILTER (full_text IS NOT NULL) AS text
+           FROM raw_posts GROUP BY post_id),
+a AS (SELECT DISTINCT * FROM archive_rows),
+d AS (SELECT *, regexp_extract(date, '^[A-Za-z]{{3}} ([A-Za-z]{{3}} \d{{2}} \d{{2}}:\d{{2}}:\d{{2}}) (UTC|PDT) (\d{{4}})$',
+                               ['core', 'zone', 'year']) AS p FROM a),
+u AS (SELECT 'search' AS source, CAST(post_id AS VARCHAR) AS id, CAST(posted_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS posted_at,
+             author, text, NULL AS polarity FROM s
+      UNION ALL
+      SELECT 'feed', topic || '/' || "partition" || '/' || "offset", CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP),
+             NULL, text, NULL FROM ({FEED_DECODE_SQL}) f
+      UNION ALL
+      SELECT 'archive', CAST(id AS VARCHAR), try_strptime(p.core || ' ' || p.year, '%b %d %H:%M:%S %Y')
+             + CASE p.zone WHEN 'PDT' THEN INTERVAL 7 HOUR ELSE INTERVAL 0 HOUR END, "user", text, polarity FROM d)
+SELECT source, id, posted_at, CAST(posted_at AS DATE) AS day, author, text, CAST(polarity AS INTEGER) AS polarity
+FROM u WHERE posted_at IS NOT NULL
+"""
+
 SCHEMA = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("id", T.StringType()),
     T.StructField("posted_at", T.TimestampType()), T.StructField("day", T.DateType()),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import as_bag, diff, duck, spark_rows
-from postlens.plans import activity, archive, cleaning, entities, feed
+from postlens.plans import activity, archive, cleaning, entities, feed, unified
 
 CASES = [
     ("hashtag_counts", entities.hashtag_counts, entities.HASHTAG_COUNTS_SQL),
@@ -35,6 +35,7 @@ CASES = [
     ("stream_batch_audit", feed.stream_batch_audit, feed.STREAM_BATCH_AUDIT_SQL),
     ("feed_dedup_stream", feed.feed_dedup_stream, feed.FEED_DEDUP_STREAM_SQL),
     ("post_snapshot_upsert", activity.post_snapshot_upsert, activity.POST_SNAPSHOT_UPSERT_SQL),
+    ("unified_posts", unified.unified_posts, unified.UNIFIED_POSTS_SQL),
 ]
 
 
