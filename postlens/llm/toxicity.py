@@ -1,10 +1,14 @@
-"""Toxicity scores from discounted log-odds of words and word pairs.
+"""Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary texts.
 
-Two bigram models, one of toxic and one of ordinary labelled texts, share their
-lowest level: the word frequencies of the whole corpus. A text's evidence is the
-difference of its two log-likelihoods per word. A rare word backs off to its
-beginning, which its inflected forms share. What is rare even so, or about as usual
-in either class, gets the shared level alone and speaks for neither.
+Each model gives a word's probability after the word before it. What it hasn't seen often
+backs off to how many different words the word follows in that class, then to the same
+count of the word's beginnings, which inflected forms share, and at last to the word
+frequencies of the whole corpus, which both models share. A text's evidence is the
+difference of its two log-likelihoods per word.
+
+Most words are about as usual in either class, and their differences are chance. Added up
+over a text they hide the few words that tell, so a difference counts only where the
+labelled texts with the word, pair or beginning show it clearly.
 """
 
 from __future__ import annotations
@@ -30,16 +34,13 @@ _NO_WORD = U64(0)
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_labelled`` labelled texts are used to fit, chosen by a hash of their
-    id; every text of the corpus counts toward the shared frequencies. The models
-    keep words and pairs in at least ``min_count`` labelled texts whose share of
-    toxic texts differs from the usual one by a likelihood ratio over ``min_ratio``,
-    of these the ``max_entries`` clearest, which bounds what is sent to tasks, and
-    use those at least ``min_odds`` times as likely in one class as in the other."""
+    """``max_labelled`` labelled texts are used to fit, chosen by a hash of their id, which
+    bounds the models; every text of the corpus counts toward the shared frequencies. A
+    difference counts if the toxic share of the texts differs from the usual one by a
+    likelihood ratio over ``min_ratio`` and the word is at least ``min_odds`` times as likely
+    in one class as in the other."""
 
     max_labelled: int = 30_000
-    max_entries: int = 50_000
-    min_count: int = 4
     min_ratio: float = 14.0
     min_odds: float = 3.0
     discount: float = 0.75
@@ -85,21 +86,28 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": word.view(np.int64), "n": count.astype(np.int64)})
 
 
+_PAIRS = ("pair long, left long, word long, six long, four long, bad long, good long, "
+          "bad_texts long, good_texts long")
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and ordinary texts that hold each pair of neighbouring words."""
+    """How often each pair of neighbouring words occurs in toxic and ordinary texts, and in
+    how many; with the beginnings of its second word."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
         for part in text_slices(batch.column("text"), 4 << 20):
-            (word, *_), first = _word_hashes(part)
-            left = _left(word, first)
+            levels, first = _word_hashes(part)
+            left = _left(levels[0], first)
             row = np.repeat(np.arange(len(part)), np.diff(first))
-            once = np.unique(mixed(_pair(left, word) + row.astype(U64)), return_index=True)[1]
-            left, word, label = left[once], word[once], toxic[part.first + row[once]]
-            pair, at, place = np.unique(_pair(left, word), return_index=True, return_inverse=True)
-            bad = np.bincount(place[label], minlength=len(pair))
-            yield pa.record_batch({
-                "pair": pair.view(np.int64), "word": word[at].view(np.int64), "bad": bad,
-                "good": np.bincount(place, minlength=len(pair)) - bad})
+            label = toxic[part.first + row]
+            pair, at, place = np.unique(_pair(left, levels[0]), return_index=True, return_inverse=True)
+            once = np.unique(mixed(pair[place] + row.astype(U64)), return_index=True)[1]
+            counts = {}
+            for name, where in (("", slice(None)), ("_texts", once)):
+                for class_, mine in (("bad", label[where]), ("good", ~label[where])):
+                    counts[class_ + name] = np.bincount(place[where][mine], minlength=len(pair))
+            keys = dict(zip(("pair", "left", "word", "six", "four"), (pair, *(k[at] for k in (left, *levels))), strict=True))
+            yield pa.record_batch({k: v.view(np.int64) for k, v in keys.items()} | counts)
 
 
 def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +142,8 @@ class _Table:
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood differences, toxic minus ordinary, by word and by pair, and
-    the logistic curve from evidence to score."""
+    """Log-likelihood differences, toxic minus ordinary, by word or beginning and by pair,
+    and the logistic curve from evidence to score."""
 
     words: _Table
     pairs: _Table
@@ -150,7 +158,7 @@ class ToxicityModel:
         value = 0.0
         for keys in levels[::-1]:
             value = self.words.get(keys, value)
-        value = value + self.pairs.get(_pair(_left(levels[0], first), levels[0]))
+        value = self.pairs.get(_pair(_left(levels[0], first), levels[0]), value)
         total = np.concatenate(([0.0], np.cumsum(value)))
         return (total[first[1:]] - total[first[:-1]]) / np.maximum(count, 1), count
 
@@ -184,7 +192,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame,
 
     Null labels and ids are left out; an id labelled twice takes its larger label.
     Four fifths of the labelled texts fit the word models, one fifth the curve.
-    Without labelled texts of both classes every text scores 0.
+    Without labelled texts of both classes, with words in them, every text scores 0.
     """
     chosen = (labelled.where("doc_id is not null and toxic is not null")
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -192,7 +200,6 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame,
               .withColumn("held", F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(5)) == 0))
     texts = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                         .select("text", "toxic", "held"), "toxicity-labelled")
-    totals = [F.sum(c).alias(c) for c in ("bad", "good")]
     fitted = texts.where("not held").select("text", "toxic")
     size = fitted.agg(F.count_if(F.col("toxic") > 0).alias("bad"),
                       F.count_if(F.col("toxic") <= 0).alias("good")).first()
@@ -200,54 +207,74 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame,
         return ToxicityModel(_NOTHING, _NOTHING, (-30.0, 0.0, 0.0))
     corpus = (docs.select("text").mapInArrow(_count_words, "word long, n long")
               .groupBy("word").agg(F.sum("n").alias("n")))
-    words = cut_lineage(fitted.mapInArrow(_count_labelled, "word long, bad long, good long")
-                        .groupBy("word").agg(*totals).join(corpus, "word"), "toxicity-words")
-    pairs = (fitted.mapInArrow(_count_pairs, "pair long, word long, bad long, good long")
-             .groupBy("pair", "word").agg(*totals))
-    whole = words.agg(*totals, F.sum("n").alias("n"), F.count_if(F.col("bad") > 0).alias("bad_kinds"),
-                      F.count_if(F.col("good") > 0).alias("good_kinds")).first()
-
-    def clearest(frame: DataFrame) -> DataFrame:
-        """The entries that tell the classes apart, by the likelihood ratio of a
-        toxic share of their own against the share of all texts."""
-        n, share = F.col("bad") + F.col("good"), size.bad / (size.bad + size.good)
-        part = lambda c, p: F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (n * p))).otherwise(0.0)
-        return (frame.where(n >= settings.min_count)
-                .withColumn("ratio", 2 * (part("bad", share) + part("good", 1 - share)))
-                .where(F.col("ratio") >= settings.min_ratio)
-                .orderBy(F.desc("ratio"), frame.columns[0]).limit(settings.max_entries))
-
-    model = _log_odds(settings, whole, clearest(words).toPandas(), clearest(pairs).join(
-        words.select("word", "n", F.col("bad").alias("word_bad"), F.col("good").alias("word_good")),
-        "word").toPandas())
+    seen = cut_lineage(fitted.mapInArrow(_count_labelled, "word long, bad long, good long")
+                       .groupBy("word").agg(F.sum("bad").alias("bad_texts"), F.sum("good").alias("good_texts"))
+                       .join(corpus, "word"), "toxicity-words")
+    pairs = cut_lineage(fitted.mapInArrow(_count_pairs, _PAIRS)
+                        .groupBy("pair", "left", "word", "six", "four")
+                        .agg(*[F.sum(c).alias(c) for c in ("bad", "good", "bad_texts", "good_texts")]), "toxicity-pairs")
+    found = pairs.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).first()
+    if not found.bad or not found.good:
+        return ToxicityModel(_NOTHING, _NOTHING, (-30.0, 0.0, 0.0))
+    share = size.bad / (size.bad + size.good)
+    model = ToxicityModel(*[_clear_differences(table, settings, share) for table in kneser_ney(pairs, seen, settings.discount)])
     held = (texts.where("held").select("text", "toxic")
             .mapInArrow(partial(_weigh, model), "evidence double, n_words long, toxic int").toPandas())
     model.curve = _fit_curve(held.evidence.to_numpy(), held.n_words.to_numpy(), held.toxic.to_numpy())
     return model
 
 
-def _log_odds(settings: ToxicitySettings, whole, words, pairs) -> ToxicityModel:
-    """The tables of log-likelihood differences from the counts of both classes."""
-    discount = settings.discount
+def kneser_ney(pairs: DataFrame, seen: DataFrame, discount: float) -> tuple[DataFrame, DataFrame]:
+    """(key, p_bad, p_good, bad_texts, good_texts) of words and their beginnings, and of pairs.
 
-    def level(table, class_: str, prefix: str = "") -> np.ndarray:
-        """A word's probability: its discounted count, and its share of the corpus
-        times what the discounts of all words have set free."""
-        seen = np.maximum(table[prefix + class_].to_numpy(float) - discount, 0)
-        return (seen + discount * whole[f"{class_}_kinds"] * table.n.to_numpy() / whole.n) / whole[class_]
-
-    def above(class_: str) -> np.ndarray:
-        """How much likelier a pair makes its word than the word's own level does."""
-        lower = level(pairs, class_, "word_")
-        seen = np.maximum(pairs[class_].to_numpy(float) - discount, 0) / whole[class_]
-        return np.log((seen + discount * lower) / lower)
-
-    def table(keys, difference: np.ndarray) -> _Table:
-        clear = np.abs(difference) >= np.log(settings.min_odds)
-        return _Table(keys.to_numpy(np.int64).view(U64)[clear], difference[clear])
-
-    return ToxicityModel(table(words.word, np.log(level(words, "bad") / level(words, "good"))),
-                         table(pairs.pair, above("bad") - above("good")))
+    ``pairs`` counts neighbouring words in both classes; ``seen`` has for every word and
+    beginning its corpus frequency ``n`` and the labelled texts that hold it. A class that
+    never has a pair's left word gives the pair the probability of its word.
+    """
+    classes = ("bad", "good")
+    after = [F.count_if(F.col(c) > 0).alias(c) for c in classes]  # the different words that a word follows
+    levels = {"four": [], "six": ["four"], "word": ["six"]}
+    follows = cut_lineage(pairs.groupBy("word", "six", "four").agg(*after), "toxicity-follows")
+    total = follows.agg(*[F.sum(c).alias(c) for c in classes]).first()
+    shared, found = None, []
+    for level, above in levels.items():
+        counts = follows.groupBy(level, *above).agg(*[F.sum(c).alias(c) for c in classes])
+        kinds = counts.agg(*[F.count_if(F.col(c) > 0).alias(c) for c in classes]).first()
+        table = counts.join(seen.withColumnRenamed("word", level), level)
+        if shared is None:
+            words = follows.select("four").distinct().join(seen, F.col("four") == F.col("word")).agg(F.sum("n")).first()[0]
+            lower = {c: F.col("n") / F.lit(float(words)) for c in classes}
+        else:
+            # a level's probability is dealt to what begins with it by corpus frequency
+            table = table.join(shared, above[0])
+            lower = {c: F.col(f"lower_{c}") * F.col("n") / F.col("lower_n") for c in classes}
+        table = cut_lineage(table.select(level, "n", "bad_texts", "good_texts", *[
+            ((F.greatest(F.col(c) - discount, F.lit(0.0)) + discount * kinds[c] * lower[c]) / total[c]).alias(f"p_{c}")
+            for c in classes]), "toxicity-level")
+        shared = table.select(level, F.col("n").alias("lower_n"), *[F.col(f"p_{c}").alias(f"lower_{c}") for c in classes])
+        found.append(table.select(F.col(level).alias("key"), "p_bad", "p_good", "bad_texts", "good_texts"))
+    before = pairs.groupBy("left").agg(*[f(c) for c in classes for f in (
+        lambda c: F.sum(c).alias(f"all_{c}"), lambda c: F.count_if(F.col(c) > 0).alias(f"kinds_{c}"))])
+
+    def after_left(c: str):
+        known = F.greatest(F.col(c) - discount, F.lit(0.0)) + discount * F.col(f"kinds_{c}") * F.col(f"lower_{c}")
+        return F.when(F.col(f"all_{c}") > 0, known / F.col(f"all_{c}")).otherwise(F.col(f"lower_{c}")).alias(f"p_{c}")
+
+    return found[0].unionByName(found[1]).unionByName(found[2]), (
+        pairs.join(shared, "word").join(before, "left")
+        .select(F.col("pair").alias("key"), *map(after_left, classes), "bad_texts", "good_texts"))
+
+
+def _clear_differences(table: DataFrame, settings: ToxicitySettings, share: float) -> _Table:
+    """Log-likelihood differences of the entries that tell the classes apart, by the likelihood
+    ratio of a toxic share of their own against ``share``, that of all texts."""
+    n = F.col("bad_texts") + F.col("good_texts")
+    part = lambda c, p: F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (n * p))).otherwise(0.0)
+    rows = (table.where(2 * (part("bad_texts", share) + part("good_texts", 1 - share)) >= settings.min_ratio)
+            .select("key", F.log(F.col("p_bad") / F.col("p_good")).alias("difference")).toPandas())
+    difference = rows.difference.to_numpy(float)
+    return _Table(rows.key.to_numpy(np.int64).view(U64),
+                  np.where(np.abs(difference) >= np.log(settings.min_odds), difference, 0.0))
 
 
 def _weigh(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
