@@ -1,7 +1,9 @@
 """A training corpus from raw documents, stage by stage.
 
 Each stage takes (spark, documents, folder of tables), works on what its predecessor
-kept, and is written as a table before the next one reads it.
+kept, and is written as a table before the next one reads it. A null text counts as an
+empty one and stays null; columns other than doc_id, text and n_chars pass unchanged,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -17,10 +19,20 @@ from postlens.llm.toxicity import fit_toxicity, score_toxicity
 from postlens.session import cut_lineage
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns as one, so that no result replaces them."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("__packed"), *others).alias("__others"))
+
+
+def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select([c if c in ("doc_id", "text") else F.col("__others")[c].alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below 0.7."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where("toxicity < 0.7").select(docs.columns)
+    return _unpacked(score_toxicity(_packed(docs), fit_toxicity(docs, labels)).where("toxicity < 0.7"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +46,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without later copies of strings of 200 bytes; a text that is all copy goes."""
-    cut = remove_repeated_bytes(docs, 200, keep="first", whole_characters=True)
+    cut = remove_repeated_bytes(_packed(docs), 200, keep="first", whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return (cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text)
+    return (_unpacked(cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text), docs.columns)
             .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
 
 
