@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+from postlens.llm import secret_scan
 from postlens.llm.queries import secret_spans
 from postlens.llm.secret_scan import find_candidates, fit_secret_model, score_candidates
 
@@ -60,6 +61,27 @@ def test_model_finds_what_patterns_miss(spark):
     assert long == score_candidates(frame([(1, "x" * 300_000 + " " + bare[0][1])]), model).collect()
 
 
+def test_every_finding_trains_or_calibrates_the_model(spark, monkeypatch):
+    found = find_candidates(spark.createDataFrame(list(_corpus(4, 300)), "doc_id long, text string"))
+    each = {(f.before, f.body, f.after, f.kind != "learned") for r in found.collect() for f in r.findings}
+    seen = spark.sparkContext.accumulator(0)
+    train, levels = secret_scan._train_part, secret_scan._levels
+
+    def counted_part(state, share, turn, part):
+        seen.add(part.num_rows if turn == 0 else 0)
+        return train(state, share, turn, part)
+
+    def counted_levels(model, batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield from levels(model, [batch])
+
+    monkeypatch.setattr(secret_scan, "_train_part", counted_part)
+    monkeypatch.setattr(secret_scan, "_levels", counted_levels)
+    assert fit_secret_model(found, part_size=500, rounds=2) is not None
+    assert seen.value == len(each) > 1000
+
+
 def test_without_findings_there_is_no_model(spark):
     found = find_candidates(spark.createDataFrame([(1, "plain words")], "doc_id long, text string"))
     assert fit_secret_model(found) is None
