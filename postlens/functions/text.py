@@ -33,7 +33,10 @@ URL_SCHEME = f"(?<!{WORD}){WORD}++://{NON_WS}+"
 HTML_TAG = r"<[^\n]*?>"
 EMAIL = r"(?<![A-Za-z0-9_.\-])[A-Za-z0-9_.\-]++@[A-Za-z0-9_.\-]+"
 # A whole word followed by one or more copies of itself, each after one space.
-REPEATED_WORD = f"(?<!{WORD})({WORD}+)( \\1(?!{WORD}))+"
+# Possessive, as no part of a word can stand before a space.
+REPEATED_WORD = f"(?<!{WORD})({WORD}++)( \\1(?!{WORD}))++"
+# Mentions, hashtags and whatever else lies between two words.
+BETWEEN_WORDS = f"(?:[@#]{WORD}*+|{NON_WORD})++"
 SINGLE_LETTER = WS + "[a-zA-Z]" + WS
 LEADING_NON_LETTER = "^[^a-zA-Z]"
 NOT_ALNUM_SPACE_TAB = "[^0-9A-Za-z \t]"
@@ -63,6 +66,11 @@ def split_ws(col: Column) -> Column:
     return extract_all(col, NON_WS + "+")
 
 
+def split_spaces(col: Column) -> Column:
+    """``split_ws`` for text whose only white space is the space."""
+    return F.filter(F.split(col, " "), lambda word: word != "")
+
+
 def hashtags(col: Column) -> Column:
     return extract_all(col, HASHTAG)
 
@@ -93,13 +101,10 @@ def standard_noise(col: Column) -> Column:
     """Standard cleaning up to the split: lowercase; blank mentions, hashtags
     and non-word runs; blank a leading non-letter; collapse repeated words;
     drop single letters between white space."""
-    c = F.lower(col)
-    c = rr(c, "@" + WORD + "*")
-    c = rr(c, "#" + WORD + "*")
-    c = rr(c, NON_WORD + "+")
+    c = rr(F.lower(col), BETWEEN_WORDS)
     c = rr(c, LEADING_NON_LETTER)
     c = rr(c, REPEATED_WORD, "$1")
-    return rr(c, SINGLE_LETTER)
+    return rr(c, " [a-zA-Z] ")
 
 
 def stemmed_noise(col: Column) -> Column:
@@ -118,9 +123,8 @@ def keyword_noise(col: Column) -> Column:
     c = F.lower(col)
     for old, new in CONTRACTIONS:
         c = F.replace(c, F.lit(old), F.lit(new))
-    c = rr(c, "@" + WORD + "*")
-    c = rr(c, "#" + WORD + "*")
-    c = rr(c, WS + r"*\p{Nd}+" + WS)
+    c = rr(c, f"[@#]{WORD}*+")
+    c = rr(c, WS + r"*+\p{Nd}++" + WS)
     c = rr(c, NON_WORD + "+")
     c = rr(c, LEADING_NON_LETTER)
     c = rr(c, REPEATED_WORD, "$1")

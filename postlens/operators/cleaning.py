@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.lookup import Lexicons
 from postlens.functions.stemmer import stem_tokens, stem_word
-from postlens.functions.text import (ingest_clean, keyword_noise, split_ws, standard_noise,
+from postlens.functions.text import (ingest_clean, keyword_noise, split_spaces, split_ws, standard_noise,
                                      stemmed_noise)
 from postlens.functions.word_join import SCORES, look_up, numbered, word_scores
 from postlens.operators.sentiment import add_scores, mean_scores, score_features, token_features
@@ -26,7 +26,7 @@ def without(tokens: Column, words) -> Column:
 
 def standard_raw_tokens(text: Column, lex: Lexicons) -> Column:
     """Standard tokens before the lemma step (stop words removed)."""
-    return without(split_ws(standard_noise(text)), lex.stop_words)
+    return without(split_spaces(standard_noise(text)), lex.stop_words)
 
 
 def lemmatize(tokens: Column, lex: Lexicons) -> Column:
@@ -64,9 +64,9 @@ def add_standard_tokens(df: DataFrame, text: str, lex: Lexicons, out: str = "tok
         df = df.withColumn(out, standard_tokens(F.col(text), lex))
         df = df.withColumn(keywords, keyword_tokens(F.col(text), lex)) if keywords else df
         return add_scores(df, token_features(F.col(out), lex)) if scored else df
-    raw = {out: split_ws(standard_noise(F.col(text)))}
+    raw = {out: split_spaces(standard_noise(F.col(text)))}
     if keywords:
-        raw[keywords] = split_ws(keyword_noise(F.col(text)))
+        raw[keywords] = split_spaces(keyword_noise(F.col(text)))
     asked = F.concat(*[F.coalesce(F.col(name), F.array()) for name in raw])
     rows = look_up(numbered(df.withColumns(raw)), asked, lex.entries)
     rows = rows.withColumn(out, _without_stop_words(out))
@@ -93,14 +93,14 @@ def long_words(tokens: Column, min_length: int = 4) -> Column:
 def keyword_tokens(text: Column, lex: Lexicons) -> Column:
     """Distinct long words of a post in order of first appearance, for word tables that
     travel in the plan; ``add_keywords`` takes any."""
-    return long_words(without(split_ws(keyword_noise(text)), lex.stop_words))
+    return long_words(without(split_spaces(keyword_noise(text)), lex.stop_words))
 
 
 def add_keywords(df: DataFrame, text: str, lex: Lexicons, out: str = "words") -> DataFrame:
     """Add the distinct long words of column ``text``, in order of first appearance."""
     if lex.entries is None:
         return df.withColumn(out, keyword_tokens(F.col(text), lex))
-    rows = look_up(numbered(df.withColumn(out, split_ws(keyword_noise(F.col(text))))), F.col(out), lex.entries)
+    rows = look_up(numbered(df.withColumn(out, split_spaces(keyword_noise(F.col(text))))), F.col(out), lex.entries)
     return rows.withColumn(out, long_words(_without_stop_words(out))).drop("_words", "_row")
 
 

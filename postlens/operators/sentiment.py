@@ -99,9 +99,10 @@ def _fold_step(st: Column, f: Column) -> Column:
     negated = F.coalesce(F.when(m.isNotNull(), prev[1]["n"]).otherwise(prev[0]["n"]), F.lit(False))
     value = F.when(p.isNotNull(), _acc(
         boosted * F.when(negated, _d(POLARITY_NEGATION, 2, 1)).otherwise(_d(Decimal(1), 2, 1))))
+    # most tokens have no scores, and decimals are slow
     return F.struct(
-        _acc(st["vs"] + F.coalesce(contribution, zero)).alias("vs"),
-        _acc(st["ps"] + F.coalesce(value, zero)).alias("ps"),
+        F.when(v.isNull(), st["vs"]).otherwise(_acc(st["vs"] + F.coalesce(contribution, zero))).alias("vs"),
+        F.when(p.isNull(), st["ps"]).otherwise(_acc(st["ps"] + F.coalesce(value, zero))).alias("ps"),
         (st["pn"] + F.when(p.isNotNull(), 1).otherwise(0)).alias("pn"),
         f.alias("f1"), prev[0].alias("f2"), prev[1].alias("f3"))
 
