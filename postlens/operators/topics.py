@@ -37,14 +37,15 @@ def _gram(factor: DataFrame, value: str, k: int) -> DataFrame:
 
 def _updated(x: DataFrame, other: DataFrame, other_key: str, other_value: str,
              factor: DataFrame, key: str, value: str, k: int, eps: float) -> DataFrame:
-    """``factor`` after one multiplicative update against ``other``."""
+    """``factor`` after one multiplicative update against ``other``. Rows without entries in X
+    become 0, which no later update changes or counts, so they are left out."""
     weights = F.col(other_value)
     products = (x.join(other, ["sentiment", other_key]).groupBy("sentiment", key)
                 .agg(F.array(*[F.sum(F.col("x") * weights[i]) for i in range(k)]).alias("_products")))
     own = F.col(value)
-    raised = F.zip_with(own, F.coalesce("_products", F.array_repeat(F.lit(0.0), k)), lambda a, b: a * b)
+    raised = F.zip_with(own, "_products", lambda a, b: a * b)
     modelled = F.transform("g", lambda row: _dot(row, own))
-    return (factor.join(products, ["sentiment", key], "left")
+    return (factor.join(products, ["sentiment", key])
             .join(F.broadcast(_gram(other, other_value, k)), "sentiment")
             .select("sentiment", key, F.zip_with(raised, modelled, lambda a, b: a / (b + eps)).alias(value)))
 

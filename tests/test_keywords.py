@@ -154,6 +154,15 @@ def test_factorisation_recovers_planted_topics(spark, scratch_dir):
     assert groups == {frozenset(v) for v in vocab}
 
 
+def test_posts_without_terms_leave_after_one_update(spark):
+    x = spark.createDataFrame([("Neutral", 1, "a", 1.0)], "sentiment string, post_id long, term string, x double")
+    w = spark.createDataFrame([("Neutral", k, [1.0, 2.0]) for k in (1, 2)], "sentiment string, post_id long, w array<double>")
+    h = spark.createDataFrame([("Neutral", "a", [1.0, 1.0])], "sentiment string, term string, h array<double>")
+    # both posts count in H, only the first has weights of its own afterwards
+    assert tp.update_h(x, w, h, 2).first().h == pytest.approx([1 / 6, 2 / 12])
+    assert [r.post_id for r in tp.update_w(x, w, h, 2).collect()] == [1]
+
+
 def test_updates_do_not_raise_the_error(spark, small, scratch_dir):
     table = keywords.tfidf_table(Inputs(spark, small)).select("sentiment", "post_id", "term", F.col("weight").alias("x"))
     errors = []
