@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import rules as ref
-from postlens.functions.text import ingest_clean
+from postlens.functions.text import ingest_clean, split_spaces, standard_noise
 from postlens.plans import cleaning
 from words import distinct_texts, load
 
@@ -72,3 +72,9 @@ def test_lemmatize_corpus_counts(spark, small):
     assert {r.token: r.n_occurrences for r in rows} == want
     for r in rows:
         assert r.lemma == words["lemma"].get(r.token, r.token)
+
+
+def test_marks_between_words_are_blanked_in_one_pass(spark):
+    text = "Ab @x_1#tag,#@ cd cd  cdé 12 34 x 5a"  # made up for the test
+    assert _one(spark, standard_noise, text) == "ab cd cdé 12 34 5a"
+    assert _one(spark, lambda t: split_spaces(standard_noise(t)), text) == ["ab", "cd", "cdé", "12", "34", "5a"]
