@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -78,9 +79,8 @@ def _pair(left: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [np.unique(_word_hashes(part)[0].ravel(), return_counts=True)
-                 for part in text_slices(batch.column("text"))]
-        if found:
+        for parts in batched(text_slices(batch.column("text")), 8):
+            found = [np.unique(_word_hashes(part)[0].ravel(), return_counts=True) for part in parts]
             word, place = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
             count = np.bincount(place, np.concatenate([n for _, n in found]), len(word))
             yield pa.record_batch({"word": word.view(np.int64), "n": count.astype(np.int64)})
@@ -95,7 +95,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     how many; with the beginnings of its second word."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
-        for part in text_slices(batch.column("text"), 4 << 20):
+        for part in text_slices(batch.column("text")):
             levels, first = _word_hashes(part)
             left = _left(levels[0], first)
             row = np.repeat(np.arange(len(part)), np.diff(first))
@@ -114,7 +114,7 @@ def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Toxic and ordinary texts that hold each word or beginning."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
-        for part in text_slices(batch.column("text"), 4 << 20):
+        for part in text_slices(batch.column("text")):
             word, first = _word_hashes(part)
             row = np.tile(np.repeat(np.arange(len(part)), np.diff(first)), len(word))
             word = word.ravel()

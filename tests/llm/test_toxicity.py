@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
-from postlens.llm.toxicity import _PAIRS, _count_pairs, fit_toxicity, kneser_ney, score_toxicity
+import pyarrow as pa
+import pytest
+
+from postlens.llm.toxicity import (_PAIRS, _count_labelled, _count_pairs, _count_words, fit_toxicity, kneser_ney,
+                                   score_toxicity)
 
 
 def test_pair_counts(spark):
@@ -62,3 +67,18 @@ def test_labels_without_words(spark):
     labels = docs.selectExpr("doc_id", "int(text is null) as toxic")
     scores = score_toxicity(docs, fit_toxicity(docs, labels))
     assert scores.where("toxicity between 0 and 0.1").count() == 40
+
+
+@pytest.mark.parametrize("count", [_count_words, _count_labelled, _count_pairs])
+def test_counting_needs_little_memory(count):
+    # 11 MB of texts made up for the test
+    draw = random.Random(1)
+    words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(50_000)]
+    texts = [" ".join(draw.choices(words, k=400)) for _ in range(4000)]
+    batch = pa.record_batch({"text": texts, "toxic": [k % 2 for k in range(4000)]})
+    tracemalloc.start()
+    try:
+        assert sum(len(found) for found in count(iter([batch]))) > len(words) / 2
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
