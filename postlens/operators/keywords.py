@@ -37,12 +37,18 @@ def _bound(value: float, n_docs: Column) -> Column:
     return F.lit(value)
 
 
+# Common terms outside the vocabulary that are dropped before the join with it.
+COMMON_TERMS = 10_000
+
+
 def document_terms(docs: DataFrame, tokens: str = "tokens", min_length: int = 2) -> DataFrame:
     """(sentiment, post_id, term, tf): occurrences of each term of two or
-    more characters in each document."""
-    return (docs.select("sentiment", "post_id",
-                        F.explode(F.filter(tokens, lambda t: F.length(t) >= min_length)).alias("term"))
-            .groupBy("sentiment", "post_id", "term").agg(F.count(F.lit(1)).alias("tf")))
+    more characters in each document, which is one row of ``docs``."""
+    terms = F.array_distinct(F.filter(tokens, lambda t: F.length(t) >= min_length))
+    others = F.size(F.array_remove(F.col(tokens), F.col("term")))
+    return (docs.select("sentiment", "post_id", tokens, F.explode_outer(terms).alias("term"))
+            .where(F.col("term").isNotNull())
+            .select("sentiment", "post_id", "term", (F.size(tokens) - others).cast("long").alias("tf")))
 
 
 def label_sizes(docs: DataFrame) -> DataFrame:
@@ -77,10 +83,17 @@ def with_idf(vocab: DataFrame) -> DataFrame:
     return vocab.withColumn("idf", F.log((1 + F.col("n_docs")) / (1 + F.col("df"))) + 1)
 
 
-def tfidf(terms: DataFrame, vocab_idf: DataFrame) -> DataFrame:
+def tfidf(terms: DataFrame, df: DataFrame, vocab_idf: DataFrame) -> DataFrame:
     """(post_id, sentiment, term, weight) with each post's row scaled to unit
-    L2 length over its vocabulary terms."""
-    raw = (terms.join(vocab_idf.select("sentiment", "term", "idf"), ["sentiment", "term"])
+    L2 length over its vocabulary terms.
+
+    Most words of a text are common ones, which a bounded vocabulary lacks. The commonest
+    of them (by ``df``) are dropped where they are read, so that only the rest is shuffled.
+    """
+    key = ["sentiment", "term"]
+    common = df.join(vocab_idf, key, "left_anti").orderBy(F.desc("df")).limit(COMMON_TERMS).select(key)
+    raw = (terms.join(F.broadcast(common), key, "left_anti")
+           .join(vocab_idf.select(*key, "idf"), key)
            .withColumn("raw", F.col("tf") * F.col("idf")))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("post_id")))
     return raw.select("post_id", "sentiment", "term", (F.col("raw") / norm).alias("weight"))

@@ -41,9 +41,8 @@ def keyword_idf(spark: SparkSession, folder: str,
 
 def _weights(docs: DataFrame, bounds=None) -> DataFrame:
     terms = kw.document_terms(docs, min_length=2)
-    sizes = kw.label_sizes(docs)
-    vocab = kw.with_idf(kw.bounded(kw.document_frequency(terms), sizes, bounds or kw.TOPIC_BOUNDS))
-    return kw.tfidf(terms, vocab)
+    df = cut_lineage(kw.document_frequency(terms), "term-counts")
+    return kw.tfidf(terms, df, kw.with_idf(kw.bounded(df, kw.label_sizes(docs), bounds or kw.TOPIC_BOUNDS)))
 
 
 def tfidf_table(inputs: Inputs, bounds=None) -> DataFrame:

@@ -24,6 +24,14 @@ def test_idf_example(spark):
     assert got == pytest.approx({"aa": 1.2877, "bb": 1.6931, "cc": 1.6931}, abs=1e-4)
 
 
+def test_terms_of_documents_need_no_shuffle(spark):
+    docs = spark.createDataFrame([(1, "Positive", ["aa", "b", "aa", "cc"]), (2, "Neutral", []), (3, "Neutral", None)],
+                                 "post_id long, sentiment string, tokens array<string>")
+    terms = kw.document_terms(docs)
+    assert {tuple(r) for r in terms.collect()} == {("Positive", 1, "aa", 2), ("Positive", 1, "cc", 1)}
+    assert "Exchange" not in terms._jdf.queryExecution().executedPlan().toString()
+
+
 def test_keyword_idf_bounds(spark, small):
     rows = keywords.keyword_idf(spark, small).collect()
     assert rows and all(2 <= r.df <= 10 and len(r.term) >= 2 for r in rows)
