@@ -88,6 +88,28 @@ def test_snapshot_upsert_laws(spark, small, scratch_dir):
     assert as_bag(spark_rows(again)) == as_bag(spark_rows(once))
 
 
+def test_late_fetches_rewrite_each_day_once(spark, scratch_dir, monkeypatch):
+    from postlens.operators import posts as ops, snapshots
+    # a post a day, fetched again on every later day
+    raw = spark.sql("""
+        SELECT c AS post_id, timestamp_seconds(86400 * f + 60) AS fetched_at, timestamp_seconds(86400 * c) AS created_at,
+               struct('ann' AS screen_name) AS user, 'text' AS full_text, f AS retweet_count, c AS favorite_count,
+               concat('#', f % 2) AS search_term
+        FROM (SELECT id AS c FROM range(5)) JOIN (SELECT id AS f FROM range(5)) ON f >= c""")
+    merged, merge = Counter(), snapshots.merge_increment
+
+    def counted(spark, increment, path):
+        if path == f"{scratch_dir}/posts":
+            merged.update(r.post_id for r in increment.select("post_id").collect())
+        merge(spark, increment, path)
+
+    monkeypatch.setattr(snapshots, "merge_increment", counted)
+    snapshots.upsert_increments(spark, raw, f"{scratch_dir}/posts")
+    assert merged == {0: 2, 1: 2, 2: 2, 3: 2, 4: 1}
+    got = ops.snapshot_view(spark.read.parquet(f"{scratch_dir}/posts"))
+    assert as_bag(spark_rows(got)) == as_bag(spark_rows(ops.snapshot_view(ops.snapshot_rows(raw))))
+
+
 def test_search_cap_keeps_newest(spark, small):
     from postlens.operators.posts import newest_per_group
     raw = Inputs(spark, small).raw.select("post_id", "search_term", "created_at")
