@@ -267,7 +267,7 @@ def distinct_pieces(column, special: dict[str, int]) -> Pieces:
 
 
 def _encode(vocab: Broadcast, column: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, column, 6 << 20):
+    for batch in bounded_batches(batches, column, 2 << 20):
         pieces = distinct_pieces(batch.column(column), vocab.value.special)
         ids, offsets = fold_merges(vocab.value, pieces.data, pieces.offsets)
         ids, bounds = gather(ids, offsets, pieces.index)

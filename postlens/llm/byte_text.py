@@ -6,6 +6,7 @@ small however large a batch is; one text is never cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -60,6 +61,15 @@ def flat_text(column) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system. Python workers live on between tasks, and
+    what they keep is missing to the executor beside them."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(column, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """The rows of a string column, in slices of about ``limit`` bytes."""
     data, offsets = flat_text(column)
@@ -68,6 +78,8 @@ def text_slices(column, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
         yield TextSlice(row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row])
         row = last
+    if offsets[-1] > 4 * limit:
+        return_memory()
 
 
 def bounded_batches(batches: Iterator[pa.RecordBatch], column: int,
@@ -80,6 +92,7 @@ def bounded_batches(batches: Iterator[pa.RecordBatch], column: int,
             last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
             yield batch.slice(row, last - row)
             row = last
+            return_memory()
 
 
 def lowered(data: np.ndarray) -> np.ndarray:

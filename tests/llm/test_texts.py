@@ -2,13 +2,16 @@
 
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
+import pyarrow as pa
 import tiktoken
 from made_up import corpus, plain
 from tokenizers import Tokenizer
 
 from postlens.llm import decontamination, queries
-from postlens.llm.bpe import PIECES, decode_tokens, encode_texts, read_merges, read_ranks, round_trip
+from postlens.llm.bpe import PIECES, _encode, decode_tokens, encode_texts, read_merges, read_ranks, round_trip
 from postlens.llm.chat import chat_digests, format_chats, read_turns
 from postlens.llm.decontamination import build_index, contamination, find_near, find_phrases
 from postlens.llm.quality_rules import kept_by, learn_rules
@@ -37,6 +40,20 @@ def test_tokens_equal_the_library_and_decode(spark):
         assert bytes(row.decoded).decode() == (row.text or "")
 
 
+def test_encoding_needs_little_memory_however_large_a_batch_is():
+    draw = random.Random(6)
+    # texts made up for the test
+    texts = [" ".join("".join(draw.choices("abcdefghij", k=60)) for _ in range(20)) for _ in range(3500)]
+    vocab = SimpleNamespace(value=read_ranks(queries.tokenizer_path("byte_bpe_multi_50k.tiktoken")))
+    batch = pa.record_batch({"text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(len(found) for found in _encode(vocab, 0, iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 240 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_counts_of_texts_and_prefixes(spark):
     path = queries.tokenizer_path("byte_bpe_50k.json")
     library, vocab = Tokenizer.from_file(path), read_merges(path)
