@@ -1,9 +1,9 @@
 """Dense 0-based positions in sort order without a single-task global sort.
 
 A window ``row_number()`` over a whole group sorts the group in one task. For
-large groups this splits the key range into buckets at approximate quantiles,
-counts rows per bucket (a tiny table), turns the counts into starting
-offsets, and numbers rows within each bucket; every bucket is its own task.
+large groups this deals the rows out by ranges of their order, sorts each range
+in a task of its own, counts the rows of each group there (a tiny table), and
+turns the counts into starting offsets.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import cut_lineage
+
 
 def string_order_key(col: Column) -> Column:
     """A long that never decreases as strings increase in code-point order:
@@ -27,19 +29,14 @@ def dense_index(df: DataFrame, group: list[str], order: str, out: str = "idx",
     ``key`` is a numeric column that never decreases along ``order`` (the
     order column itself by default); buckets split its range.
     """
-    qs = [i / buckets for i in range(1, buckets)]
-    df = df.withColumn("_key", key if key is not None else F.col(order))
-    bounds = df.groupBy(*group).agg(F.percentile_approx("_key", qs, 10_000).alias("_bounds"))
-    tagged = (df.join(bounds, group, "left")
-              .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key"))))
-              .drop("_bounds", "_key"))
-    counts = tagged.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.partitionBy(*group).orderBy("_bucket")
-                         .rowsBetween(Window.unboundedPreceding, -1))
-    ).select(*group, "_bucket", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(order))
-    return (tagged.join(offsets, [*group, "_bucket"], "left")
-            .withColumn(out, (F.col("_offset") + within - 1).cast("long"))
-            .drop("_bucket", "_offset"))
+    # Written once, as ranges found by sampling may differ when they are computed again.
+    rows = cut_lineage(df.repartitionByRange(buckets, *group, F.col(order) if key is None else key)
+                       .sortWithinPartitions(*group, order)
+                       .withColumn("_at", F.monotonically_increasing_id()), "sorted")
+    # the upper bits of the generated id number the partition, the lower 33 the row in it
+    rows = rows.withColumn("_bucket", F.shiftright("_at", 33))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(*group, "_bucket").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .select(*group, "_bucket", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift")))
+    return (rows.join(F.broadcast(starts), [*group, "_bucket"])
+            .withColumn(out, F.col("_at") + F.col("_shift")).drop("_at", "_bucket", "_shift"))

@@ -101,6 +101,17 @@ def test_dense_index(spark):
     assert got == {w: n for n, w in enumerate(sorted(words))}
 
 
+def test_dense_index_leaves_large_groups_spread(spark):
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = dense_index(spark.range(100).selectExpr("'a' AS g", "id AS k"), ["g"], "k", buckets=4)
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert all(r.k == r.idx for r in numbered.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
 def _dense_start(spark, folder):
     """Per label the ids of all its posts, its terms, and dense X, W and H."""
     x = keywords.tfidf_weights(spark, folder).collect()
@@ -162,6 +173,23 @@ def test_factorisation_recovers_planted_topics(spark, scratch_dir):
     assert groups == {frozenset(v) for v in vocab}
 
 
+def test_rounds_over_many_parts_are_the_plain_updates(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tp, "PART_ENTRIES", 40)
+    x = spark.createDataFrame([(("Positive", "Neutral")[p % 2], p, f"w{(p * i) % 23}", 1.0 + i / 10)
+                               for p in range(60) for i in (1, 2, 5) if p % 23],
+                              "sentiment string, post_id long, term string, x double")
+    keys = [x.select("sentiment", key).distinct() for key in ("post_id", "term")]
+    w, h = tp.hashed_start(keys[0], "post_id", 3, 1, "w"), tp.hashed_start(keys[1], "term", 3, 2, "h")
+    new_w, new_h = tp.factorise(x, scratch_dir, k=3, iterations=2, start=(w, h))
+    for i in range(2):
+        h = tp.update_h(x, w, h, 3).localCheckpoint()
+        w = tp.update_w(x, w, h, 3).localCheckpoint()
+    for found, plain in ((new_w, w), (new_h, h)):
+        found, plain = ({tuple(r[:2]): r[2] for r in t.collect()} for t in (found, plain))
+        assert found.keys() == plain.keys()
+        assert all(found[key] == pytest.approx(plain[key], rel=1e-9) for key in plain)
+
+
 def test_posts_without_terms_leave_after_one_update(spark):
     x = spark.createDataFrame([("Neutral", 1, "a", 1.0)], "sentiment string, post_id long, term string, x double")
     w = spark.createDataFrame([("Neutral", k, [1.0, 2.0]) for k in (1, 2)], "sentiment string, post_id long, w array<double>")
